@@ -12,17 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$"
+ZONED_FORMAT = "yyyy-M-d H:m:s VV"
 
 
 def parse_event_time(text: Column | str, time_zone: str = "UTC") -> Column:
-    """TIMESTAMP instant of ``text`` read in ``time_zone``; null when the text is not valid."""
+    """TIMESTAMP instant of ``text`` read in ``time_zone``; null when the text is not valid.
+
+    ``time_zone`` is a region id such as 'UTC' or 'Asia/Seoul'. It is appended
+    to the text and parsed by Spark's own strict datetime parser, so the
+    result does not depend on the session time zone and the expression stays
+    small enough to fuse with the scan.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    parts = [F.regexp_extract(text, EVENT_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp(*parts, timezone=F.lit(time_zone))
-    # make_timestamp rolls second 60 into the next minute; the text must not.
-    in_range = (parts[3] <= 23) & (parts[4] <= 59) & (parts[5] <= 59)
-    return F.when(text.rlike(EVENT_TIME_PATTERN) & in_range, made).cast("timestamp")
+    zoned = F.concat(text, F.lit(" " + time_zone))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned, F.lit(ZONED_FORMAT)))
 
 
 def utc_date(ts: Column | str) -> Column:

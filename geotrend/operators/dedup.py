@@ -13,7 +13,9 @@ the rule. The work is split so the sequential part is small and bounded:
 2. Cut each cell's timeline into runs wherever the gap to the previous time
    exceeds the TTL; such a gap always opens an epoch, so runs are independent
    and spread over tasks.
-3. Scan each run's sorted times with numpy (one ``searchsorted`` per epoch).
+3. Hash-partition by (geo, run), sort within partitions and scan the sorted
+   times with numpy in ``mapInPandas`` (one ``searchsorted`` per epoch), in
+   constant memory: no group is ever collected whole.
 4. Join the epoch of every time back on (geo, ts) and keep ``min(ts)`` per
    (geo, epoch_start, keyword, user_id), a map-side-combined aggregation.
 """
@@ -29,16 +31,38 @@ EPOCH_MAP_SCHEMA = "geo string, t long, epoch_start_us long"
 
 
 def _epoch_scanner(ttl_us: int):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["t"].to_numpy(dtype=np.int64))
-        starts = np.empty_like(times)
-        i, n = 0, len(times)
-        while i < n:
-            start = times[i]
-            j = int(np.searchsorted(times, start + ttl_us, side="right"))
-            starts[i:j] = start
-            i = j
-        return pd.DataFrame({"geo": pdf["geo"].iloc[0] if n else None, "t": times, "epoch_start_us": starts})
+    """Scan batches sorted by (geo, run, t), carrying the open epoch across batch edges."""
+
+    def scan(batches):
+        carry = None  # (geo, run, epoch_start, deadline) of the last row seen
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            geo = pdf["geo"].to_numpy(dtype=object)
+            run = pdf["run"].to_numpy(dtype=np.int64)
+            t = pdf["t"].to_numpy(dtype=np.int64)
+            n = len(t)
+            new_seg = np.ones(n, dtype=bool)
+            new_seg[1:] = (geo[1:] != geo[:-1]) | (run[1:] != run[:-1])
+            seg_starts = np.flatnonzero(new_seg)
+            seg_ends = np.append(seg_starts[1:], n)
+            out = np.empty(n, dtype=np.int64)
+            for a, b in zip(seg_starts.tolist(), seg_ends.tolist()):
+                seg = t[a:b]
+                if a == 0 and carry is not None and carry[0] == geo[0] and carry[1] == run[0]:
+                    start, deadline = carry[2], carry[3]
+                else:
+                    start, deadline = int(seg[0]), int(seg[0]) + ttl_us
+                i = 0
+                while True:
+                    j = int(np.searchsorted(seg, deadline, side="right"))
+                    out[a + i : a + j] = start
+                    if j >= b - a:
+                        break
+                    i = j
+                    start, deadline = int(seg[j]), int(seg[j]) + ttl_us
+                carry = (geo[b - 1], int(run[b - 1]), start, deadline)
+            yield pd.DataFrame({"geo": geo, "t": t, "epoch_start_us": out})
 
     return scan
 
@@ -49,8 +73,9 @@ def epoch_starts(times: DataFrame, ttl_s: int) -> DataFrame:
     t = times.select("geo", F.unix_micros("ts").alias("t"))
     w = Window.partitionBy("geo").orderBy("t")
     gap_opens = (F.col("t") - F.lag("t").over(w) > F.lit(ttl_us)).cast("int")
-    runs = t.withColumn("run", F.sum(F.coalesce(gap_opens, F.lit(1))).over(w))
-    scanned = runs.groupBy("geo", "run").applyInPandas(_epoch_scanner(ttl_us), EPOCH_MAP_SCHEMA)
+    runs = t.withColumn("run", F.sum(F.coalesce(gap_opens, F.lit(1))).over(w).cast("long"))
+    ordered = runs.repartition("geo", "run").sortWithinPartitions("geo", "run", "t")
+    scanned = ordered.mapInPandas(_epoch_scanner(ttl_us), EPOCH_MAP_SCHEMA)
     return scanned.select(
         "geo",
         F.timestamp_micros("t").alias("ts"),
@@ -81,7 +106,8 @@ def dedup_epochs(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
 
 def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
     """Kept searches: the first of each (keyword, user_id) per cell epoch, with its time."""
-    searches = normalized.select("geo", "ts", "keyword", "user_id")
+    # Repeats with the same second collapse map-side, before any shuffle.
+    searches = normalized.select("geo", "ts", "keyword", "user_id").distinct()
     epochs = epoch_starts(searches.select("geo", "ts").distinct(), ttl_s)
     return (
         searches.join(epochs, ["geo", "ts"])

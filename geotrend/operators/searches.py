@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geotrend.config import TrendParams
 from geotrend.functions.event_time import parse_event_time
-from geotrend.functions.geohash import geohash
+from geotrend.functions.geohash import with_geohash
 
 REASONS = ("bad_timestamp", "null_keyword", "null_user", "bad_lat", "bad_lng")
 
@@ -58,9 +58,9 @@ def normalize_searches(
 ) -> DataFrame:
     """Valid rows as (ts, geo, keyword, user_id) plus the raw columns named in ``keep``."""
     checked = with_checks(raw, params).where(F.col("reason").isNull())
-    return checked.select(
+    return with_geohash(checked, "lat", "lng", "geo", params.precision, checked=True).select(
         "ts",
-        geohash(F.col("lat"), F.col("lng"), params.precision).alias("geo"),
+        "geo",
         F.col("search_keyword").alias("keyword"),
         F.col("hash").alias("user_id"),
         *keep,
@@ -69,9 +69,10 @@ def normalize_searches(
 
 def geohash_cells(raw: DataFrame, precision: int = 5) -> DataFrame:
     """(lat, lng, geo) for rows with numeric coordinates; geo is null off the latitude range."""
-    return raw.where(
+    valid = raw.where(
         F.col("lat").isNotNull() & F.col("lng").isNotNull() & ~F.isnan("lat") & ~F.isnan("lng")
-    ).select("lat", "lng", geohash(F.col("lat"), F.col("lng"), precision).alias("geo"))
+    )
+    return with_geohash(valid, "lat", "lng", "geo", precision).select("lat", "lng", "geo")
 
 
 def parse_event_times(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
