@@ -10,14 +10,21 @@ return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotrend.config import RANK_BY_SCORE, TrendParams
+from geotrend.operators import arrival as A
 from geotrend.operators import baseline as B
 from geotrend.operators import dedup as D
 from geotrend.operators import ranking as R
+from geotrend.operators import reports as Rep
 from geotrend.operators import searches as S
+from geotrend.operators import snapshots as Snap
 from geotrend.operators import windows as W
+from geotrend.plans import jobs as Jobs
 from geotrend.plans import trending as P
+from geotrend.session import scratch_path
+from geotrend.sources import messages as M
 from geotrend.sources import tables as T
 
 DEFAULTS = TrendParams()
@@ -123,3 +130,148 @@ def trending_searches_equal_windows(spark: SparkSession, tables_dir: str) -> Dat
 
 def trending_searches_coarse_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.trending_searches(T.search_log(spark, tables_dir), DEFAULTS.with_(precision=4))
+
+
+# ---------------------------------------------------------------- arrival order
+
+def _normalized_with_arrival(spark: SparkSession, tables_dir: str, params: TrendParams = DEFAULTS) -> DataFrame:
+    return S.normalize_searches(T.search_log(spark, tables_dir), params, keep=("received_at",))
+
+
+def dedup_searches_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.dedup_searches_arrival_order(_normalized_with_arrival(spark, tables_dir), DEFAULTS.dedup_ttl_s)
+
+
+def late_searches_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.late_searches(_normalized_with_arrival(spark, tables_dir), DEFAULTS.watermark_s)
+
+
+# ---------------------------------------------------------------- reports
+
+def repeated_search_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.repeated_search_rows(T.search_log(spark, tables_dir))
+
+
+def busiest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.busiest_cells(_kept(spark, tables_dir))
+
+
+def dedup_drop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    normalized = _normalized(spark, tables_dir)
+    return Rep.dedup_drop_summary(normalized, P.kept_searches(normalized, DEFAULTS))
+
+
+def baseline_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.baseline_gaps(baseline_window_counts(spark, tables_dir), DEFAULTS.long_slide_s)
+
+
+def truncated_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.truncated_snapshots(sliding_query_counts(spark, tables_dir), DEFAULTS.list_length)
+
+
+def keyword_movement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.keyword_movement_summary(trending_searches(spark, tables_dir))
+
+
+def keyword_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.keyword_first_seen(_kept(spark, tables_dir))
+
+
+def global_top_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.global_top(_scores(spark, tables_dir), DEFAULTS.list_length)
+
+
+def keyword_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.keyword_spread(trending_searches(spark, tables_dir))
+
+
+def cell_prefix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.cell_prefix_counts(_kept(spark, tables_dir), DEFAULTS.precision)
+
+
+def arrival_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Rep.arrival_lateness_profile(_normalized_with_arrival(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = T.search_log(spark, tables_dir)
+    return Rep.quarantine_summary(raw, S.validate_searches(raw, DEFAULTS))
+
+
+# ---------------------------------------------------------------- store and baseline
+
+def trend_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Snap.trend_store_audit(T.trend_store(spark, tables_dir), DEFAULTS.key_prefix, DEFAULTS.precision)
+
+
+def trend_store_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Snap.trend_store_items(T.trend_store(spark, tables_dir), DEFAULTS.key_prefix, DEFAULTS.precision)
+
+
+def publish_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "published")
+    Jobs.publish(trending_searches(spark, tables_dir), root, DEFAULTS.key_prefix)
+    return Jobs.read_published(spark, root)
+
+
+def latest_snapshot_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Snap.latest_per_key(publish_snapshots(spark, tables_dir))
+
+
+def latest_snapshot_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store_root = scratch_path(spark, "store")
+    Jobs.seed_table(T.trend_store(spark, tables_dir), store_root)
+    records = Snap.publish_snapshots(trending_searches(spark, tables_dir), DEFAULTS.key_prefix)
+    Jobs.upsert_store(spark, store_root, records)
+    return Jobs.read_store(spark, store_root)
+
+
+def baseline_state_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "baseline")
+    Jobs.export_baseline(B.final_baseline(baseline_window_counts(spark, tables_dir), DEFAULTS.alpha), root)
+    return Jobs.read_baseline(spark, root)
+
+
+def baseline_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "baseline")
+    Jobs.seed_table(T.baseline_state(spark, tables_dir), root)
+    new = B.final_baseline(baseline_window_counts(spark, tables_dir), DEFAULTS.alpha)
+    Jobs.upsert_baseline(spark, root, new)
+    return Jobs.read_baseline(spark, root)
+
+
+def trending_searches_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.trending_searches(
+        T.search_log(spark, tables_dir),
+        DEFAULTS,
+        seeds=B.latest_seeds(T.baseline_state(spark, tables_dir)),
+        seed_lists=Snap.seed_lists(T.trend_store(spark, tables_dir), DEFAULTS.key_prefix, DEFAULTS.precision),
+    )
+
+
+# ---------------------------------------------------------------- ingest and messages
+
+def ingest_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "searches")
+    quarantine = scratch_path(spark, "quarantine")
+    Jobs.ingest_search_log(spark, T.table_path(tables_dir, "search_log"), out, quarantine, DEFAULTS)
+    return Jobs.read_searches(spark, out).select("ts", "geo", "keyword", "user_id", "received_at")
+
+
+def decode_search_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.decode_search_messages(T.search_messages(spark, tables_dir), DEFAULTS)
+
+
+def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.message_quarantine(T.search_messages(spark, tables_dir), DEFAULTS)
+
+
+def window_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    normalized = _normalized_with_arrival(spark, tables_dir)
+    cutoff = F.lit("2025-03-10 00:00:00").cast("timestamp")
+    before = normalized.where(F.col("received_at") < cutoff)
+    after = normalized.where(F.col("received_at") >= cutoff)
+    root = scratch_path(spark, "window_counts")
+    Jobs.build_window_counts(before, root, DEFAULTS)
+    Jobs.merge_window_counts(spark, root, before, after, DEFAULTS)
+    return Jobs.read_window_counts(spark, root)

@@ -38,6 +38,18 @@ def scores_from_kept(
     return trend_scores(latest_baseline_join(short, long, params.alpha, seeds))
 
 
+def trending_from_kept(
+    kept: DataFrame,
+    params: TrendParams = TrendParams(),
+    seeds: DataFrame | None = None,
+    seed_lists: DataFrame | None = None,
+) -> DataFrame:
+    """Ranked lists with movement from kept (deduplicated) searches."""
+    scores = scores_from_kept(kept, params, seeds)
+    lists = top_keywords(scores, params.list_length, params.rank_by)
+    return rank_changes(lists, seed_lists).select(*TREND_COLUMNS)
+
+
 def trending_from_normalized(
     normalized: DataFrame,
     params: TrendParams = TrendParams(),
@@ -45,9 +57,7 @@ def trending_from_normalized(
     seed_lists: DataFrame | None = None,
 ) -> DataFrame:
     """Ranked lists with movement from normalized searches."""
-    scores = scores_from_kept(kept_searches(normalized, params), params, seeds)
-    lists = top_keywords(scores, params.list_length, params.rank_by)
-    return rank_changes(lists, seed_lists).select(*TREND_COLUMNS)
+    return trending_from_kept(kept_searches(normalized, params), params, seeds, seed_lists)
 
 
 def trending_searches(
