@@ -16,7 +16,10 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def build_session(master: str = "local[*]", app_name: str = "geotrend", **conf) -> SparkSession:
-    """Session with the settings the jobs are tuned for: AQE, UTC, Arrow."""
+    """Session with the settings the jobs are tuned for: AQE, UTC, Arrow, RocksDB state.
+
+    ``conf`` keys use ``__`` for dots, e.g. ``spark__sql__shuffle__partitions="8"``.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -29,8 +32,12 @@ def build_session(master: str = "local[*]", app_name: str = "geotrend", **conf)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    settings = {key.replace("__", "."): value for key, value in conf.items()}
+    if master.startswith("local"):
+        # Local mode runs every task in the driver JVM; the 1 GB default heap spills constantly.
+        settings.setdefault("spark.driver.memory", "8g")
+    for key, value in settings.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
