@@ -66,3 +66,4 @@ def checkpoint(df, spark: SparkSession):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
+

@@ -34,6 +34,13 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist yet."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)
+
+
 def new_version_name() -> str:
     return f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
 
