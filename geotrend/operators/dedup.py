@@ -114,3 +114,109 @@ def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
         .groupBy("geo", "epoch_start", "keyword", "user_id")
         .agg(F.min("ts").alias("ts"))
     )
+
+
+BLOOM_SCHEMA = "geo string, epoch_us long, keyword string, user_id string, t long"
+BLOOM_MIN_BITS = 64
+
+
+def bloom_hashes(fp_rate: float) -> int:
+    """Hash count k with 2**-k <= ``fp_rate``: with m = n*k/ln 2 bits, the error rate is 2**-k."""
+    return max(1, int(np.ceil(-np.log2(fp_rate))))
+
+
+def bloom_bits(members: np.ndarray, k: int) -> np.ndarray:
+    """Filter size per segment: n*k/ln 2 bits for n members, at least ``BLOOM_MIN_BITS``."""
+    n = np.maximum(members.astype(np.float64), 1.0)
+    return np.maximum(BLOOM_MIN_BITS, np.ceil(n * k / np.log(2.0))).astype(np.int64)
+
+
+def bloom_positions(h1: np.ndarray, h2: np.ndarray, m: np.ndarray, k: int) -> np.ndarray:
+    """Bit positions (rows x k) by double hashing, (h1 + i * h2) mod m, with h2 made odd."""
+    a = h1.astype(np.int64).astype(np.uint64)[:, None]
+    b = (h2.astype(np.int64).astype(np.uint64) | np.uint64(1))[:, None]
+    steps = np.arange(k, dtype=np.uint64)[None, :]
+    return ((a + steps * b) % m.astype(np.uint64)[:, None]).astype(np.int64)
+
+
+def _bloom_scanner(fp_rate: float):
+    """Scan rows sorted by (geo, epoch, ts): keep a row unless its epoch's filter reports it seen.
+
+    A row the filter reports seen has all its bits set already, so adding it
+    changes nothing: the bits before row ``i`` are exactly those of every
+    earlier row of its epoch. Row ``i`` is therefore kept iff one of its bits is
+    first set by ``i`` itself. Every epoch of a batch gets its own slice of one
+    bit array, so a whole batch is decided by one ``np.unique``; the bits of the
+    epoch still open at a batch edge carry over to the next batch.
+    """
+    k = bloom_hashes(fp_rate)
+
+    def scan(batches):
+        carry_key, carry_bits = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            geo = pdf["geo"].to_numpy(dtype=object)
+            epoch = pdf["epoch_us"].to_numpy(dtype=np.int64)
+            n = len(pdf)
+            new_seg = np.ones(n, dtype=bool)
+            new_seg[1:] = (geo[1:] != geo[:-1]) | (epoch[1:] != epoch[:-1])
+            starts = np.flatnonzero(new_seg)
+            seg = np.cumsum(new_seg) - 1
+            m = bloom_bits(pdf["members"].to_numpy(dtype=np.int64)[starts], k)
+            offset = np.concatenate(([0], np.cumsum(m)[:-1]))
+            pos = bloom_positions(
+                pdf["h1"].to_numpy(dtype=np.int64), pdf["h2"].to_numpy(dtype=np.int64), m[seg], k
+            ) + offset[seg][:, None]
+            first = np.full(int(m.sum()), n, dtype=np.int64)
+            flat = pos.ravel()
+            where, at = np.unique(flat, return_index=True)
+            first[where] = at // k
+            if carry_key == (geo[0], int(epoch[0])):
+                first[: m[0]][carry_bits] = -1
+            keep = (first[pos] == np.arange(n)[:, None]).any(axis=1)
+            last = slice(int(offset[-1]), int(offset[-1] + m[-1]))
+            carry_key, carry_bits = (geo[-1], int(epoch[-1])), first[last] < n
+            yield pdf.loc[keep, ["geo", "epoch_us", "keyword", "user_id", "t"]]
+
+    return scan
+
+
+def dedup_searches_bloom(normalized: DataFrame, ttl_s: int = 5, fp_rate: float = 0.001) -> DataFrame:
+    """Dedup with approximate epoch membership, as a compact filter per epoch gives.
+
+    Epochs are exact. Within an epoch, (keyword, user_id) membership is kept
+    in a Bloom filter sized for the epoch's rows at ``fp_rate``, so a first
+    search can wrongly be reported as seen and dropped, never the reverse.
+    One shuffle on (geo, epoch_start) puts each epoch in one task; the member
+    count is a window over that same partitioning, hashes are computed in the
+    JVM, and the filter scan streams each partition in Arrow batches.
+    """
+    searches = normalized.select("geo", "ts", "keyword", "user_id").distinct()
+    epochs = epoch_starts(searches.select("geo", "ts").distinct(), ttl_s)
+    by_epoch = searches.join(epochs, ["geo", "ts"]).repartition("geo", "epoch_start")
+    # Rows are distinct (geo, ts, keyword, user_id), so the row count bounds the
+    # distinct pairs from above and the filter is never undersized.
+    members = F.count(F.lit(1)).over(Window.partitionBy("geo", "epoch_start"))
+    prepared = (
+        by_epoch.withColumn("members", members)
+        .sortWithinPartitions("geo", "epoch_start", "ts", "keyword", "user_id")
+        .select(
+            "geo",
+            F.unix_micros("epoch_start").alias("epoch_us"),
+            "keyword",
+            "user_id",
+            F.unix_micros("ts").alias("t"),
+            "members",
+            F.xxhash64("keyword", "user_id").alias("h1"),
+            F.hash("user_id", "keyword").cast("long").alias("h2"),
+        )
+    )
+    scanned = prepared.mapInPandas(_bloom_scanner(fp_rate), BLOOM_SCHEMA)
+    return scanned.select(
+        "geo",
+        F.timestamp_micros("epoch_us").alias("epoch_start"),
+        "keyword",
+        "user_id",
+        F.timestamp_micros("t").alias("ts"),
+    )

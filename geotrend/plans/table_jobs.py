@@ -66,6 +66,10 @@ def dedup_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _kept(spark, tables_dir).select("geo", "epoch_start", "keyword", "user_id", "ts")
 
 
+def dedup_searches_bloom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.dedup_searches_bloom(_normalized(spark, tables_dir), DEFAULTS.dedup_ttl_s)
+
+
 def keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.keyword_counts(_kept(spark, tables_dir))
 

@@ -100,6 +100,37 @@ def dedup(searches, ttl=5):
     return kept
 
 
+
+def bloom_dedup(searches, hashes, k, bits, ttl=5):
+    """``dedup`` with each epoch's seen-set replaced by a Bloom filter, one row at a time.
+
+    ``hashes`` maps (keyword, user) to its two 64-bit hashes and ``bits(n)`` sizes
+    the filter of an epoch with n distinct (ts, keyword, user) rows.
+    """
+    mask = (1 << 64) - 1
+    by_cell = defaultdict(set)
+    for ts, geo, kw, user in searches:
+        by_cell[geo].add((ts, kw, user))
+    kept = []
+    for geo, items in by_cell.items():
+        epochs, deadline = [], None
+        for ts, kw, user in sorted(items):
+            if deadline is None or ts > deadline:
+                epochs.append((ts, []))
+                deadline = ts + ttl
+            epochs[-1][1].append((ts, kw, user))
+        for start, rows in epochs:
+            m = bits(len(rows))
+            filt = set()
+            for ts, kw, user in rows:
+                h1, h2 = hashes[(kw, user)]
+                a, b = h1 & mask, (h2 & mask) | 1
+                pos = {((a + i * b) & mask) % m for i in range(k)}
+                if not pos <= filt:
+                    filt |= pos
+                    kept.append((geo, start, kw, user, ts))
+    return kept
+
 def window_counts(kept, size, slide):
     counts = defaultdict(int)
     for geo, _, kw, _, ts in kept:
