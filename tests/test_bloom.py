@@ -1,7 +1,5 @@
 """Approximate dedup: a Bloom filter per epoch in place of the exact seen-set."""
 
-import datetime
-
 import numpy as np
 from pyspark.sql import functions as F
 
