@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrend.operators.searches import NORMALIZED_CTE_SQL
+
 EPOCH_MAP_SCHEMA = "geo string, t long, epoch_start_us long"
 
 
@@ -220,3 +222,51 @@ def dedup_searches_bloom(normalized: DataFrame, ttl_s: int = 5, fp_rate: float =
         "user_id",
         F.timestamp_micros("t").alias("ts"),
     )
+
+
+# Reference statement of the epoch rule in DuckDB SQL over the search_log view:
+# each distinct time's successor opener (the first time past its deadline) by
+# a window over times and deadlines, then the chain of openers from each
+# cell's first time, and every time's epoch as the running latest opener.
+DEDUP_CTE_SQL = f"""{NORMALIZED_CTE_SQL},
+times AS (SELECT DISTINCT geo, ts FROM normalized),
+successor AS (
+    SELECT geo, ts, next_start FROM (
+        SELECT geo, ts, kind,
+               min(CASE WHEN kind = 0 THEN v END) OVER (
+                   PARTITION BY geo ORDER BY v, kind ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+               ) AS next_start
+        FROM (
+            SELECT geo, ts, ts AS v, 0 AS kind FROM times
+            UNION ALL
+            SELECT geo, ts, ts + INTERVAL 5 SECOND AS v, 1 AS kind FROM times
+        )
+    )
+    WHERE kind = 1
+),
+epochs AS (
+    SELECT geo, min(ts) AS epoch_start FROM times GROUP BY geo
+    UNION ALL
+    SELECT s.geo, s.next_start
+    FROM epochs e JOIN successor s ON s.geo = e.geo AND s.ts = e.epoch_start
+    WHERE s.next_start IS NOT NULL
+),
+epoch_of AS (
+    SELECT geo, ts, max(opener) OVER (PARTITION BY geo ORDER BY ts ROWS UNBOUNDED PRECEDING) AS epoch_start
+    FROM (
+        SELECT t.geo, t.ts, e.epoch_start AS opener
+        FROM times t LEFT JOIN epochs e ON e.geo = t.geo AND e.epoch_start = t.ts
+    )
+),
+kept AS (
+    SELECT n.geo, o.epoch_start, n.keyword, n.user_id, min(n.ts) AS ts
+    FROM normalized n JOIN epoch_of o ON n.geo = o.geo AND n.ts = o.ts
+    GROUP BY n.geo, o.epoch_start, n.keyword, n.user_id
+)"""
+
+DEDUP_EPOCHS_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL}
+SELECT n.geo, o.epoch_start, o.epoch_start + INTERVAL 5 SECOND AS deadline, count(*) AS searches
+FROM normalized n JOIN epoch_of o ON n.geo = o.geo AND n.ts = o.ts
+GROUP BY n.geo, o.epoch_start"""
+
+DEDUP_SEARCHES_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} SELECT geo, epoch_start, keyword, user_id, ts FROM kept"

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.functions.event_time import floor_to, utc_date
+from geotrend.operators.dedup import DEDUP_CTE_SQL
+from geotrend.operators.searches import REJECT_REASON_SQL
 
 RAW_COLUMNS = ("timestamp", "search_keyword", "hash", "lat", "lng", "received_at")
 
@@ -152,3 +154,48 @@ def quarantine_summary(raw: DataFrame, rejected: DataFrame) -> DataFrame:
     return per_reason.join(per_day, "day").select(
         "day", "reason", "rejected", (F.col("rejected") / F.col("day_rows")).alias("share")
     )
+
+
+# Reference statements of the reports in DuckDB SQL over the search_log view.
+REPEATED_SEARCH_ROWS_SQL = """
+SELECT timestamp, search_keyword, hash, lat, lng, received_at, count(*) AS copies
+FROM search_log
+GROUP BY timestamp, search_keyword, hash, lat, lng, received_at
+HAVING count(*) > 1
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH daily AS (
+    SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, {REJECT_REASON_SQL} AS reason
+    FROM search_log
+)
+SELECT day, reason, count(*) AS rejected,
+       count(*) / any_value(total) AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY day) AS total FROM daily)
+WHERE reason IS NOT NULL
+GROUP BY day, reason
+"""
+
+BUSIEST_CELLS_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL}
+SELECT event_date, geo, kept,
+       kept / sum(kept) OVER (PARTITION BY event_date) AS share,
+       CAST(row_number() OVER (PARTITION BY event_date ORDER BY kept DESC, geo) AS INTEGER) AS day_rank
+FROM (SELECT CAST(ts AS DATE) AS event_date, geo, count(*) AS kept FROM kept GROUP BY ALL)
+"""
+
+KEYWORD_FIRST_SEEN_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL}
+SELECT geo, keyword, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS cnt FROM kept GROUP BY geo, keyword
+"""
+
+DEDUP_DROP_SUMMARY_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL},
+valid AS (SELECT geo, date_trunc('hour', ts) AS hour, count(*) AS valid FROM normalized GROUP BY ALL),
+kept_hours AS (SELECT geo, date_trunc('hour', ts) AS hour, count(*) AS kept FROM kept GROUP BY ALL)
+SELECT v.geo, v.hour, v.valid, coalesce(k.kept, 0) AS kept, v.valid - coalesce(k.kept, 0) AS dropped
+FROM valid v LEFT JOIN kept_hours k ON v.geo = k.geo AND v.hour = k.hour
+"""
+
+CELL_PREFIX_COUNTS_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL}
+SELECT CAST(l AS INTEGER) AS prefix_len, substr(geo, 1, l) AS prefix, keyword, count(*) AS cnt
+FROM kept, range(1, 6) AS r(l)
+GROUP BY ALL
+"""

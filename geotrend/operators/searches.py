@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from geotrend.config import TrendParams
 from geotrend.functions.event_time import parse_event_time
-from geotrend.functions.geohash import with_geohash
+from geotrend.functions.geohash import GEOHASH_ALPHABET, with_geohash
 
 REASONS = ("bad_timestamp", "null_keyword", "null_user", "bad_lat", "bad_lng")
 
@@ -78,3 +78,64 @@ def geohash_cells(raw: DataFrame, precision: int = 5) -> DataFrame:
 def parse_event_times(raw: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """(timestamp, ts) for every raw row, ts null where the text is not a valid time."""
     return raw.select("timestamp", parse_event_time(F.col("timestamp"), time_zone).alias("ts"))
+
+
+# Reference statements of the rules above in DuckDB SQL, over a view named
+# search_log. Tests run them on the same tables and compare with the jobs.
+
+# Strict event time: the whole text must have the shape, then be a real date and time.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(timestamp, "
+    "'[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}') "
+    "THEN try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') END"
+)
+
+REJECT_REASON_SQL = f"""CASE
+    WHEN {EVENT_TIME_SQL} IS NULL THEN 'bad_timestamp'
+    WHEN search_keyword IS NULL THEN 'null_keyword'
+    WHEN hash IS NULL THEN 'null_user'
+    WHEN lat IS NULL OR isnan(lat) OR lat < -90 OR lat >= 90 THEN 'bad_lat'
+    WHEN lng IS NULL OR isnan(lng) OR isinf(lng) THEN 'bad_lng'
+END"""
+
+
+def _geohash5_sql(x: str, y: str) -> str:
+    """Precision-5 geohash text from 13 longitude bits ``x`` and 12 latitude bits ``y``."""
+    p = "(5 * c + j)"  # bit position from the top; even positions carry longitude
+    bit = f"(CASE WHEN {p} % 2 = 0 THEN {x} >> (12 - {p} // 2) ELSE {y} >> (11 - {p} // 2) END) & 1"
+    char = f"substr('{GEOHASH_ALPHABET}', (1 + list_sum(list_transform(range(5), lambda j: ({bit}) << (4 - j))))::BIGINT, 1)"
+    return f"array_to_string(list_transform(range(5), lambda c: {char}), '')"
+
+
+GEOHASH_X_SQL = "least(greatest(floor((lng - 360 * floor((lng + 180) / 360) + 180) / 360 * 8192), 0), 8191)::BIGINT"
+GEOHASH_Y_SQL = "least(greatest(floor((lat + 90) / 180 * 4096), 0), 4095)::BIGINT"
+
+PARSE_EVENT_TIME_SQL = f"SELECT timestamp, {EVENT_TIME_SQL} AS ts FROM search_log"
+
+VALIDATE_SEARCHES_SQL = f"""
+SELECT timestamp, search_keyword, hash, lat, lng, received_at, reason
+FROM (SELECT *, {REJECT_REASON_SQL} AS reason FROM search_log)
+WHERE reason IS NOT NULL
+"""
+
+GEOHASH_CELLS_SQL = f"""
+SELECT lat, lng,
+       CASE WHEN lat >= -90 AND lat < 90 AND NOT isinf(lng) THEN {_geohash5_sql('gx', 'gy')} END AS geo
+FROM (
+    SELECT lat, lng,
+           CASE WHEN isinf(lng) THEN 0 ELSE {GEOHASH_X_SQL} END AS gx,
+           CASE WHEN lat >= -90 AND lat < 90 THEN {GEOHASH_Y_SQL} ELSE 0 END AS gy
+    FROM search_log
+    WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng)
+)
+"""
+
+# The valid searches as (ts, geo, keyword, user_id): a CTE that later statements extend.
+NORMALIZED_CTE_SQL = f"""normalized AS (
+    SELECT {EVENT_TIME_SQL} AS ts, {_geohash5_sql(GEOHASH_X_SQL, GEOHASH_Y_SQL)} AS geo,
+           search_keyword AS keyword, hash AS user_id
+    FROM search_log
+    WHERE ({REJECT_REASON_SQL}) IS NULL
+)"""
+
+NORMALIZE_SEARCHES_SQL = f"WITH {NORMALIZED_CTE_SQL} SELECT ts, geo, keyword, user_id FROM normalized"

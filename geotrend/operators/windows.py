@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrend.config import TrendParams
+from geotrend.operators.dedup import DEDUP_CTE_SQL
 
 WINDOW_COLUMNS = ("geo", "window_start", "window_end", "keyword", "cnt")
 
@@ -89,3 +90,22 @@ def window_count_maps(counts: DataFrame) -> DataFrame:
     return counts.groupBy("geo", "window_start", "window_end").agg(
         F.map_from_entries(F.collect_list(F.struct("keyword", "cnt"))).alias("counts")
     ).select("geo", "window_start", "window_end", "counts")
+
+
+# Reference statements of the window counts in DuckDB SQL over the search_log
+# view: each kept search is placed in every window containing it.
+def _window_counts_sql(size_s: int, slide_s: int) -> str:
+    last_start = f"ts - to_microseconds(epoch_us(ts) % {slide_s * 1_000_000})"
+    return f"""WITH RECURSIVE {DEDUP_CTE_SQL}
+SELECT geo, window_start, window_start + to_seconds({size_s}) AS window_end, keyword, count(*) AS cnt
+FROM (
+    SELECT geo, keyword, {last_start} - to_seconds(i * {slide_s}) AS window_start
+    FROM kept, range({size_s // slide_s}) AS r(i)
+)
+GROUP BY geo, window_start, keyword"""
+
+
+KEYWORD_COUNTS_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} SELECT geo, keyword, count(*) AS cnt FROM kept GROUP BY geo, keyword"
+SLIDING_QUERY_COUNTS_SQL = _window_counts_sql(3600, 300)
+BASELINE_WINDOW_COUNTS_SQL = _window_counts_sql(7200, 3600)
+TUMBLING_QUERY_COUNTS_SQL = _window_counts_sql(3600, 3600)

@@ -1,12 +1,9 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from geotrend.session import build_session  # noqa: E402
+from geotrend.session import build_session
 
 
 @pytest.fixture(scope="session")
