@@ -21,6 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrend.operators.dedup import DEDUP_CTE_SQL
+from geotrend.operators.windows import window_counts_select_sql
+
 SEED_STEP = 0
 
 
@@ -184,3 +187,43 @@ def latest_seeds(baseline_state: DataFrame) -> DataFrame:
     return baseline_state.groupBy("geo", "keyword").agg(
         F.max_by(F.struct("ema", "window_end"), F.struct("window_end", "ema")).alias("best")
     ).select("geo", "keyword", "best.ema", "best.window_end")
+
+
+# Reference statements of the baseline in DuckDB SQL over the search_log view,
+# for the default windows and alpha 0.1. The EMA uses its closed form: at step
+# s, alpha * sum of cnt_j * (1 - alpha)^(s - j) over the keyword's steps j <= s.
+SCORES_CTE_SQL = f"""{DEDUP_CTE_SQL},
+short_counts AS ({window_counts_select_sql(3600, 300)}),
+long_counts AS ({window_counts_select_sql(7200, 3600)}),
+steps AS (
+    SELECT geo, window_end, row_number() OVER (PARTITION BY geo ORDER BY window_end) AS step
+    FROM (SELECT DISTINCT geo, window_end FROM long_counts)
+),
+occurrences AS (SELECT l.geo, l.keyword, s.step, l.cnt FROM long_counts l JOIN steps s USING (geo, window_end)),
+first_steps AS (SELECT geo, keyword, min(step) AS first_step FROM occurrences GROUP BY geo, keyword),
+keyword_ema AS (
+    SELECT s.geo, s.window_end, f.keyword, 0.1 * sum(o.cnt * pow(0.9, s.step - o.step)) AS ema
+    FROM steps s
+    JOIN first_steps f ON f.geo = s.geo AND s.step >= f.first_step
+    JOIN occurrences o ON o.geo = s.geo AND o.keyword = f.keyword AND o.step <= s.step
+    GROUP BY s.geo, s.window_end, f.keyword
+),
+as_of AS (
+    SELECT c.geo, c.window_end, max(s.window_end) AS ema_window_end
+    FROM (SELECT DISTINCT geo, window_end FROM short_counts) c
+    LEFT JOIN steps s ON s.geo = c.geo AND s.window_end <= c.window_end
+    GROUP BY c.geo, c.window_end
+),
+joined AS (
+    SELECT c.geo, c.window_end, c.keyword, c.cnt, a.ema_window_end, coalesce(e.ema, 0.0) AS ema
+    FROM short_counts c
+    JOIN as_of a ON a.geo = c.geo AND a.window_end = c.window_end
+    LEFT JOIN keyword_ema e ON e.geo = c.geo AND e.keyword = c.keyword AND e.window_end = a.ema_window_end
+),
+scores AS (SELECT geo, window_end, keyword, CAST(cnt AS DOUBLE) - ema AS score FROM joined)"""
+
+KEYWORD_EMA_SQL = f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, ema FROM keyword_ema"
+LATEST_BASELINE_JOIN_SQL = (
+    f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, cnt, ema_window_end, ema FROM joined"
+)
+TREND_SCORES_SQL = f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, score FROM scores"

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.config import RANK_BY_KEYWORD, RANK_BY_SCORE
+from geotrend.operators.baseline import SCORES_CTE_SQL
 
 SCORE_DECIMALS = 9
 
@@ -124,3 +125,44 @@ def global_top(scores: DataFrame, n: int = 20) -> DataFrame:
         .where(F.col("rn") <= F.lit(n))
         .select("window_end", (F.col("rn") - 1).cast("int").alias("ranking"), "geo", "keyword", "score")
     )
+
+
+# Reference statements of the lists in DuckDB SQL over the search_log view,
+# for lists of 20 and the default windows.
+def _lists_cte_sql(order: str) -> str:
+    return f"""{SCORES_CTE_SQL},
+lists AS (
+    SELECT geo, window_end,
+           CAST(row_number() OVER (PARTITION BY geo, window_end ORDER BY {order}) - 1 AS INTEGER) AS ranking,
+           keyword, score
+    FROM scores
+    QUALIFY row_number() OVER (PARTITION BY geo, window_end ORDER BY {order}) <= 20
+),
+list_ends AS (
+    SELECT geo, window_end, lag(window_end) OVER (PARTITION BY geo ORDER BY window_end) AS prev_end
+    FROM (SELECT DISTINCT geo, window_end FROM lists)
+),
+moves AS (
+    SELECT l.geo, l.window_end, l.ranking, l.keyword, l.score, p.ranking AS prev_ranking,
+           CASE WHEN p.ranking IS NULL THEN 'new' WHEN l.ranking < p.ranking THEN 'up'
+                WHEN l.ranking > p.ranking THEN 'down' ELSE '-' END AS change_symbol
+    FROM lists l
+    JOIN list_ends e ON e.geo = l.geo AND e.window_end = l.window_end
+    LEFT JOIN lists p ON p.geo = l.geo AND p.window_end = e.prev_end AND p.keyword = l.keyword
+)"""
+
+
+BY_KEYWORD_SQL = _lists_cte_sql("keyword")
+BY_SCORE_SQL = _lists_cte_sql("round(score, 9) DESC, keyword")
+
+TOP_KEYWORDS_SQL = f"WITH RECURSIVE {BY_KEYWORD_SQL} SELECT geo, window_end, ranking, keyword, score FROM lists"
+TOP_KEYWORDS_BY_SCORE_SQL = f"WITH RECURSIVE {BY_SCORE_SQL} SELECT geo, window_end, ranking, keyword, score FROM lists"
+RANK_CHANGES_SQL = (
+    f"WITH RECURSIVE {BY_KEYWORD_SQL} SELECT geo, window_end, ranking, keyword, prev_ranking, change_symbol FROM moves"
+)
+TRENDING_SEARCHES_SQL = (
+    f"WITH RECURSIVE {BY_KEYWORD_SQL} SELECT geo, window_end, ranking, keyword, score, change_symbol FROM moves"
+)
+TRENDING_SEARCHES_BY_SCORE_SQL = (
+    f"WITH RECURSIVE {BY_SCORE_SQL} SELECT geo, window_end, ranking, keyword, score, change_symbol FROM moves"
+)

@@ -94,10 +94,10 @@ def window_count_maps(counts: DataFrame) -> DataFrame:
 
 # Reference statements of the window counts in DuckDB SQL over the search_log
 # view: each kept search is placed in every window containing it.
-def _window_counts_sql(size_s: int, slide_s: int) -> str:
+def window_counts_select_sql(size_s: int, slide_s: int) -> str:
+    """A SELECT of (geo, window_start, window_end, keyword, cnt) over the ``kept`` CTE."""
     last_start = f"ts - to_microseconds(epoch_us(ts) % {slide_s * 1_000_000})"
-    return f"""WITH RECURSIVE {DEDUP_CTE_SQL}
-SELECT geo, window_start, window_start + to_seconds({size_s}) AS window_end, keyword, count(*) AS cnt
+    return f"""SELECT geo, window_start, window_start + to_seconds({size_s}) AS window_end, keyword, count(*) AS cnt
 FROM (
     SELECT geo, keyword, {last_start} - to_seconds(i * {slide_s}) AS window_start
     FROM kept, range({size_s // slide_s}) AS r(i)
@@ -106,6 +106,6 @@ GROUP BY geo, window_start, keyword"""
 
 
 KEYWORD_COUNTS_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} SELECT geo, keyword, count(*) AS cnt FROM kept GROUP BY geo, keyword"
-SLIDING_QUERY_COUNTS_SQL = _window_counts_sql(3600, 300)
-BASELINE_WINDOW_COUNTS_SQL = _window_counts_sql(7200, 3600)
-TUMBLING_QUERY_COUNTS_SQL = _window_counts_sql(3600, 3600)
+SLIDING_QUERY_COUNTS_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} {window_counts_select_sql(3600, 300)}"
+BASELINE_WINDOW_COUNTS_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} {window_counts_select_sql(7200, 3600)}"
+TUMBLING_QUERY_COUNTS_SQL = f"WITH RECURSIVE {DEDUP_CTE_SQL} {window_counts_select_sql(3600, 3600)}"

@@ -8,7 +8,9 @@ import duckdb
 import pandas as pd
 import pytest
 
+from geotrend.operators import baseline as B
 from geotrend.operators import dedup as D
+from geotrend.operators import ranking as R
 from geotrend.operators import reports as Rep
 from geotrend.operators import searches as S
 from geotrend.operators import windows as W
@@ -31,6 +33,14 @@ CASES = {
     "keyword_first_seen": Rep.KEYWORD_FIRST_SEEN_SQL,
     "dedup_drop_summary": Rep.DEDUP_DROP_SUMMARY_SQL,
     "cell_prefix_counts": Rep.CELL_PREFIX_COUNTS_SQL,
+    "keyword_ema": B.KEYWORD_EMA_SQL,
+    "latest_baseline_join": B.LATEST_BASELINE_JOIN_SQL,
+    "trend_scores": B.TREND_SCORES_SQL,
+    "top_keywords": R.TOP_KEYWORDS_SQL,
+    "top_keywords_by_score": R.TOP_KEYWORDS_BY_SCORE_SQL,
+    "rank_changes": R.RANK_CHANGES_SQL,
+    "trending_searches": R.TRENDING_SEARCHES_SQL,
+    "trending_searches_by_score": R.TRENDING_SEARCHES_BY_SCORE_SQL,
 }
 
 
