@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.operators.dedup import epoch_starts
+from geotrend.operators.searches import EVENT_TIME_SQL, GEOHASH5_SQL, REJECT_REASON_SQL
 
 ARRIVAL_ORDER = ("received_at", "ts", "keyword", "user_id")
 
@@ -95,3 +96,25 @@ def late_searches(normalized: DataFrame, delay_s: int = 20, chunk_s: int = 60) -
         "watermark",
         (F.unix_seconds("watermark") - F.unix_seconds("ts")).alias("lag_s"),
     )
+
+
+# Reference statement of the late rows in DuckDB SQL over the search_log view,
+# for a 20-second delay: the watermark of a row is the greatest event time of
+# the valid rows received strictly before it, less the delay.
+LATE_SEARCHES_BY_ARRIVAL_SQL = f"""
+WITH valid AS (
+    SELECT {EVENT_TIME_SQL} AS ts, {GEOHASH5_SQL} AS geo, search_keyword AS keyword, hash AS user_id, received_at
+    FROM search_log
+    WHERE ({REJECT_REASON_SQL}) IS NULL
+),
+arrivals AS (SELECT received_at, max(ts) AS top FROM valid GROUP BY received_at),
+marks AS (
+    SELECT received_at,
+           max(top) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 20 SECOND AS watermark
+    FROM arrivals
+)
+SELECT v.ts, v.geo, v.keyword, v.user_id, v.received_at, m.watermark, date_diff('second', v.ts, m.watermark) AS lag_s
+FROM valid v JOIN marks m ON m.received_at = v.received_at
+WHERE v.ts <= m.watermark
+"""

@@ -192,9 +192,10 @@ def latest_seeds(baseline_state: DataFrame) -> DataFrame:
 # Reference statements of the baseline in DuckDB SQL over the search_log view,
 # for the default windows and alpha 0.1. The EMA uses its closed form: at step
 # s, alpha * sum of cnt_j * (1 - alpha)^(s - j) over the keyword's steps j <= s.
-SCORES_CTE_SQL = f"""{DEDUP_CTE_SQL},
+def scores_cte_sql(long_size_s: int = 7200, long_slide_s: int = 3600) -> str:
+    return f"""{DEDUP_CTE_SQL},
 short_counts AS ({window_counts_select_sql(3600, 300)}),
-long_counts AS ({window_counts_select_sql(7200, 3600)}),
+long_counts AS ({window_counts_select_sql(long_size_s, long_slide_s)}),
 steps AS (
     SELECT geo, window_end, row_number() OVER (PARTITION BY geo ORDER BY window_end) AS step
     FROM (SELECT DISTINCT geo, window_end FROM long_counts)
@@ -222,6 +223,9 @@ joined AS (
 ),
 scores AS (SELECT geo, window_end, keyword, CAST(cnt AS DOUBLE) - ema AS score FROM joined)"""
 
+
+SCORES_CTE_SQL = scores_cte_sql()
+
 KEYWORD_EMA_SQL = f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, ema FROM keyword_ema"
 LATEST_BASELINE_JOIN_SQL = (
     f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, cnt, ema_window_end, ema FROM joined"

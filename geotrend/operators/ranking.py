@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.config import RANK_BY_KEYWORD, RANK_BY_SCORE
-from geotrend.operators.baseline import SCORES_CTE_SQL
+from geotrend.operators.baseline import SCORES_CTE_SQL, scores_cte_sql
 
 SCORE_DECIMALS = 9
 
@@ -129,8 +129,8 @@ def global_top(scores: DataFrame, n: int = 20) -> DataFrame:
 
 # Reference statements of the lists in DuckDB SQL over the search_log view,
 # for lists of 20 and the default windows.
-def _lists_cte_sql(order: str) -> str:
-    return f"""{SCORES_CTE_SQL},
+def _lists_cte_sql(order: str, scores: str = SCORES_CTE_SQL) -> str:
+    return f"""{scores},
 lists AS (
     SELECT geo, window_end,
            CAST(row_number() OVER (PARTITION BY geo, window_end ORDER BY {order}) - 1 AS INTEGER) AS ranking,
@@ -163,6 +163,16 @@ RANK_CHANGES_SQL = (
 TRENDING_SEARCHES_SQL = (
     f"WITH RECURSIVE {BY_KEYWORD_SQL} SELECT geo, window_end, ranking, keyword, score, change_symbol FROM moves"
 )
+TRENDING_SEARCHES_EQUAL_WINDOWS_SQL = (
+    f"WITH RECURSIVE {_lists_cte_sql('keyword', scores_cte_sql(3600, 3600))} "
+    "SELECT geo, window_end, ranking, keyword, score, change_symbol FROM moves"
+)
+GLOBAL_TOP_TRENDING_SQL = f"""WITH RECURSIVE {SCORES_CTE_SQL}
+SELECT window_end,
+       CAST(row_number() OVER (PARTITION BY window_end ORDER BY round(score, 9) DESC, geo, keyword) - 1 AS INTEGER) AS ranking,
+       geo, keyword, score
+FROM scores
+QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY round(score, 9) DESC, geo, keyword) <= 20"""
 TRENDING_SEARCHES_BY_SCORE_SQL = (
     f"WITH RECURSIVE {BY_SCORE_SQL} SELECT geo, window_end, ranking, keyword, score, change_symbol FROM moves"
 )

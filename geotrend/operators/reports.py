@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from geotrend.functions.event_time import floor_to, utc_date
 from geotrend.operators.dedup import DEDUP_CTE_SQL
+from geotrend.operators.ranking import BY_KEYWORD_SQL
 from geotrend.operators.searches import REJECT_REASON_SQL
+from geotrend.operators.windows import window_counts_select_sql
 
 RAW_COLUMNS = ("timestamp", "search_keyword", "hash", "lat", "lng", "received_at")
 
@@ -199,3 +201,30 @@ SELECT CAST(l AS INTEGER) AS prefix_len, substr(geo, 1, l) AS prefix, keyword, c
 FROM kept, range(1, 6) AS r(l)
 GROUP BY ALL
 """
+
+TRUNCATED_SNAPSHOTS_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL},
+short_counts AS ({window_counts_select_sql(3600, 300)})
+SELECT geo, window_end, count(*) AS keywords, count(*) - 20 AS cut
+FROM short_counts GROUP BY geo, window_end HAVING count(*) > 20
+"""
+
+BASELINE_GAPS_SQL = f"""WITH RECURSIVE {DEDUP_CTE_SQL},
+long_ends AS (SELECT DISTINCT geo, window_end FROM ({window_counts_select_sql(7200, 3600)}))
+SELECT geo, prev_window_end, window_end, CAST(date_diff('second', prev_window_end, window_end) / 3600 - 1 AS BIGINT) AS silent_windows
+FROM (SELECT geo, lag(window_end) OVER (PARTITION BY geo ORDER BY window_end) AS prev_window_end, window_end FROM long_ends)
+WHERE date_diff('second', prev_window_end, window_end) > 3600
+"""
+
+KEYWORD_MOVEMENT_SUMMARY_SQL = f"""WITH RECURSIVE {BY_KEYWORD_SQL}
+SELECT geo, keyword, count(*) AS lists,
+       count(*) FILTER (WHERE change_symbol = 'new') AS new_count,
+       count(*) FILTER (WHERE change_symbol = 'up') AS up_count,
+       count(*) FILTER (WHERE change_symbol = 'down') AS down_count,
+       count(*) FILTER (WHERE change_symbol = '-') AS same_count,
+       min(ranking) AS best_ranking, min(window_end) AS first_listed, max(window_end) AS last_listed
+FROM moves GROUP BY geo, keyword
+"""
+
+KEYWORD_SPREAD_SQL = f"""WITH RECURSIVE {BY_KEYWORD_SQL}
+SELECT window_end, keyword, count(*) AS cells, min(ranking) AS best_ranking FROM moves GROUP BY window_end, keyword
+"""

@@ -130,9 +130,11 @@ FROM (
 )
 """
 
+GEOHASH5_SQL = _geohash5_sql(GEOHASH_X_SQL, GEOHASH_Y_SQL)
+
 # The valid searches as (ts, geo, keyword, user_id): a CTE that later statements extend.
 NORMALIZED_CTE_SQL = f"""normalized AS (
-    SELECT {EVENT_TIME_SQL} AS ts, {_geohash5_sql(GEOHASH_X_SQL, GEOHASH_Y_SQL)} AS geo,
+    SELECT {EVENT_TIME_SQL} AS ts, {GEOHASH5_SQL} AS geo,
            search_keyword AS keyword, hash AS user_id
     FROM search_log
     WHERE ({REJECT_REASON_SQL}) IS NULL

@@ -8,6 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from geotrend.operators import arrival as A
 from geotrend.operators import baseline as B
 from geotrend.operators import dedup as D
 from geotrend.operators import ranking as R
@@ -41,9 +42,20 @@ CASES = {
     "rank_changes": R.RANK_CHANGES_SQL,
     "trending_searches": R.TRENDING_SEARCHES_SQL,
     "trending_searches_by_score": R.TRENDING_SEARCHES_BY_SCORE_SQL,
+    "trending_searches_equal_windows": R.TRENDING_SEARCHES_EQUAL_WINDOWS_SQL,
+    "global_top_trending": R.GLOBAL_TOP_TRENDING_SQL,
+    "truncated_snapshots": Rep.TRUNCATED_SNAPSHOTS_SQL,
+    "baseline_gaps": Rep.BASELINE_GAPS_SQL,
+    "keyword_movement_summary": Rep.KEYWORD_MOVEMENT_SUMMARY_SQL,
+    "keyword_spread": Rep.KEYWORD_SPREAD_SQL,
+    "late_searches_by_arrival": A.LATE_SEARCHES_BY_ARRIVAL_SQL,
 }
 
 
+# Lists longer than 20 keywords do not occur in the small tables; a made-up case covers them.
+MAY_BE_EMPTY = {"truncated_snapshots"}
+
+
 def _value(v):
     if v is None or v is pd.NaT:
         return None
@@ -78,5 +90,22 @@ def test_job_equals_reference_sql(spark, data_dir, scale, name):
     con.execute(f"CREATE VIEW search_log AS SELECT * FROM read_parquet('{folder}/search_log.parquet')")
     want = con.sql(CASES[name]).df()
     assert list(want.columns) == list(got.columns)
-    assert len(got) > 0
+    assert len(got) > 0 or name in MAY_BE_EMPTY
+    assert _bag(got, list(got.columns)) == _bag(want, list(got.columns))
+
+
+def test_truncated_lists_equal_reference_sql(spark, tmp_path):
+    # Made-up searches: 23 keywords in one cell within a minute, and 5 in another.
+    rows = [(f"2025-03-03 10:00:{i:02d}", f"kw{i:02d}", f"u{i}", 37.0, 127.0) for i in range(23)]
+    rows += [(f"2025-03-03 10:01:{i:02d}", f"kw{i:02d}", "u1", 38.0, 127.0) for i in range(5)]
+    df = spark.createDataFrame(
+        [(*r, datetime.datetime(2025, 3, 3, 10, 5)) for r in rows],
+        "timestamp string, search_keyword string, hash string, lat double, lng double, received_at timestamp",
+    )
+    df.write.parquet(str(tmp_path / "search_log.parquet"))
+    got = J.truncated_snapshots(spark, str(tmp_path)).toPandas()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW search_log AS SELECT * FROM read_parquet('{tmp_path}/search_log.parquet/*.parquet')")
+    want = con.sql(Rep.TRUNCATED_SNAPSHOTS_SQL).df()
+    assert len(got) == 12 and set(got["cut"]) == {3}
     assert _bag(got, list(got.columns)) == _bag(want, list(got.columns))
