@@ -98,15 +98,18 @@ def late_searches(normalized: DataFrame, delay_s: int = 20, chunk_s: int = 60) -
     )
 
 
-# Reference statement of the late rows in DuckDB SQL over the search_log view,
-# for a 20-second delay: the watermark of a row is the greatest event time of
-# the valid rows received strictly before it, less the delay.
-LATE_SEARCHES_BY_ARRIVAL_SQL = f"""
-WITH valid AS (
+# Reference statements in DuckDB SQL over the search_log view: the valid
+# searches with their arrival time.
+ARRIVAL_VALID_CTE_SQL = f"""valid AS (
     SELECT {EVENT_TIME_SQL} AS ts, {GEOHASH5_SQL} AS geo, search_keyword AS keyword, hash AS user_id, received_at
     FROM search_log
     WHERE ({REJECT_REASON_SQL}) IS NULL
-),
+)"""
+
+# Late rows for a 20-second delay: the watermark of a row is the greatest event
+# time of the valid rows received strictly before it, less the delay.
+LATE_SEARCHES_BY_ARRIVAL_SQL = f"""
+WITH {ARRIVAL_VALID_CTE_SQL},
 arrivals AS (SELECT received_at, max(ts) AS top FROM valid GROUP BY received_at),
 marks AS (
     SELECT received_at,
@@ -118,3 +121,25 @@ SELECT v.ts, v.geo, v.keyword, v.user_id, v.received_at, m.watermark, date_diff(
 FROM valid v JOIN marks m ON m.received_at = v.received_at
 WHERE v.ts <= m.watermark
 """
+
+# Arrival-order dedup with a 5-second TTL: a walk over each cell's rows in
+# arrival order carries the open epoch from one row to the next.
+DEDUP_SEARCHES_ARRIVAL_ORDER_SQL = f"""
+WITH RECURSIVE {ARRIVAL_VALID_CTE_SQL},
+ordered AS (
+    SELECT geo, ts, keyword, user_id,
+           row_number() OVER (PARTITION BY geo ORDER BY received_at, ts, keyword, user_id) AS rn
+    FROM valid
+),
+walk AS (
+    SELECT geo, rn, ts AS epoch_start, ts + INTERVAL 5 SECOND AS deadline FROM ordered WHERE rn = 1
+    UNION ALL
+    SELECT o.geo, o.rn,
+           CASE WHEN o.ts > w.deadline THEN o.ts ELSE w.epoch_start END,
+           CASE WHEN o.ts > w.deadline THEN o.ts + INTERVAL 5 SECOND ELSE w.deadline END
+    FROM walk w JOIN ordered o ON o.geo = w.geo AND o.rn = w.rn + 1
+)
+SELECT o.geo, w.epoch_start, o.keyword, o.user_id, arg_min(o.ts, o.rn) AS ts
+FROM ordered o JOIN walk w ON w.geo = o.geo AND w.rn = o.rn
+GROUP BY o.geo, w.epoch_start, o.keyword, o.user_id
+"""

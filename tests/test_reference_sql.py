@@ -49,6 +49,7 @@ CASES = {
     "keyword_movement_summary": Rep.KEYWORD_MOVEMENT_SUMMARY_SQL,
     "keyword_spread": Rep.KEYWORD_SPREAD_SQL,
     "late_searches_by_arrival": A.LATE_SEARCHES_BY_ARRIVAL_SQL,
+    "dedup_searches_arrival_order": A.DEDUP_SEARCHES_ARRIVAL_ORDER_SQL,
 }
 
 
