@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotrend.llm.tokens import UnitEncoder, text_slices
+from geotrend.llm.tokens import ByteLevelEncoder, text_slices
+from geotrend.llm.words import text_buffer
 
 TABLE_BITS = 20
 LANES = 4096
@@ -171,7 +172,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = UnitEncoder.load(tokenizer_file)
+        encoder = ByteLevelEncoder.load(tokenizer_file)
         shard, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush() -> pa.RecordBatch:
@@ -180,7 +181,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema)
 
         for ids, texts in text_slices(batches):
-            tokens, lengths = encoder.encode(texts, end_id)
+            tokens, lengths = encoder.encode(*text_buffer(texts), [end_id])
             held.append((ids, lengths, tokens))
             size += len(tokens)
             if size >= SEGMENT_TOKENS:

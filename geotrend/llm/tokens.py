@@ -9,6 +9,7 @@ a slice of texts, equal units are found by a 64-bit hash.
 from __future__ import annotations
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from itertools import chain
 
@@ -42,47 +43,52 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             a = b
 
 
-class UnitEncoder:
-    """Encodes texts with the tokenizer in a file of the tokenizers library."""
+class UnitEncoder(ABC):
+    """Encodes texts unit by unit and remembers the units it has seen.
 
-    _loaded: dict[str, UnitEncoder] = {}
+    Subclasses set the borders of units and encode new ones.
+    """
 
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    _loaded: dict[tuple[type, str], UnitEncoder] = {}
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+    def __init__(self, model_file: str):
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
-    def load(cls, tokenizer_file: str) -> UnitEncoder:
+    def load(cls, model_file: str):
         """The worker's encoder for that file; Python workers live on between tasks."""
-        if tokenizer_file not in cls._loaded:
-            cls._loaded[tokenizer_file] = cls(tokenizer_file)
-        return cls._loaded[tokenizer_file]
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text's followed by end_id, and their number per text."""
-        raw, offsets = text_buffer(texts)
-        cuts = _unit_cuts(raw, offsets)
+        if (cls, model_file) not in cls._loaded:
+            cls._loaded[cls, model_file] = cls(model_file)
+        return cls._loaded[cls, model_file]
+
+    @abstractmethod
+    def cuts(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Borders between units, among them those between texts."""
+
+    @abstractmethod
+    def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the units, all in one array, and their number per unit."""
+
+    def encode(self, raw: np.ndarray, offsets: np.ndarray, end: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a buffer, each text's followed by those of end, and their number per text."""
+        cuts = self.cuts(raw, offsets)
         units, hashes = pd.factorize(hash_spans(raw, cuts[:-1], cuts[1:]))
         first = np.empty(len(hashes), np.int64)
         first[units[::-1]] = np.arange(len(units))[::-1]
-        distinct = self._units(raw, cuts[first], cuts[first + 1])
-        # The last entry stands for the end of a text.
+        distinct = self._look_up(raw, cuts[first], cuts[first + 1])
+        distinct.append(np.array(end, np.uint32).tobytes())  # stands for the end of a text
         sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
         flat = np.frombuffer(b"".join(distinct), np.uint32)
-        flat, sizes = np.append(flat, np.uint32(end_id)), np.append(sizes, 1)
         first = np.cumsum(sizes) - sizes
         filled = np.searchsorted(cuts, offsets)  # units before each text's border
-        which = np.insert(units, filled[1:], len(distinct))
+        which = np.insert(units, filled[1:], len(distinct) - 1)
         count = sizes[which]
         ends = np.cumsum(count)
         tokens = flat[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(first[which] - ends + count, count)]
-        text_ends = ends[filled[1:] + np.arange(len(texts))]
+        text_ends = ends[filled[1:] + np.arange(len(offsets) - 1)]
         return tokens, np.diff(text_ends, prepend=0)
 
-    def _units(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    def _look_up(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
         """Packed ids of the units at these places."""
         if len(self.known) > KEPT_UNITS:
             self.known = {}
@@ -91,26 +97,38 @@ class UnitEncoder:
         new = [x for x in distinct if x not in known]
         for a in range(0, len(new), 1 << 13):
             part = new[a : a + (1 << 13)]
-            coded = [x.ids for x in self.tokenizer.encode_batch_fast([x.decode() for x in part], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded)) * 4
-            packed = np.fromiter(chain.from_iterable(coded), np.uint32).tobytes()
-            ends = np.cumsum(sizes)
-            known.update(zip(part, (packed[b:e] for b, e in zip((ends - sizes).tolist(), ends.tolist()))))
+            ids, sizes = self.encode_units(part)
+            packed, ends = ids.astype(np.uint32).tobytes(), np.cumsum(sizes) * 4
+            known.update(zip(part, (packed[b:e] for b, e in zip((ends - sizes * 4).tolist(), ends.tolist()))))
         return [known[x] for x in distinct]
 
 
-def _unit_cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Borders between units, among them those between texts."""
-    if len(raw) > 2:
-        before, at, after = raw[:-2], raw[1:-1], raw[2:]
-        word = SPACED[raw]
-        # A single white-space byte between other bytes.
-        alone = word[:-2] & ~word[1:-1] & word[2:] & ~_SPACE_LAST[before] & ~_SPACE_FIRST[after]
-        line = alone & (at == 10)
-        mark = _LETTER[before] & ((at == 46) | (at == 44))
-        cuts = np.zeros(len(raw) + 1, bool)
-        cuts[1:-2] = (alone & (at == 32)) | line | mark
-        cuts[2:-1] |= line
-        cuts[offsets] = True
-        return np.flatnonzero(cuts)
-    return np.unique(offsets)
+class ByteLevelEncoder(UnitEncoder):
+    """Encodes with a byte-level tokenizer in a file of the tokenizers library."""
+
+    def __init__(self, model_file: str):
+        super().__init__(model_file)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(model_file)
+
+    def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        coded = self.tokenizer.encode_batch_fast([x.decode() for x in units], add_special_tokens=False)
+        ids = [x.ids for x in coded]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def cuts(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        if len(raw) > 2:
+            before, at, after = raw[:-2], raw[1:-1], raw[2:]
+            word = SPACED[raw]
+            # A single white-space byte between other bytes.
+            alone = word[:-2] & ~word[1:-1] & word[2:] & ~_SPACE_LAST[before] & ~_SPACE_FIRST[after]
+            line = alone & (at == 10)
+            mark = _LETTER[before] & ((at == 46) | (at == 44))
+            cuts = np.zeros(len(raw) + 1, bool)
+            cuts[1:-2] = (alone & (at == 32)) | line | mark
+            cuts[2:-1] |= line
+            cuts[offsets] = True
+            return np.flatnonzero(cuts)
+        return np.unique(offsets)
