@@ -124,4 +124,4 @@ def with_geohash(
 
 def is_geohash_cell(text: Column, precision: int) -> Column:
     """True when ``text`` is exactly ``precision`` characters of the geohash alphabet."""
-    return F.coalesce(text.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}$"), F.lit(False))
+    return F.coalesce(text.rlike(f"^[{GEOHASH_ALPHABET}]{{{precision}}}\\z"), F.lit(False))

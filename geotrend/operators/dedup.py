@@ -119,7 +119,7 @@ def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
 
 
 BLOOM_SCHEMA = "geo string, epoch_us long, keyword string, user_id string, t long"
-BLOOM_MIN_BITS = 64
+BLOOM_MIN_BITS = 512
 
 
 def bloom_hashes(fp_rate: float) -> int:
@@ -128,9 +128,13 @@ def bloom_hashes(fp_rate: float) -> int:
 
 
 def bloom_bits(members: np.ndarray, k: int) -> np.ndarray:
-    """Filter size per segment: n*k/ln 2 bits for n members, at least ``BLOOM_MIN_BITS``."""
+    """Filter size per segment: twice the power of two that holds n*k/ln 2 bits for n members.
+
+    With a power of two and an odd step, a member's bits never fall on one place, and small
+    filters need the spare room to keep the error rate.
+    """
     n = np.maximum(members.astype(np.float64), 1.0)
-    return np.maximum(BLOOM_MIN_BITS, np.ceil(n * k / np.log(2.0))).astype(np.int64)
+    return np.maximum(BLOOM_MIN_BITS, 2 ** (np.ceil(np.log2(n * k / np.log(2.0))) + 1)).astype(np.int64)
 
 
 def bloom_positions(h1: np.ndarray, h2: np.ndarray, m: np.ndarray, k: int) -> np.ndarray:

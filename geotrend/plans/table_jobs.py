@@ -272,7 +272,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     normalized = _normalized_with_arrival(spark, tables_dir)
-    cutoff = F.lit("2025-03-10 00:00:00").cast("timestamp")
+    cutoff = F.timestamp_seconds(F.lit(1_741_564_800))  # 2025-03-10 00:00:00 UTC
     before = normalized.where(F.col("received_at") < cutoff)
     after = normalized.where(F.col("received_at") >= cutoff)
     root = scratch_path(spark, "window_counts")

@@ -16,38 +16,28 @@ from geotrend.sources.tables import search_log
 from tests import model
 from tests.helpers import BASE, as_dicts, raw_rows
 
-SAMPLE = [(0, "A"), (1, "A"), (20, "A"), (30, "B"), (31, "A"), (32, "B"), (60, "B"), (63, "A"), (69, "B")]
+# Made-up searches of one user: seconds after BASE, and keyword.
+SEARCHES = [(0, "tea"), (3, "tea"), (9, "tea"), (12, "bread"), (13, "tea")]
 
 
-def sample_raw(spark):
-    rows = []
-    for user, lat in (("user1", 37.0), ("user2", 38.0)):
-        for s, kw in SAMPLE:
-            rows.append((s, user, kw, lat))
-    from geotrend.sources.tables import SEARCH_LOG_SCHEMA
-    from tests.helpers import at
-
-    return spark.createDataFrame(
-        [(at(s), kw, u, lat, 127.0, BASE) for s, u, kw, lat in rows], SEARCH_LOG_SCHEMA
-    )
+def two_cells(spark):
+    rows = [[(s, f"u{lat}", keyword) for s, keyword in SEARCHES] for lat in (48, 49)]
+    return raw_rows(spark, rows[0], lat=48.1).unionByName(raw_rows(spark, rows[1], lat=49.1))
 
 
-def test_sample_dedup_and_lists(spark):
-    raw = sample_raw(spark)
-    kept = D.dedup_searches(S.normalize_searches(raw), 5)
-    assert kept.count() == 14
-    assert D.dedup_searches(S.normalize_searches(raw), 1200).count() == 4
-    out = trending_searches(raw).orderBy("geo", "window_end", "ranking").collect()
-    assert len(out) == 48
+def test_small_table_by_hand(spark):
+    raw = two_cells(spark)
+    searches = S.normalize_searches(raw)
+    # Epochs begin at 0 and 9 s: the searches at 3 and 13 s repeat. With a long epoch, each keyword counts once.
+    assert D.dedup_searches(searches, 5).count() == 6
+    assert D.dedup_searches(searches, 1200).count() == 4
     lists = {}
-    for r in out:
+    for r in trending_searches(raw).orderBy("geo", "window_end", "ranking").collect():
         lists.setdefault((r.geo, r.window_end), []).append((r.keyword, round(r.score, 9), r.change_symbol))
-    assert len(lists) == 24
-    assert {g for g, _ in lists} == {"wyd63", "wyf21"}
-    first = min(lists)
-    assert lists[first] == [("A", 4.0, "new"), ("B", 3.0, "new")]
-    last = max(k for k in lists if k[0] == "wyd63")
-    assert lists[last] == [("A", 3.6, "-"), ("B", 2.7, "-")]
+    # Twelve windows of one hour per cell. The last ends with the first baseline window: a tenth of the counts.
+    assert len(lists) == 24 and len({geo for geo, _ in lists}) == 2
+    assert lists[min(lists)] == [("bread", 1.0, "new"), ("tea", 2.0, "new")]
+    assert lists[max(lists)] == [("bread", 0.9, "-"), ("tea", 1.8, "-")]
 
 
 def test_shared_epoch(spark):
@@ -58,8 +48,8 @@ def test_shared_epoch(spark):
 
 
 def test_same_search_in_two_cells(spark):
-    a = raw_rows(spark, [(0, "u1", "A")], lat=37.0)
-    b = raw_rows(spark, [(0, "u1", "A")], lat=38.0)
+    a = raw_rows(spark, [(0, "u1", "A")], lat=48.1)
+    b = raw_rows(spark, [(0, "u1", "A")], lat=49.1)
     assert D.dedup_searches(S.normalize_searches(a.unionByName(b)), 5).count() == 2
 
 
