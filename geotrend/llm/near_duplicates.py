@@ -3,9 +3,10 @@
 1. Each text becomes a set of hashed shingles, with a small minwise sketch. Texts with equal
    sets are folded into one.
 2. Ten independent trees branch the texts by a selected minwise token. A node with few texts is
-   compared exhaustively by sketch; a larger one branches again by three more tokens. Two texts
-   at the threshold share a node of one tree with probability 0.8, so ten trees miss one such
-   pair in ten million at the first level.
+   compared exhaustively by sketch; a larger one branches again by three more tokens, at most
+   twice, and what is still large then is a dense group of copies and compared in pairs of
+   blocks. Two texts at the threshold share a node of one tree with probability 0.8, so ten
+   trees miss one such pair in ten million at the first level.
 3. Texts that may be linked, directly or through others, form a family. Only their full sets
    are fetched, and only these decide: a link needs the exact similarity. A large family is
    compared in pairs of blocks, so that no task holds all of it.
@@ -31,8 +32,8 @@ SIMILAR_PERCENT = 80
 
 TREES = 10
 BRANCHES = 3
-LEVELS = 6
-NODE_TEXTS = 1000
+LEVELS = 2
+NODE_TEXTS = 4096
 SKETCH_BYTES = 64
 #: Share of equal sketch bytes that makes a pair worth an exact look: five deviations below the threshold.
 SKETCH_SHARE = 0.55
@@ -184,7 +185,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     ))
     found = None
     for level in range(LEVELS + 1):
-        large = _stored(rows.groupBy("node").count().where(F.col("count") > NODE_TEXTS).select("node"))
+        large = _stored(rows.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > NODE_TEXTS))
         n_large = large.count()
         large = F.broadcast(large) if n_large <= _FEW_NODES else large
         small = rows.join(large, "node", "left_anti") if n_large else rows
@@ -193,9 +194,13 @@ def _candidates(texts: DataFrame) -> DataFrame:
         if not n_large:
             return found
         rows = rows.join(large, "node")
-        if level == LEVELS:  # nothing tells these apart: all of a node's texts get the exact look
-            least = rows.groupBy("node").agg(F.min("doc_id").alias("b"))
-            return found.unionByName(rows.join(least, "node").select(F.col("doc_id").alias("a"), "b"))
+        if level == LEVELS:  # a dense group of copies, which no token splits: compared in pairs of blocks
+            blocks = F.ceil(F.col("size") / NODE_TEXTS).cast("int")
+            rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+            rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            pair = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+            pairs = rows.select(pair.alias("node"), "doc_id", "sketch").repartition("node").sortWithinPartitions("node")
+            return found.unionByName(pairs.mapInArrow(_compare_nodes, "a bigint, b bigint"))
         # The path so far selects the next tokens, so every text of a node looks at the same ones.
         token = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH_BYTES)).cast("int") + 1
         rows = _stored(
