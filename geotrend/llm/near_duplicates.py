@@ -41,6 +41,7 @@ BLOCK_TEXTS = 4096
 BUCKET_TEXTS = 2000
 #: Nodes that may be sent to all tasks (16 bytes each).
 _FEW_NODES = 1_000_000
+_HELD_PAIRS = 1_000_000
 
 _SEEDS = mix(np.arange(1, TREES + SKETCH_BYTES + 1, dtype=np.uint64))
 
@@ -271,14 +272,18 @@ def similar_texts(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
         near[k] = False
         return np.flatnonzero(near)
 
-    hub = int(np.argmax(sizes)) if len(sets) < 3 else int(np.argsort(sizes, kind="stable")[len(sets) // 2])
+    # The hub's shingles are those that most texts have, so it lies in the largest group.
+    hub = int(np.argmax(np.add.reduceat(np.bincount(token)[token], begins) / sizes))
     near = linked(hub)
-    a, b = [np.full(len(near), hub)], [near]
+    pairs, held = [np.stack([np.full(len(near), hub), near])], len(near)
     for k in np.setdiff1d(np.arange(len(sets)), np.append(near, hub)):
         near = linked(k)
-        a.append(np.full(len(near), k))
-        b.append(near)
-    return np.concatenate(a), np.concatenate(b)
+        pairs.append(np.stack([np.full(len(near), k), near]))
+        held += len(near)
+        if held > _HELD_PAIRS:
+            pairs = [np.stack(_forest(np.concatenate(pairs, axis=1)))]
+            held = pairs[0].shape[1]
+    return _forest(np.concatenate(pairs, axis=1))
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
