@@ -34,12 +34,12 @@ def test_bloom_equals_sequential_filter_with_many_false_positives(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     k = D.bloom_hashes(fp)
     expected = model.bloom_dedup(
-        [(s, "wyd63", kw, u) for s, u, kw in rows],
+        [(s, "u281t", kw, u) for s, u, kw in rows],
         _pairs(spark, rows),
         k,
         lambda n: int(D.bloom_bits(np.array([n]), k)[0]),
     )
-    exact = set(model.dedup([(s, "wyd63", kw, u) for s, u, kw in set(rows)]))
+    exact = set(model.dedup([(s, "u281t", kw, u) for s, u, kw in set(rows)]))
     assert got == set(expected)
     assert got < exact and len(exact) - len(got) > 10
 
