@@ -112,7 +112,7 @@ def _features(hit: Column, before: Column) -> dict[str, Column]:
 def _examples(spark: SparkSession) -> DataFrame:
     """Candidates made by rule, with the characters before them; every other one is a secret."""
     noise, i = F.sha2(F.col("id").cast("string"), 256), F.col("id")
-    mixed = F.translate(noise, "0123456789abcdef", "A7KQ2ZXW3VBMRT5Y")
+    mixed = F.translate(noise, "0123456789abcdef", "AJKQ2ZXWNVBMRT5Y")
     word = F.translate(noise, "0123456789", "etaoinshrl")
     size = (i % 11).cast("int")
     kinds = [  # text before, candidate, secret
@@ -133,7 +133,7 @@ class SecretScore:
     """Boosted trees of two levels, and the score from which a candidate counts as a secret."""
 
     def __init__(self, names: list[str], x: np.ndarray, y: np.ndarray):
-        learn = np.arange(len(y)) % 4 < 3  # the rest sets the threshold
+        learn = np.arange(len(y)) // 8 % 4 < 3  # the rest, of all kinds, sets the threshold
         self.names, self.trees = names, []
         margin = np.zeros(len(y))
         for _ in range(TREES):
