@@ -18,9 +18,9 @@ def _pairs(spark, rows):
 
 
 def test_bloom_equals_sequential_filter_with_many_false_positives(spark):
-    # Made-up searches: dense epochs so that a 30% error rate drops many first searches.
+    # Made-up searches: epochs of some 500 searches, enough for a 30% error rate to drop first searches.
     rng = np.random.default_rng(7)
-    rows = [(int(s), f"u{int(u)}", f"kw{int(w)}") for s, u, w in zip(rng.integers(0, 40, 400), rng.integers(0, 12, 400), rng.integers(0, 9, 400))]
+    rows = [(int(s), f"u{int(u)}", f"kw{int(w)}") for s, u, w in zip(rng.integers(0, 40, 4000), rng.integers(0, 60, 4000), rng.integers(0, 30, 4000))]
     rows += rows[:25]  # exact repeats
     raw = raw_rows(spark, rows)
     fp = 0.3
