@@ -42,6 +42,8 @@ BUCKET_TEXTS = 2000
 #: Nodes that may be sent to all tasks (16 bytes each).
 _FEW_NODES = 1_000_000
 _HELD_PAIRS = 1_000_000
+#: Bits that tell which texts a step needs.
+ID_SLOTS = 1 << 25
 
 _SEEDS = mix(np.arange(1, TREES + SKETCH_BYTES + 1, dtype=np.uint64))
 
@@ -211,6 +213,23 @@ def _candidates(texts: DataFrame) -> DataFrame:
         )
 
 
+def _rows_of(docs: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
+    """The rows of docs whose doc_id may be among the ids (column doc_id), or all others.
+
+    One bit for each remainder of the ids' hashes tells, so few rows come with the wanted ones
+    until there are tens of millions, and the texts of the others are never shuffled. The bits
+    are at most ``ID_SLOTS / 64`` short rows, however many ids there are.
+    """
+    slot = lambda rows: F.pmod(F.xxhash64(rows["doc_id"]), F.lit(ID_SLOTS))
+    word, bit = lambda slot: F.floor(slot / 64), lambda slot: (slot % 64).cast("int")
+    held = ids.where(F.col("doc_id").isNotNull()).select(slot(ids).alias("slot"))
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit(F.col("slot")))
+    bits = F.broadcast(held.groupBy(word(F.col("slot")).alias("word")).agg(F.bit_or(one).alias("bits")))
+    found = docs.join(bits, docs["doc_id"].isNotNull() & (word(slot(docs)) == bits["word"]), "left" if others else "inner")
+    known = F.coalesce(F.getbit(bits["bits"], bit(slot(docs))), F.lit(0)) == 1
+    return found.where(~known if others else known).select(*(docs[c] for c in docs.columns))
+
+
 def _exact_links(docs: DataFrame, families: DataFrame, length: int, percent: int) -> DataFrame:
     """Links a, b that connect the similar texts of each family (id, component), decided on full sets."""
     sizes = families.groupBy("component").agg(F.count("*").alias("size"))
@@ -225,7 +244,7 @@ def _exact_links(docs: DataFrame, families: DataFrame, length: int, percent: int
             packed = pa.array([shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), packed], ["doc_id", "family", "blocks", "shingles"])
 
-    sets = docs.select("doc_id", "text").join(members, "doc_id").mapInArrow(
+    sets = _rows_of(docs.select("doc_id", "text"), members).join(members, "doc_id").mapInArrow(
         to_sets, "doc_id bigint, family bigint, blocks int, shingles binary"
     )
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -319,8 +338,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     Of rows that repeat such an id, those with the same text are repeats too, and one stays.
     """
     groups = group_near_duplicates(docs, shingle_words, percent)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    extra = _stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
     repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    touched = _stored(extra.unionByName(repeated))
+    kept = _rows_of(docs, touched).join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    return _rows_of(docs, touched, others=True).unionByName(kept)
