@@ -17,7 +17,7 @@ from geotrend.llm.licenses import find_licenses
 from geotrend.llm.near_duplicates import group_near_duplicates
 from geotrend.llm.outliers import judge_quality
 from geotrend.llm.personal_data import KINDS, find_personal_data
-from geotrend.llm.pieces import decode_pieces, encode_pieces
+from geotrend.llm.pieces import encode_pieces
 from geotrend.llm.replies import format_conversations, learned_texts, messages_of_turns, read_turns
 from geotrend.llm.substrings import remove_repeated_passages
 from geotrend.llm.token_files import read_token_files, write_token_files
@@ -130,8 +130,7 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pieces_of(docs: DataFrame) -> DataFrame:
     """As piece_ids, for the texts of docs."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"), read_back=True).select(
         "doc_id", F.size("ids").alias("n_pieces"), "ids", F.length("text").alias("n_chars"), F.crc32("text").alias("text_crc32")
     )
 

@@ -21,7 +21,8 @@ from geotrend.llm.tokens import UnitEncoder, text_slices
 from geotrend.llm.words import hash_spans, text_buffer
 
 _UNKNOWN_PENALTY = 10.0
-_CELLS = 1 << 21  # scores held at once, over words, positions and piece lengths
+_SLICE_BYTES = 4 << 20
+_CELLS = 1 << 20  # scores held at once, over words, positions and piece lengths
 
 
 class PieceEncoder(UnitEncoder):
@@ -134,15 +135,16 @@ class PieceEncoder(UnitEncoder):
         )
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, read_back: bool = False) -> DataFrame:
     """One row per row of docs (doc_id, text): doc_id and ids, the piece ids of the whole text.
 
-    A null or empty text has no ids. Other columns are ignored.
+    With read_back there is also text, decoded from the ids as decode_pieces does, but in the
+    same worker. A null or empty text has no ids. Other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder.load(model_file)
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, _SLICE_BYTES):
             raw, offsets = text_buffer(texts)
             filled = np.diff(offsets) > 0
             raw = np.insert(raw, offsets[:-1][filled], 32)
@@ -150,9 +152,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
             pieces, counts = encoder.encode(raw, offsets, [])
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             packed = pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([ids, packed], ["doc_id", "ids"])
+            columns = {"doc_id": ids, "ids": packed}
+            if read_back:
+                columns["text"] = encoder.decode(pieces, ends).cast(pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", text string" if read_back else "")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Byte-level tokenizers that split texts with the usual word pattern never join ids across the
 borders used here (a single space before a word, a single line end, a full stop or comma after
-a letter or digit). So a text's ids are its units' ids in a row, and units repeat a lot. Within
-a slice of texts, equal units are found by a 64-bit hash.
+a letter or digit). So a text's ids are its units' ids in a row, and units repeat a lot. Equal
+units are found by a 64-bit hash, within a slice of texts and among those seen before.
 """
 
 from __future__ import annotations
@@ -52,7 +52,12 @@ class UnitEncoder(ABC):
     _loaded: dict[tuple[type, str], UnitEncoder] = {}
 
     def __init__(self, model_file: str):
-        self.known: dict[bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        # Units seen before: their hashes in order, with the place and number of their ids in one array.
+        self.seen, self.seen_first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.seen_count, self.seen_ids = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     @classmethod
     def load(cls, model_file: str):
@@ -75,32 +80,43 @@ class UnitEncoder(ABC):
         units, hashes = pd.factorize(hash_spans(raw, cuts[:-1], cuts[1:]))
         first = np.empty(len(hashes), np.int64)
         first[units[::-1]] = np.arange(len(units))[::-1]
-        distinct = self._look_up(raw, cuts[first], cuts[first + 1])
-        distinct.append(np.array(end, np.uint32).tobytes())  # stands for the end of a text
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
-        flat = np.frombuffer(b"".join(distinct), np.uint32)
-        first = np.cumsum(sizes) - sizes
+        place = self._look_up(raw, cuts[first], cuts[first + 1], hashes)
+        # One more unit stands for the end of a text.
+        sizes, first = np.append(self.seen_count[place], len(end)), np.append(self.seen_first[place], len(self.seen_ids))
+        flat = np.append(self.seen_ids, np.array(end, np.uint32))
         filled = np.searchsorted(cuts, offsets)  # units before each text's border
-        which = np.insert(units, filled[1:], len(distinct) - 1)
+        which = np.insert(units, filled[1:], len(hashes))
         count = sizes[which]
         ends = np.cumsum(count)
         tokens = flat[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(first[which] - ends + count, count)]
         text_ends = ends[filled[1:] + np.arange(len(offsets) - 1)]
         return tokens, np.diff(text_ends, prepend=0)
 
-    def _look_up(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-        """Packed ids of the units at these places."""
-        if len(self.known) > KEPT_UNITS:
-            self.known = {}
-        known, data = self.known, raw.tobytes()
-        distinct = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
-        new = [x for x in distinct if x not in known]
+    def _look_up(self, raw: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Where the distinct units at these places are among the seen ones; new ones are encoded first."""
+        if len(self.seen) > KEPT_UNITS:
+            self._forget()
+        place = np.searchsorted(self.seen, hashes)
+        known = place < len(self.seen)
+        known[known] = self.seen[place[known]] == hashes[known]
+        new = np.flatnonzero(~known)
+        if not len(new):
+            return place
+        data, ids, counts = raw.tobytes(), [self.seen_ids], []
         for a in range(0, len(new), 1 << 13):
             part = new[a : a + (1 << 13)]
-            ids, sizes = self.encode_units(part)
-            packed, ends = ids.astype(np.uint32).tobytes(), np.cumsum(sizes) * 4
-            known.update(zip(part, (packed[b:e] for b, e in zip((ends - sizes * 4).tolist(), ends.tolist()))))
-        return [known[x] for x in distinct]
+            coded, count = self.encode_units([data[b:e] for b, e in zip(start[part].tolist(), end[part].tolist())])
+            ids.append(coded.astype(np.uint32))
+            counts.append(count)
+        count = np.concatenate(counts)
+        first = np.cumsum(count) - count + len(self.seen_ids)
+        order = np.argsort(hashes[new])
+        at = place[new[order]]
+        self.seen = np.insert(self.seen, at, hashes[new[order]])
+        self.seen_first = np.insert(self.seen_first, at, first[order])
+        self.seen_count = np.insert(self.seen_count, at, count[order])
+        self.seen_ids = np.concatenate(ids)
+        return np.searchsorted(self.seen, hashes)
 
 
 class ByteLevelEncoder(UnitEncoder):

@@ -56,6 +56,7 @@ def test_round_trip(spark, model_file):
     docs = spark.createDataFrame([("", i, t) for i, t in enumerate(texts)] + [(None, None, "no id")], SCHEMA)
     back = decode_pieces(encode_pieces(docs, model_file), model_file).collect()
     assert {r.doc_id: r.text for r in back} == {None: "no id"} | {i: t or "" for i, t in enumerate(texts)}
+    assert sorted(map(str, encode_pieces(docs, model_file, read_back=True).collect())) == sorted(map(str, back))
     assert encode_pieces(docs.limit(0), model_file).collect() == []
 
 
