@@ -180,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             row = encode_segment(shard, number, pa.chunked_array(ids), np.concatenate(lengths), np.concatenate(tokens))
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, 4 << 20):
             tokens, lengths = encoder.encode(*text_buffer(texts), [end_id])
             held.append((ids, lengths, tokens))
             size += len(tokens)
