@@ -22,7 +22,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 #: Share of a group that its centre and spread are taken from.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 STEPS = 3
 #: Sources with fewer texts are judged with their language, and languages with fewer aren't judged.
 MIN_PEERS = 200

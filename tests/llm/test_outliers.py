@@ -40,3 +40,16 @@ def test_rejects_outliers_and_keeps_ordinary_texts(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted([*range(5), *range(6, 600), 3, 5])
     assert judge_quality(docs.limit(0)).collect() == [] and drop_low_quality(docs.limit(0)).collect() == []
+
+
+def mixed(n_good, n_junk, seed):
+    """Ordinary texts, then texts full of symbols; all made up."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 9)))
+    good = [" ".join(word() for _ in range(int(rng.lognormvariate(5, 0.8)) + 12)) for _ in range(n_good)]
+    return good + [" ".join(word() + rng.choice(["$%&", "#", "|", "<>"]) for _ in range(rng.randint(50, 250))) for _ in range(n_junk)]
+
+
+def test_junk_in_two_fifths_of_a_source_is_rejected(spark):
+    rows = [("", i, t, "en", "a") for i, t in enumerate(mixed(300, 200, 3))]
+    assert sorted(r.doc_id for r in drop_low_quality(spark.createDataFrame(rows, SCHEMA)).collect()) == list(range(300))
