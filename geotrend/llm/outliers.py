@@ -1,9 +1,11 @@
 """Quality rules: fixed limits, and robust multivariate outliers among a text's peers.
 
-Each text gets a few statistics. Texts of one language and source are peers; small sources are
-judged with their whole language. For each group of peers the minimum covariance determinant
-method finds the centre and spread of its most compact part, so junk can't widen the limits
-that it is judged by. A text is rejected when its Mahalanobis distance is beyond the cutoff.
+Each text gets a few statistics. Texts of one language and source are peers. For each group of
+peers, each language and all texts the minimum covariance determinant method finds the centre and
+spread of the most compact part, so junk can't widen the limits that it is judged by. A few texts
+say little about their kind: the smaller a group is, the more its estimates are drawn towards
+those of its language, and these towards those of all texts. A text is rejected when its
+Mahalanobis distance is beyond the cutoff.
 
 Only DataFrame functions are used. A group of any size is only ever summed up, never gathered.
 """
@@ -24,8 +26,8 @@ MAX_REPEATED_PERCENT = 20
 #: Share of a group that its centre and spread are taken from.
 CORE_SHARE = 0.5
 STEPS = 3
-#: Sources with fewer texts are judged with their language, and languages with fewer aren't judged.
-MIN_PEERS = 200
+#: A group of so many texts counts as much as the wider group that its estimates are drawn towards.
+PRIOR_TEXTS = 200
 #: Squared distance beyond which a text is rejected; for a normal spread, one in 10**8.
 CUTOFF = 47.0
 #: Median of the squared distance for five normal features.
@@ -40,6 +42,8 @@ FEATURES = {
     "repeated_word_share": 0.15,
 }
 _PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
+_GROUP = ("group", "wider", "level")
+_SOURCE = lambda: F.to_json(F.array("lang", "source"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -96,15 +100,15 @@ def judge_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     """One row per row of docs (doc_id, text, lang, source) with its statistics and verdict.
 
     base_failed: fewer than 10 words, or over 20 % of them repeated. kept: neither that nor an
-    outlier. distance: squared and scaled; null where a text has too few peers. text_hash tells
+    outlier. distance: squared, from the centre of a text's peers. text_hash tells
     apart rows that repeat an id. Texts of a null language or source are peers of each other.
     Other columns are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     texts = docs.select("doc_id", "text", "lang", "source")
     stats = text_statistics(texts).withColumns({"text_hash": F.xxhash64("text"), "base_failed": failed}).drop("text")
-    rated = _with_distance(_with_peers(_stored(stats)))
-    kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
+    rated = _with_distance(_with_features(_stored(stats)))
+    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     return rated.select(
         "doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         kept.alias("kept"),
@@ -118,9 +122,8 @@ def drop_low_quality(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     return docs.join(bad, same, "left_anti")
 
 
-def _with_peers(stats: DataFrame) -> DataFrame:
-    """Adds the group of peers, and the features, drawn towards the group's median where a text is short."""
-    source, language = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang"))
+def _with_features(stats: DataFrame) -> DataFrame:
+    """Adds the features as differences from the peers' medians, drawn towards these where a text is short."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     raw = {
         "log_words": F.log(words),
@@ -129,37 +132,59 @@ def _with_peers(stats: DataFrame) -> DataFrame:
         "repeated_line_share": F.sqrt(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))),
         "repeated_word_share": F.sqrt(F.col("n_repeat_words") / words),
     }
-    stats = stats.withColumns(raw | {"_source": source})
-    large = stats.groupBy("_source").agg(F.count("*").alias("_n")).where(F.col("_n") >= MIN_PEERS)
-    stats = stats.join(large, "_source", "left").withColumn("peers", F.when(F.col("_n").isNotNull(), F.col("_source")).otherwise(language))
-    middle = stats.groupBy("peers").agg(
-        F.count("*").alias("n_peers"), *(F.percentile_approx(f, 0.5).alias(f"_mid_{f}") for f in FEATURES)
+    stats = stats.withColumns(raw | {"peers": _SOURCE()})
+    middle = _in_groups(stats).groupBy(*_GROUP).agg(
+        F.count("*").alias("n_group"), *(F.percentile_approx(f, 0.5).alias(f"_mid_{f}") for f in FEATURES)
     )
+    middle = _stored(_drawn(middle, [f"_mid_{f}" for f in FEATURES]))
     # The mean over a few words says little: fifty words count half.
     weight = {f: F.lit(1.0) if f == "log_words" else F.col("n_words") / (F.col("n_words") + 50) for f in FEATURES}
     return stats.join(middle, "peers").withColumns({f: (F.col(f) - F.col(f"_mid_{f}")) * weight[f] for f in FEATURES})
 
 
+def _in_groups(texts: DataFrame) -> DataFrame:
+    """The features of each text three times: in its source, its language and all texts."""
+    groups = [_SOURCE(), F.to_json(F.array("lang")), F.lit("[]")]
+    levels = [F.struct(F.lit(2 - i).alias("level"), g.alias("group"), w.alias("wider")) for i, (g, w) in enumerate(zip(groups, [*groups[1:], F.lit("")]))]
+    return texts.select(*FEATURES, F.inline(F.array(*levels)))
+
+
+def _drawn(groups: DataFrame, estimates: list[str]) -> DataFrame:
+    """Estimates for each source, drawn towards those of its language, and these towards those of all texts."""
+    groups = _stored(groups)
+    out = groups.where("level = 0").select("group", *estimates)
+    own = F.col("n_group") / (F.col("n_group") + PRIOR_TEXTS)
+    for level in (1, 2):
+        wider = out.select(F.col("group").alias("wider"), *(F.col(e).alias(f"_wider{e}") for e in estimates))
+        narrow = groups.where(F.col("level") == level).join(wider, "wider")
+        out = narrow.select("group", *((own * F.col(e) + (1 - own) * F.col(f"_wider{e}")).alias(e) for e in estimates))
+    return out.withColumnRenamed("group", "peers")
+
+
 def _with_distance(texts: DataFrame) -> DataFrame:
-    """Adds the scaled squared Mahalanobis distance from the compact core of each text's peers."""
+    """Adds the squared Mahalanobis distance from the compact core of each text's peers."""
     texts = _stored(texts)
+    members = _in_groups(texts)
     floor = list(FEATURES.values())
+    means, spreads = [f"_mean{i}" for i in range(len(FEATURES))], ["_cov%d%d" % pair for pair in _PAIRS]
     # First distances: from the medians, with the features taken on their own scale.
-    rated = texts.withColumn("_far", sum((F.col(f) / s) ** 2 for f, s in FEATURES.items()))
+    rated = members.withColumn("_far", sum((F.col(f) / s) ** 2 for f, s in FEATURES.items()))
     for _ in range(STEPS):
-        reach = _stored(rated.groupBy("peers").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach")))
-        core = rated.join(reach, "peers").where(F.col("_far") <= F.col("_reach"))
-        spread = core.groupBy("peers").agg(
-            *(F.avg(f).alias(f"_mean{i}") for i, f in enumerate(FEATURES)),
-            *(F.covar_pop(*(list(FEATURES)[k] for k in pair)).alias("_cov%d%d" % pair) for pair in _PAIRS),
+        reach = _stored(rated.groupBy("group").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach")))
+        core = rated.join(reach, "group").where(F.col("_far") <= F.col("_reach"))
+        spread = core.groupBy("group").agg(
+            *(F.avg(f).alias(m) for f, m in zip(FEATURES, means)),
+            *(F.covar_pop(*(list(FEATURES)[k] for k in pair)).alias(c) for pair, c in zip(_PAIRS, spreads)),
         )
         # A feature that hardly varies among the peers still has a least spread.
-        spread = spread.withColumns({f"_cov{i}{i}": F.col(f"_cov{i}{i}") + F.lit(s * s) for i, s in enumerate(floor)})
-        rated = texts.join(_whitened(_stored(spread)), "peers").withColumn("_far", _distance())
-    typical = _stored(rated.groupBy("peers").agg(F.percentile_approx("_far", 0.5, 1000).alias("_typical")))
-    # A core of near-equal texts must not make ordinary ones look far.
-    scaled = F.col("_far") / F.greatest(F.col("_typical") / _MEDIAN_SQUARED, F.lit(1.0))
-    return rated.join(typical, "peers").withColumn("distance", F.when(F.col("n_peers") >= MIN_PEERS, scaled))
+        spread = _stored(spread.withColumns({f"_cov{i}{i}": F.col(f"_cov{i}{i}") + F.lit(s * s) for i, s in enumerate(floor)}))
+        rated = members.join(_whitened(spread, "group"), "group").withColumn("_far", _distance())
+    typical = rated.groupBy(*_GROUP).agg(F.count("*").alias("n_group"), F.percentile_approx("_far", 0.5, 1000).alias("_typical"))
+    # The core varies less than its group. One of near-equal texts must not make ordinary ones look far.
+    wider = F.greatest(F.col("_typical") / _MEDIAN_SQUARED, F.lit(1.0))
+    estimates = spread.join(typical, "group").withColumns({c: F.col(c) * wider for c in spreads})
+    drawn = _stored(_drawn(estimates, means + spreads))
+    return texts.join(_whitened(drawn, "peers"), "peers").withColumn("distance", _distance())
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -169,7 +194,7 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
-def _whitened(spread: DataFrame) -> DataFrame:
+def _whitened(spread: DataFrame, key: str) -> DataFrame:
     """Replaces each group's covariance by the inverse of its Cholesky factor, entries _w{row}{column}."""
     n = len(FEATURES)
     for i in range(n):
@@ -180,7 +205,7 @@ def _whitened(spread: DataFrame) -> DataFrame:
         for j in range(i + 1):
             rest = F.lit(1.0) if i == j else -sum(F.col(f"_l{i}{k}") * F.col(f"_w{k}{j}") for k in range(j, i))
             spread = spread.withColumn(f"_w{i}{j}", rest / F.col(f"_l{i}{i}"))
-    return spread.select("peers", *(f"_mean{i}" for i in range(n)), *(f"_w{i}{j}" for i in range(n) for j in range(i + 1)))
+    return spread.select(key, *(f"_mean{i}" for i in range(n)), *(f"_w{i}{j}" for i in range(n) for j in range(i + 1)))
 
 
 def _distance() -> Column:

@@ -53,3 +53,12 @@ def mixed(n_good, n_junk, seed):
 def test_junk_in_two_fifths_of_a_source_is_rejected(spark):
     rows = [("", i, t, "en", "a") for i, t in enumerate(mixed(300, 200, 3))]
     assert sorted(r.doc_id for r in drop_low_quality(spark.createDataFrame(rows, SCHEMA)).collect()) == list(range(300))
+
+
+def test_texts_of_small_groups_are_judged(spark):
+    small = [("", 1000 + i, t, "fr", "b" if i % 2 else "c") for i, t in enumerate(mixed(40, 8, 5))]
+    rows = [("", i, t, "en", "a") for i, t in enumerate(mixed(300, 0, 4))] + small
+    docs = spark.createDataFrame(rows, SCHEMA)
+    verdicts = judge_quality(docs).collect()
+    assert all(r.distance is not None for r in verdicts)
+    assert sorted(r.doc_id for r in verdicts if not r.kept) == list(range(1040, 1048))
