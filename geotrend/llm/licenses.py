@@ -1,11 +1,12 @@
 """Licence notices in texts, by exact set containment.
 
 A notice's words form a set. A line of text is found when it holds at least the given share of
-a notice's set. Only few lines need the full count: words are put in order of their frequency
-in the whole corpus, rarest first, and a line that holds enough of a set must hold one of the
-set's first words (prefix filter), have enough words (length filter), and have enough of the
-set still to come where the first shared word stands (positional filter). The filters rule out
-no line that meets the threshold.
+a notice's set, and so is any run of as many words as the notice has, across line ends, since
+notices are often wrapped. Only few places need the full count: words are put in order of their
+frequency in the whole corpus, rarest first, and a line or run that holds enough of a set must
+hold one of the set's first words (prefix filter). A line must also have enough words (length
+filter), and enough of the set still to come where the first shared word stands (positional
+filter). The filters rule out nothing that meets the threshold.
 
 The notices are a fixed short list, so they travel with the tasks.
 """
@@ -64,6 +65,8 @@ class _Template:
     ranks: np.ndarray
     #: Words that a line must share.
     needed: int
+    #: Words of the notice, repeated ones included.
+    length: int
 
 
 def find_licenses(
@@ -76,7 +79,7 @@ def find_licenses(
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, without regard to ASCII
     case. phrases lists every place, in order of start; notices has each label once, with the
-    best containment of any line. A null text is empty. Other columns are ignored.
+    best containment of any line or run of words. A null text is empty. Other columns are ignored.
     """
     wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_words_of, notices)]))
 
@@ -95,7 +98,7 @@ def find_licenses(
     templates = []
     for text, label in notices.items():
         ranks = np.sort(rank[np.searchsorted(wanted, np.unique(_words_of(text)))])
-        templates.append(_Template(label, ranks, int(np.ceil(containment * len(ranks) - 1e-9))))
+        templates.append(_Template(label, ranks, int(np.ceil(containment * len(ranks) - 1e-9)), len(_words_of(text))))
     sequences = [(label, _words_of(phrase)) for phrase, label in phrases.items()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,5 +167,28 @@ def _notices(raw: np.ndarray, words: Words, wanted: np.ndarray, rank: np.ndarray
             if shared >= template.needed:
                 found = best[text_of_line[int(lines[begins[k]])]]
                 found[template.label] = max(found.get(template.label, 0.0), shared / size)
+        for k, shared in zip(*_in_runs(at, rank[place[at]], words.first[text], template)):
+            found = best[text[k]]
+            found[template.label] = max(found.get(template.label, 0.0), float(shared / size))
     kind = pa.list_(pa.struct([("label", pa.string()), ("containment", pa.float64())]))
     return pa.array([[{"label": k, "containment": v} for k, v in sorted(x.items())] for x in best], kind)
+
+
+def _in_runs(at: np.ndarray, ranks: np.ndarray, first: np.ndarray, template: _Template) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of template.length words that hold enough of the notice: one of their words, and how many they share.
+
+    at has the places of known words, ranks their order, first the first word of their text.
+    """
+    rare = at[np.isin(ranks, template.ranks[: len(template.ranks) - template.needed + 1])]
+    near = np.searchsorted(rare, at - template.length, side="right") < np.searchsorted(rare, at + template.length)
+    mine = np.flatnonzero(near & np.isin(ranks, template.ranks))
+    at, ranks, first = at[mine], ranks[mine], first[mine]
+    order = np.lexsort((at, ranks))
+    again = np.flatnonzero(ranks[order][1:] == ranks[order][:-1])
+    last = np.full(len(at), -1)
+    last[order[again + 1]] = at[order[again]]
+    # A word counts for the runs that begin after its last occurrence and reach it.
+    begin = np.maximum(np.maximum(last + 1, at - template.length + 1), first)
+    shared = np.searchsorted(np.sort(begin), begin, side="right") - np.searchsorted(at, begin)
+    enough = shared >= template.needed
+    return mine[enough], shared[enough]

@@ -36,10 +36,22 @@ def test_equals_brute_force(spark):
         ]
         assert (got[i].n_words, [tuple(p) for p in got[i].phrases]) == (len(all_words), places), text
         want = {}
-        for line in lower(text).split("\n"):
-            for notice, label in NOTICES.items():
-                share = len(set(notice.split()) & set(words(line))) / len(set(notice.split()))
+        lines = [words(line) for line in lower(text).split("\n")]
+        for notice, label in NOTICES.items():
+            length = len(notice.split())
+            for block in lines + [all_words[k : k + length] for k in range(len(all_words))]:
+                share = len(set(notice.split()) & set(block)) / len(set(notice.split()))
                 if share >= 0.8:
                     want[label] = max(share, want.get(label, 0))
         assert {n.label: n.containment for n in got[i].notices} == want, text
     assert find_licenses(docs.limit(0)).collect() == []
+
+
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "mit": "Permission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and associated",
+    }
+    docs = spark.createDataFrame([("", i, t) for i, t in enumerate(texts.values())], SCHEMA)
+    found = {r.doc_id: [n.label for n in r.notices] for r in find_licenses(docs).collect()}
+    assert found == {i: [label] for i, label in enumerate(texts)}
