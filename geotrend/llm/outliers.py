@@ -28,8 +28,8 @@ CORE_SHARE = 0.5
 STEPS = 3
 #: A group of so many texts counts as much as the wider group that its estimates are drawn towards.
 PRIOR_TEXTS = 200
-#: Squared distance beyond which a text is rejected; for a normal spread, one in 10**8.
-CUTOFF = 47.0
+#: Squared distance beyond which a text is rejected; for five normal features, one in 1,000.
+CUTOFF = 20.515
 #: Median of the squared distance for five normal features.
 _MEDIAN_SQUARED = 4.351
 
@@ -165,28 +165,32 @@ def _with_distance(texts: DataFrame) -> DataFrame:
     """Adds the squared Mahalanobis distance from the compact core of each text's peers."""
     texts = _stored(texts)
     members = _in_groups(texts)
-    floor = list(FEATURES.values())
-    means, spreads = [f"_mean{i}" for i in range(len(FEATURES))], ["_cov%d%d" % pair for pair in _PAIRS]
     # First distances: from the medians, with the features taken on their own scale.
     rated = members.withColumn("_far", sum((F.col(f) / s) ** 2 for f, s in FEATURES.items()))
     for _ in range(STEPS):
         reach = _stored(rated.groupBy("group").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach")))
         core = rated.join(reach, "group").where(F.col("_far") <= F.col("_reach"))
-        spread = core.groupBy("group").agg(
-            *(F.avg(f).alias(m) for f, m in zip(FEATURES, means)),
-            *(F.covar_pop(*(list(FEATURES)[k] for k in pair)).alias(c) for pair, c in zip(_PAIRS, spreads)),
-        )
-        # A feature that hardly varies among the peers still has a least spread.
-        spread = _stored(spread.withColumns({f"_cov{i}{i}": F.col(f"_cov{i}{i}") + F.lit(s * s) for i, s in enumerate(floor)}))
-        rated = members.join(_whitened(spread, "group"), "group").withColumn("_far", _distance())
-    typical = rated.groupBy(*_GROUP).agg(F.count("*").alias("n_group"), F.percentile_approx("_far", 0.5, 1000).alias("_typical"))
-    # The core varies less than its group. One of near-equal texts must not make ordinary ones look far.
-    wider = F.greatest(F.col("_typical") / _MEDIAN_SQUARED, F.lit(1.0))
-    estimates = spread.join(typical, "group").withColumns({c: F.col(c) * wider for c in spreads})
+        rated = members.join(_whitened(_spread(core), "group"), "group").withColumn("_far", _distance())
+    typical = _stored(rated.groupBy(*_GROUP).agg(F.count("*").alias("n_group"), F.percentile_approx("_far", 0.5, 1000).alias("_typical")))
+    # The core varies less than its group, so the last estimates are taken from all texts that aren't outliers to it.
+    reach = CUTOFF * F.greatest(F.col("_typical") / _MEDIAN_SQUARED, F.lit(1.0))
+    inner = rated.join(typical.select("group", reach.alias("_reach")), "group").where(F.col("_far") <= F.col("_reach"))
+    estimates = _spread(inner).join(typical, "group")
+    means, spreads = [f"_mean{i}" for i in range(len(FEATURES))], ["_cov%d%d" % pair for pair in _PAIRS]
     drawn = _stored(_drawn(estimates, means + spreads))
     return texts.join(_whitened(drawn, "peers"), "peers").withColumn("distance", _distance())
 
 
+def _spread(texts: DataFrame) -> DataFrame:
+    """Means and covariances of the features in each group."""
+    spread = texts.groupBy("group").agg(
+        *(F.avg(f).alias(f"_mean{i}") for i, f in enumerate(FEATURES)),
+        *(F.covar_pop(*(list(FEATURES)[k] for k in pair)).alias("_cov%d%d" % pair) for pair in _PAIRS),
+    )
+    # A feature that hardly varies among the peers still has a least spread.
+    return _stored(spread.withColumns({f"_cov{i}{i}": F.col(f"_cov{i}{i}") + F.lit(s * s) for i, s in enumerate(FEATURES.values())}))
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared folder so that later steps don't compute them again."""
     path = scratch_path(rows.sparkSession, "text-quality")

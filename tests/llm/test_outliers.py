@@ -62,3 +62,10 @@ def test_texts_of_small_groups_are_judged(spark):
     verdicts = judge_quality(docs).collect()
     assert all(r.distance is not None for r in verdicts)
     assert sorted(r.doc_id for r in verdicts if not r.kept) == list(range(1040, 1048))
+
+
+def test_tables_of_numbers_are_rejected(spark):
+    rng = random.Random(6)
+    table = lambda: "\n".join(" | ".join(str(rng.randint(0, 999)) for _ in range(6)) for _ in range(rng.randint(10, 40)))
+    rows = [("", i, t, "en", "a") for i, t in enumerate(mixed(300, 0, 7) + [table() for _ in range(20)])]
+    assert sorted(r.doc_id for r in drop_low_quality(spark.createDataFrame(rows, SCHEMA)).collect()) == list(range(300))
