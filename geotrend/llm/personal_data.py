@@ -1,7 +1,8 @@
 """Personal data and secrets in texts, found and redacted with DataFrame functions.
 
 Formats with fixed rules (e-mail addresses, IP addresses, card and phone numbers) are decided by
-those rules. Secrets have no fixed format: generous generators propose spans that may overlap,
+those rules. Secrets have no fixed format, and neither have national phone, ID and bank numbers,
+which count as secrets too: generous generators propose spans that may overlap,
 boosted trees score each by its format and the words before it, and a threshold set for a given
 precision decides. The trees are trained here, on examples made by rule, and become one SQL
 expression, so that texts never leave the engine's own operators.
@@ -31,14 +32,26 @@ PATTERNS = {
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
-_NAMES = "password|passwd|secret|token|api_?key"
+_NAMES = "password|passwd|secret|token|key"
+_BANK = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?+"
+#: Groups of phone numbers without a country code, of ID numbers and of bank accounts.
+_GROUPED = (
+    r"\([0-9]{2,5}\) ?[0-9]{3,4}[ .-]?[0-9]{3,5}",
+    r"(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"0[0-9]{2,4}[ /-][0-9]{5,8}",
+    r"0[0-9](?:[ .-][0-9]{2}){4}",
+    r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}",
+    _BANK,
+)
 GENERATORS = (
     r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+",
     rf"""(?i)(?<=(?:{_NAMES})["' ]{{0,2}}[=:]["' ]{{0,3}})[^\s"'=:]{{8,}}+""",
+    r"(?<![A-Za-z0-9+])\(?[0-9]{1,5}+\)?(?:[ ./-]?[0-9]{2,8}+){1,5}+(?![A-Za-z0-9])",
+    rf"(?<![A-Za-z0-9]){_BANK}(?![A-Za-z0-9])",
 )
 _CONTEXT = 24
 
-EXAMPLES = 4000
+EXAMPLES = 8000
 TREES = 12
 PRECISION = 0.995
 
@@ -105,6 +118,7 @@ def _features(hit: Column, before: Column) -> dict[str, Column]:
         "hexadecimal": share("0-9a-f"),
         "changes": F.size(F.regexp_extract_all(hit, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]"), 0)) / length,
         "named": before.rlike(rf"(?i)(?:{_NAMES})[^A-Za-z0-9]*$").cast("double"),
+        "grouped": hit.rlike(f"^(?:{'|'.join(_GROUPED)})$").cast("double"),
         "prefixed": hit.rlike("^(?:AKIA|ASIA|ghp_|sk_)").cast("double"),
     }
 
@@ -114,6 +128,8 @@ def _examples(spark: SparkSession) -> DataFrame:
     noise, i = F.sha2(F.col("id").cast("string"), 256), F.col("id")
     mixed = F.translate(noise, "0123456789abcdef", "AJKQ2ZXWNVBMRT5Y")
     word = F.translate(noise, "0123456789", "etaoinshrl")
+    digits = F.translate(noise, "abcdef", "123456")
+    groups = lambda form: F.regexp_replace(digits, "^" + "".join(f"([0-9]{{{n}}})" for n in form[0]) + ".*$", form[1])
     size = (i % 11).cast("int")
     kinds = [  # text before, candidate, secret
         ("deploy with ", F.concat(F.lit("AKIA"), F.substring(mixed, 1, 16)), 1),
@@ -124,6 +140,14 @@ def _examples(spark: SparkSession) -> DataFrame:
         ("order number ", F.translate(F.substring(noise, F.lit(1), size + 12), "abcdef", "123456"), 0),
         ("api_key: ", F.substring(mixed, F.lit(1), size + 16), 1),
         ("we saw ", F.concat(F.substring(word, F.lit(1), size + 11), (i % 97).cast("string")), 0),
+        ("call me at ", groups(((3, 3, 4), "($1) $2-$3")), 1),
+        ("it was on ", groups(((2, 1, 1), "20$1-0$2-1$3")), 0),
+        ("my number is ", groups(((3, 2, 4), "$1-$2-$3")), 1),
+        ("in the years ", groups(((2, 2), "19$1-20$2")), 0),
+        ("pay to ", groups(((2, 4, 4, 4, 4, 2), "DE$1 $2 $3 $4 $5 $6")), 1),
+        ("a total of ", groups(((2, 3, 3), "$1 $2 $3")), 0),
+        ("secret_access_key = ", F.substring(F.base64(F.unhex(noise)), 1, 40), 1),
+        ("the key: ", F.concat(F.substring(word, 1, 7), F.lit("/"), F.substring(word, F.lit(8), size + 6)), 0),
     ]
     pick = lambda k: reduce(lambda w, n: w.when(i % len(kinds) == n, kinds[n][k] if isinstance(kinds[n][k], Column) else F.lit(kinds[n][k])), range(1, len(kinds)), F.when(i % len(kinds) == 0, kinds[0][k] if isinstance(kinds[0][k], Column) else F.lit(kinds[0][k])))
     return spark.range(EXAMPLES).select(pick(0).alias("before"), pick(1).alias("hit"), pick(2).alias("secret"))
@@ -133,7 +157,7 @@ class SecretScore:
     """Boosted trees of two levels, and the score from which a candidate counts as a secret."""
 
     def __init__(self, names: list[str], x: np.ndarray, y: np.ndarray):
-        learn = np.arange(len(y)) // 8 % 4 < 3  # the rest, of all kinds, sets the threshold
+        learn = np.arange(len(y)) // 16 % 4 < 3  # the rest, of all kinds, sets the threshold
         self.names, self.trees = names, []
         margin = np.zeros(len(y))
         for _ in range(TREES):
@@ -187,7 +211,7 @@ def _secret_spans(text: Column, score: SecretScore) -> Column:
         lambda x: F.struct(score.of(x["features"]).alias("score"), x["start"].alias("start"), x["end"].alias("end")),
     )
     chosen = F.array_distinct(F.transform(F.filter(rated, lambda x: x["score"] >= score.threshold), lambda x: _span(SECRET, x)))
-    return F.when(text.rlike(rf"[0-9][A-Za-z]|[A-Za-z][0-9]|(?i)(?:{_NAMES})"), chosen.cast(_SPANS)).otherwise(_NO_SPANS())
+    return F.when(text.rlike(rf"[0-9][A-Za-z]|[A-Za-z][0-9]|[0-9][) ./-]{{1,2}}[0-9]{{2}}|(?i)(?:{_NAMES})"), chosen.cast(_SPANS)).otherwise(_NO_SPANS())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
