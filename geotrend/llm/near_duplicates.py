@@ -341,5 +341,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     extra = _stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
     repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
     touched = _stored(extra.unionByName(repeated))
-    kept = _rows_of(docs, touched).join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    kept = _rows_of(docs, touched).join(extra, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
     return _rows_of(docs, touched, others=True).unionByName(kept)

@@ -57,6 +57,12 @@ def test_one_row_of_each_group_stays(spark):
     assert group_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_different_texts_of_one_id_stay(spark):
+    texts = [" ".join(map(str, range(k, k + 60))) for k in (0, 100)]
+    docs = spark.createDataFrame([("a", 1, texts[0]), ("b", 1, texts[1]), ("c", 1, texts[0])], SCHEMA)
+    assert sorted(r.text for r in drop_near_duplicates(docs).collect()) == sorted(texts)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100, 140)] + [(5, 6), (6, 5), (7, 7)], "a bigint, b bigint")
     got = {r.id: r.component for r in connected_components(links).collect()}
