@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrend.llm.decontaminate import find_contamination
@@ -17,6 +17,7 @@ from geotrend.llm.licenses import find_licenses
 from geotrend.llm.near_duplicates import group_near_duplicates
 from geotrend.llm.outliers import judge_quality
 from geotrend.llm.personal_data import KINDS, find_personal_data
+from geotrend.llm.phrases import mine_collocations
 from geotrend.llm.pieces import encode_pieces
 from geotrend.llm.replies import format_conversations, learned_texts, messages_of_turns, read_turns
 from geotrend.llm.substrings import remove_repeated_passages
@@ -138,3 +139,10 @@ def pieces_of(docs: DataFrame) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of each text and whether the quality rules keep it."""
     return judge_quality(documents(spark, tables_dir)).drop("text_hash")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    found = mine_collocations(documents(spark, tables_dir)).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    return found.where(F.col("rank") <= 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
