@@ -15,6 +15,7 @@ from geotrend.llm.decontaminate import find_contamination
 from geotrend.llm.language import identify_language, train_language_model
 from geotrend.llm.licenses import find_licenses
 from geotrend.llm.near_duplicates import group_near_duplicates
+from geotrend.llm.neighbours import nearest_neighbours
 from geotrend.llm.outliers import judge_quality
 from geotrend.llm.personal_data import KINDS, find_personal_data
 from geotrend.llm.phrases import mine_collocations
@@ -146,3 +147,9 @@ def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     found = mine_collocations(documents(spark, tables_dir)).withColumn("rank", F.row_number().over(order).cast("bigint"))
     return found.where(F.col("rank") <= 2000).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth vector."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return nearest_neighbours(table.select("vec_id", F.col("embedding").alias("vector"), (F.col("vec_id") % 50 == 0).alias("is_query")))

@@ -14,6 +14,7 @@ each phrase occur.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +44,7 @@ COUNT_SCHEMA = "lang string, phrase string, n bigint"
 
 
 def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBatch:
-    """(lang, key, n): the longest phrase at each word, and how often it occurs in these texts."""
+    """(key, lang, n): the longest phrase at each word, and how often it occurs in these texts."""
     raw, offsets = text_buffer(texts)
     words = split_words(raw, offsets, _WORD_BYTES, LOWER_ASCII)
     total = len(words.start)
@@ -76,25 +77,29 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBat
     packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(keys)])
     return pa.RecordBatch.from_arrays(
         [
-            langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
             packed.cast(pa.binary()),
+            langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
             pa.array(counts.astype(np.int64)),
         ],
-        ["lang", "key", "n"],
+        ["key", "lang", "n"],
     )
 
 
 class _PrefixScan:
-    """Counts all phrases of one partition of keys in prefix order."""
+    """Counts all phrases of one partition of keys in prefix order.
+
+    Keys of all languages are in one order, so a run of keys with the same first words holds
+    the counts of that phrase in each of them.
+    """
 
     def __init__(self, longest: int, min_count: int):
         self.longest, self.min_count = longest, min_count
-        #: The last row's language and word hashes, and for each length its phrase if that may go on.
-        self.lang, self.hashes = None, np.zeros(longest, np.uint64)
-        self.open: list[tuple[bytes, int, bool] | None] = [None] * longest
+        self.hashes = np.zeros(longest, np.uint64)
+        #: For each length the phrase that the last key begins with: its counts by language, and whether the partition began with it.
+        self.open: list[tuple[bytes, Counter, bool] | None] = [None] * longest
         self.begun = False
 
-    def batch(self, langs: pa.Array, keys: pa.Array, counts: np.ndarray) -> list[tuple[str, str | None, int]]:
+    def batch(self, keys: pa.Array, langs: pa.Array, counts: np.ndarray) -> list[tuple[str, str | None, int]]:
         raw, offsets = text_buffer(keys)
         words = split_words(raw, offsets, IDENTITY != 0)
         rows, size = len(keys), words.counts
@@ -104,50 +109,53 @@ class _PrefixScan:
         hashes[row_of + 1, np.arange(len(row_of)) - words.first[row_of]] = words.hashes
         codes = langs.dictionary_encode()
         code, names = codes.indices.to_numpy(zero_copy_only=False), codes.dictionary.to_pylist()
-        alike = np.append(self.begun and names[code[0]] == self.lang, code[1:] == code[:-1])
-        out = []
+        by_lang = lambda at: Counter(
+            {names[c]: int(n) for c, n in enumerate(np.bincount(code[at], counts[at]).astype(np.int64)) if n}
+        )
+        alike = np.ones(rows, bool)
+        alike[0] = self.begun
+        out: list = []
         for k in range(self.longest):
             alike &= hashes[1:, k] == hashes[:-1, k]
             have = np.flatnonzero(size > k)
-            first = have[~alike[have]]
             goes_on = bool(size[0] > k and alike[0])
-            if self.open[k] and not goes_on:
-                self._close(out, self.lang, self.open[k])
-                self.open[k] = None
+            held, self.open[k] = self.open[k], None
+            if held and not goes_on:
+                self._close(out, held)
             if not len(have):
                 continue
-            starts = np.concatenate([[0], first]) if goes_on else first
-            sums = np.add.reduceat(counts[have], np.searchsorted(have, starts))
-            edge = not self.begun and size[0] > k
+            starts = np.flatnonzero(~alike[have])
             if goes_on:
-                sums[0] += self.open[k][1]
-                edge = self.open[k][2]
-            stays = size[-1] > k
-            wanted = set(np.flatnonzero(sums >= self.min_count).tolist()) | {0} | {len(sums) - 1}
-            for i in sorted(wanted):
-                row = int(starts[i])
-                phrase = raw[offsets[row] : words.end[words.first[row] + k]].tobytes()
-                run = (phrase, int(sums[i]), edge and i == 0)
-                if stays and i == len(sums) - 1:
+                starts = np.append(0, starts)
+            ends = np.append(starts[1:], len(have))
+            often = np.add.reduceat(counts[have], starts) >= self.min_count
+            often[[0, -1]] = True
+            for i in np.flatnonzero(often).tolist():
+                row = int(have[starts[i]])
+                found = by_lang(have[starts[i] : ends[i]])
+                at_edge = i == 0 and row == 0 and not self.begun
+                if i == 0 and goes_on:
+                    found, at_edge = found + held[1], held[2]
+                run = (raw[offsets[row] : words.end[words.first[row] + k]].tobytes(), found, at_edge)
+                if i == len(starts) - 1 and size[-1] > k:
                     self.open[k] = run
                 else:
-                    self._close(out, names[code[row]], run)
-                    if i == len(sums) - 1:
-                        self.open[k] = None
-        out += [(names[c], None, int(n)) for c, n in enumerate(np.bincount(code, counts).astype(np.int64)) if n]
-        self.begun, self.lang, self.hashes = True, names[code[-1]], hashes[-1]
+                    self._close(out, run)
+        out += [(name, None, n) for name, n in by_lang(np.arange(rows)).items()]
+        self.begun, self.hashes = True, hashes[-1]
         return out
 
-    def _close(self, out: list, lang: str, run: tuple[bytes, int, bool], at_end: bool = False) -> None:
-        phrase, n, at_edge = run
-        if n >= self.min_count or at_edge or at_end:
-            out.append((lang, phrase.translate(_TEXT_BYTES).decode("utf-8", "replace"), n))
+    def _close(self, out: list, run: tuple[bytes, Counter, bool], in_parts: bool = False) -> None:
+        phrase, found, at_edge = run
+        text = phrase.translate(_TEXT_BYTES).decode("utf-8", "replace")
+        out += [(lang, text, n) for lang, n in found.items() if n >= self.min_count or at_edge or in_parts]
 
     def end(self) -> list[tuple[str, str | None, int]]:
+        """What the next partition may go on with."""
         out: list = []
         for run in self.open:
             if run:
-                self._close(out, self.lang, run, at_end=True)
+                self._close(out, run, in_parts=True)
         return out
 
 
@@ -183,9 +191,9 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     in_prefix_order = (
-        texts.mapInArrow(keys, "lang string, key binary, n bigint")
-        .repartitionByRange("lang", "key")
-        .sortWithinPartitions("lang", "key")
+        texts.mapInArrow(keys, "key binary, lang string, n bigint")
+        .repartitionByRange("key", "lang")
+        .sortWithinPartitions("key", "lang")
     )
     parts = in_prefix_order.mapInArrow(scan, COUNT_SCHEMA)
     counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
