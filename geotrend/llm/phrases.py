@@ -2,10 +2,10 @@
 
 Counting follows the layout of external stream estimation. Each word sends the words from
 itself to the end of its piece, at most ``longest`` of them, as one key. The keys of all texts
-are range-partitioned and sorted, and one scan of that *prefix order* counts every phrase,
-since the occurrences of a phrase are the adjacent keys that begin with it. A phrase at the
-edge of a partition is counted in parts, which a last sum brings together, so that no word,
-however common, binds its keys to one task.
+are dealt into ranges and put in *prefix order*, where one scan counts every phrase, since the
+occurrences of a phrase are the adjacent keys that begin with it. A phrase at the edge of a
+range is counted in parts, which a last sum brings together, so that no word, however common,
+binds its keys to one task.
 
 The frequent phrases then form two streams, in prefix order and in suffix order. Merge joins
 advance them in lockstep to find how often the left part, the right part and the extensions of
@@ -14,11 +14,11 @@ each phrase occur.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,8 @@ MIN_COUNT = 30
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 SLICE_BYTES = 4 << 20
+#: Text whose keys make up one range, which a task counts in memory.
+RANGE_BYTES = 8 << 20
 
 _BREAKS = np.isin(IDENTITY, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD_BYTES = ~_BREAKS & ~np.isin(IDENTITY, np.frombuffer(b" \t", np.uint8))
@@ -38,6 +40,7 @@ _WORD_BYTES = ~_BREAKS & ~np.isin(IDENTITY, np.frombuffer(b" \t", np.uint8))
 #: Bytes 0 to 8 move up by one; byte 9, the tab, is never part of a word.
 _KEY_BYTES = np.where(LOWER_ASCII <= 8, LOWER_ASCII + 1, LOWER_ASCII).astype(np.uint8)
 _TEXT_BYTES = bytes([0x20, *range(9), *range(10, 256)])
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 COUNT_SCHEMA = "lang string, phrase string, n bigint"
@@ -62,6 +65,11 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBat
         more = np.flatnonzero(length > k)
         hashes[more] = mix(hashes[more] * _STEP + words.hashes[more + k])
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    # Keys that begin alike go side by side, where the shuffle's compression sees it.
+    nearby = words.hashes[first] & _HIGH
+    nearby |= (words.hashes[np.minimum(first + 1, total - 1)] >> np.uint64(32)) if total else nearby
+    order = np.argsort(nearby)
+    first, counts = first[order], counts[order]
 
     size = length[first]
     ends = np.cumsum(size)
@@ -85,78 +93,57 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBat
     )
 
 
-class _PrefixScan:
-    """Counts all phrases of one partition of keys in prefix order.
+def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordBatch | None:
+    """(lang, phrase, n) of one range of keys (key, lang, n).
 
-    Keys of all languages are in one order, so a run of keys with the same first words holds
-    the counts of that phrase in each of them.
+    The keys are put in prefix order: by the hashes of their first words, then of their second
+    ones and so on, so that equal beginnings stand together. Phrases that the first or the last key of
+    the range begins with may go on in the ranges beside it and are always given.
     """
-
-    def __init__(self, longest: int, min_count: int):
-        self.longest, self.min_count = longest, min_count
-        self.hashes = np.zeros(longest, np.uint64)
-        #: For each length the phrase that the last key begins with: its counts by language, and whether the partition began with it.
-        self.open: list[tuple[bytes, Counter, bool] | None] = [None] * longest
-        self.begun = False
-
-    def batch(self, keys: pa.Array, langs: pa.Array, counts: np.ndarray) -> list[tuple[str, str | None, int]]:
-        raw, offsets = text_buffer(keys)
-        words = split_words(raw, offsets, IDENTITY != 0)
-        rows, size = len(keys), words.counts
-        row_of = np.repeat(np.arange(rows), size)
-        hashes = np.zeros((rows + 1, self.longest), np.uint64)
-        hashes[0] = self.hashes
-        hashes[row_of + 1, np.arange(len(row_of)) - words.first[row_of]] = words.hashes
-        codes = langs.dictionary_encode()
-        code, names = codes.indices.to_numpy(zero_copy_only=False), codes.dictionary.to_pylist()
-        by_lang = lambda at: Counter(
-            {names[c]: int(n) for c, n in enumerate(np.bincount(code[at], counts[at]).astype(np.int64)) if n}
-        )
-        alike = np.ones(rows, bool)
-        alike[0] = self.begun
-        out: list = []
-        for k in range(self.longest):
-            alike &= hashes[1:, k] == hashes[:-1, k]
-            have = np.flatnonzero(size > k)
-            goes_on = bool(size[0] > k and alike[0])
-            held, self.open[k] = self.open[k], None
-            if held and not goes_on:
-                self._close(out, held)
-            if not len(have):
-                continue
-            starts = np.flatnonzero(~alike[have])
-            if goes_on:
-                starts = np.append(0, starts)
-            ends = np.append(starts[1:], len(have))
-            often = np.add.reduceat(counts[have], starts) >= self.min_count
-            often[[0, -1]] = True
-            for i in np.flatnonzero(often).tolist():
-                row = int(have[starts[i]])
-                found = by_lang(have[starts[i] : ends[i]])
-                at_edge = i == 0 and row == 0 and not self.begun
-                if i == 0 and goes_on:
-                    found, at_edge = found + held[1], held[2]
-                run = (raw[offsets[row] : words.end[words.first[row] + k]].tobytes(), found, at_edge)
-                if i == len(starts) - 1 and size[-1] > k:
-                    self.open[k] = run
-                else:
-                    self._close(out, run)
-        out += [(name, None, n) for name, n in by_lang(np.arange(rows)).items()]
-        self.begun, self.hashes = True, hashes[-1]
-        return out
-
-    def _close(self, out: list, run: tuple[bytes, Counter, bool], in_parts: bool = False) -> None:
-        phrase, found, at_edge = run
-        text = phrase.translate(_TEXT_BYTES).decode("utf-8", "replace")
-        out += [(lang, text, n) for lang, n in found.items() if n >= self.min_count or at_edge or in_parts]
-
-    def end(self) -> list[tuple[str, str | None, int]]:
-        """What the next partition may go on with."""
-        out: list = []
-        for run in self.open:
-            if run:
-                self._close(out, run, in_parts=True)
-        return out
+    if not len(table):
+        return None
+    keys, counts = table["key"].combine_chunks(), table["n"].to_numpy()
+    ends = pc.min_max(keys)
+    keys = pa.concat_arrays([pa.array([ends["min"], ends["max"]], keys.type), keys])
+    raw, offsets = text_buffer(keys)
+    words = split_words(raw, offsets, IDENTITY != 0)
+    size = words.counts
+    hashes = np.zeros((longest, len(keys)), np.uint64)
+    for k in range(longest):
+        have = np.flatnonzero(size > k)
+        hashes[k, have] = words.hashes[words.first[have] + k]
+    edges, size, hashes = hashes[:, :2], size[2:], hashes[:, 2:]
+    order = np.lexsort(hashes[::-1])
+    size, hashes, counts = size[order], hashes[:, order], counts[order]
+    codes = table["lang"].combine_chunks().dictionary_encode()
+    code, names = codes.indices.to_numpy(zero_copy_only=False)[order], codes.dictionary.to_pylist()
+
+    langs, phrases, found = [], [], []
+    alike, at_edge = np.ones(len(order), bool), np.ones((2, len(order)), bool)
+    alike[0] = False
+    for k in range(longest):
+        alike[1:] &= hashes[k, 1:] == hashes[k, :-1]
+        at_edge &= hashes[k] == edges[k][:, None]
+        have = np.flatnonzero(size > k)
+        if not len(have):
+            break
+        starts = np.flatnonzero(~alike[have])
+        stops = np.append(starts[1:], len(have))
+        partial = at_edge[:, have[starts]].any(axis=0)
+        for i in np.flatnonzero((np.add.reduceat(counts[have], starts) >= min_count) | partial).tolist():
+            rows = have[starts[i] : stops[i]]
+            word = words.first[2 + order[rows[0]]]
+            phrase = raw[words.start[word] : words.end[word + k]].tobytes().translate(_TEXT_BYTES).decode("utf-8", "replace")
+            by_lang = np.bincount(code[rows], counts[rows]).astype(np.int64)
+            for c in np.flatnonzero(by_lang >= (1 if partial[i] else min_count)).tolist():
+                langs.append(names[c])
+                phrases.append(phrase)
+                found.append(int(by_lang[c]))
+    for c, n in enumerate(np.bincount(code, counts).astype(np.int64).tolist()):
+        langs.append(names[c])
+        phrases.append(None)
+        found.append(n)
+    return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(found)], ["lang", "phrase", "n"])
 
 
 def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
@@ -179,23 +166,14 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
                 a = b
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = _PrefixScan(longest, min_count)
-        found = lambda rows: pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"]
-        )
-        for batch in batches:
-            if len(batch) and (rows := state.batch(batch.column(0), batch.column(1), batch.column(2).to_numpy())):
-                yield found(rows)
-        if rows := state.end():
-            yield found(rows)
+        held = [batch for batch in batches if len(batch)]
+        if held and (found := _count_prefixes(pa.Table.from_batches(held), longest, min_count)):
+            yield found
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    in_prefix_order = (
-        texts.mapInArrow(keys, "key binary, lang string, n bigint")
-        .repartitionByRange("key", "lang")
-        .sortWithinPartitions("key", "lang")
-    )
-    parts = in_prefix_order.mapInArrow(scan, COUNT_SCHEMA)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = texts.mapInArrow(keys, "key binary, lang string, n bigint").repartitionByRange(int(total // RANGE_BYTES) + 1, "key", "lang")
+    parts = ranges.mapInArrow(scan, COUNT_SCHEMA)
     counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("phrase").isNull() | (F.col("n") >= min_count))
 
