@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +32,8 @@ SCORE_SCALE = 2_000_000
 SLICE_BYTES = 4 << 20
 #: Text whose keys make up one range, which a task counts in memory.
 RANGE_BYTES = 8 << 20
+#: The ranges are cut by every so many keys of so many texts a range.
+SAMPLE_STEP, SAMPLED_TEXTS = 16, 4
 
 _BREAKS = np.isin(IDENTITY, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD_BYTES = ~_BREAKS & ~np.isin(IDENTITY, np.frombuffer(b" \t", np.uint8))
@@ -46,10 +47,30 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 COUNT_SCHEMA = "lang string, phrase string, n bigint"
 
 
-def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBatch:
-    """(key, lang, n): the longest phrase at each word, and how often it occurs in these texts."""
+def _places(hashes: np.ndarray) -> np.ndarray:
+    """Where keys stand in prefix order, as two numbers each, from the hashes of their first four words (0: none)."""
+    four = np.zeros((4, hashes.shape[1]), np.uint64)
+    four[: len(hashes)] = hashes[:4]
+    return (four[::2] & _HIGH) | (four[1::2] >> np.uint64(32))
+
+
+def _ranges_of(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of the sorted bounds are not beyond each place."""
+    left, right = (np.searchsorted(bounds[0], places[0], side) for side in ("left", "right"))
+    out = left.copy()
+    for a in np.unique(left[left < right]).tolist():
+        at = np.flatnonzero((left == a) & (right > a))
+        out[at] += np.searchsorted(bounds[1, a : right[at[0]]], places[1, at], side="right")
+    return out
+
+
+def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int, bounds: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """(part, key, lang, n): the longest phrase at each word, how often it occurs in these texts, and its range.
+
+    The second result holds the places of the keys.
+    """
     raw, offsets = text_buffer(texts)
-    words = split_words(raw, offsets, _WORD_BYTES, LOWER_ASCII)
+    words = split_words(raw, offsets, _WORD_BYTES, _KEY_BYTES)
     total = len(words.start)
     langs = langs.dictionary_encode()
     lang = np.repeat(langs.indices.to_numpy(zero_copy_only=False), words.counts).astype(np.uint64)
@@ -65,11 +86,14 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBat
         more = np.flatnonzero(length > k)
         hashes[more] = mix(hashes[more] * _STEP + words.hashes[more + k])
     _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+    following = np.zeros((longest, len(first)), np.uint64)
+    for k in range(longest):
+        have = np.flatnonzero(length[first] > k)
+        following[k, have] = words.hashes[first[have] + k]
+    places = _places(following)
     # Keys that begin alike go side by side, where the shuffle's compression sees it.
-    nearby = words.hashes[first] & _HIGH
-    nearby |= (words.hashes[np.minimum(first + 1, total - 1)] >> np.uint64(32)) if total else nearby
-    order = np.argsort(nearby)
-    first, counts = first[order], counts[order]
+    order = np.argsort(places[0])
+    first, counts, places = first[order], counts[order], places[:, order]
 
     size = length[first]
     ends = np.cumsum(size)
@@ -81,16 +105,18 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBat
     keys = np.append(_KEY_BYTES[raw], np.uint8(0))[place]
     keys[stops - 1] = 0
     # Each key ends with a separator, so that keys in byte order are in the order of their words.
-    bounds = np.concatenate([[0], stops[ends - 1]]).astype(np.int64)
-    packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(keys)])
-    return pa.RecordBatch.from_arrays(
+    key_offsets = np.concatenate([[0], stops[ends - 1]]).astype(np.int64)
+    packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(key_offsets), pa.py_buffer(keys)])
+    batch = pa.RecordBatch.from_arrays(
         [
+            pa.array(_ranges_of(places, bounds).astype(np.int32)),
             packed.cast(pa.binary()),
             langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
             pa.array(counts.astype(np.int64)),
         ],
-        ["key", "lang", "n"],
+        ["part", "key", "lang", "n"],
     )
+    return batch, places
 
 
 def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordBatch | None:
@@ -103,8 +129,6 @@ def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordB
     if not len(table):
         return None
     keys, counts = table["key"].combine_chunks(), table["n"].to_numpy()
-    ends = pc.min_max(keys)
-    keys = pa.concat_arrays([pa.array([ends["min"], ends["max"]], keys.type), keys])
     raw, offsets = text_buffer(keys)
     words = split_words(raw, offsets, IDENTITY != 0)
     size = words.counts
@@ -112,7 +136,9 @@ def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordB
     for k in range(longest):
         have = np.flatnonzero(size > k)
         hashes[k, have] = words.hashes[words.first[have] + k]
-    edges, size, hashes = hashes[:, :2], size[2:], hashes[:, 2:]
+    places = _places(hashes)
+    order = np.lexsort(places[::-1])
+    edges = hashes[:, order[[0, -1]]] & _HIGH
     order = np.lexsort(hashes[::-1])
     size, hashes, counts = size[order], hashes[:, order], counts[order]
     codes = table["lang"].combine_chunks().dictionary_encode()
@@ -123,7 +149,7 @@ def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordB
     alike[0] = False
     for k in range(longest):
         alike[1:] &= hashes[k, 1:] == hashes[k, :-1]
-        at_edge &= hashes[k] == edges[k][:, None]
+        at_edge &= (hashes[k] & _HIGH) == edges[k][:, None]
         have = np.flatnonzero(size > k)
         if not len(have):
             break
@@ -132,7 +158,7 @@ def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordB
         partial = at_edge[:, have[starts]].any(axis=0)
         for i in np.flatnonzero((np.add.reduceat(counts[have], starts) >= min_count) | partial).tolist():
             rows = have[starts[i] : stops[i]]
-            word = words.first[2 + order[rows[0]]]
+            word = words.first[order[rows[0]]]
             phrase = raw[words.start[word] : words.end[word + k]].tobytes().translate(_TEXT_BYTES).decode("utf-8", "replace")
             by_lang = np.bincount(code[rows], counts[rows]).astype(np.int64)
             for c in np.flatnonzero(by_lang >= (1 if partial[i] else min_count)).tolist():
@@ -156,23 +182,37 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     occur. Other columns are ignored.
     """
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for batch in batches:
             _, offsets = text_buffer(batch.column(1))
             a = 0
             while a < len(batch):
                 b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + SLICE_BYTES, side="right")) - 1)
-                yield _phrase_keys(batch.column(0)[a:b], batch.column(1)[a:b], longest)
+                yield _phrase_keys(batch.column(0)[a:b], batch.column(1)[a:b], longest, bounds)
                 a = b
 
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, places in slices(batches, np.zeros((2, 0), np.uint64)):
+            yield pa.RecordBatch.from_arrays([pa.array(x[::SAMPLE_STEP].view(np.int64)) for x in places], ["a", "b"])
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _ in slices(batches, bounds):
+            yield batch
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if len(batch)]
         if held and (found := _count_prefixes(pa.Table.from_batches(held), longest, min_count)):
             yield found
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = texts.mapInArrow(keys, "key binary, lang string, n bigint").repartitionByRange(int(total // RANGE_BYTES) + 1, "key", "lang")
+    rows, total = texts.agg(F.count("lang"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    count = int(total // RANGE_BYTES) + 1
+    # A few texts per range tell where to cut; this decides how even the ranges are, not what is counted.
+    some = texts.where(F.pmod(F.xxhash64("text"), F.lit(rows // (SAMPLED_TEXTS * count) + 1)) == 0)
+    seen = np.array([(r.a, r.b) for r in some.mapInArrow(sample, "a bigint, b bigint").collect()], np.int64).reshape(-1, 2).T.view(np.uint64)
+    seen = seen[:, np.lexsort(seen[::-1])]
+    bounds = seen[:, [k * seen.shape[1] // count for k in range(1, count)]] if seen.shape[1] else seen
+    ranges = texts.mapInArrow(keys, "part int, key binary, lang string, n bigint").repartitionById(count, "part").drop("part")
     parts = ranges.mapInArrow(scan, COUNT_SCHEMA)
     counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("phrase").isNull() | (F.col("n") >= min_count))

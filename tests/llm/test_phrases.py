@@ -67,15 +67,13 @@ def test_equals_brute_force(spark, rows, least):
     assert len(found) > 5
 
 
-def test_small_arrow_batches(spark, rows):
-    """Phrases go on across batches and partitions of the sorted keys."""
-    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    try:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-        got = count_phrases(spark.createDataFrame(rows, SCHEMA), 4, 10).collect()
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+def test_many_ranges(spark, rows, monkeypatch):
+    """Phrases go on across the ranges of the sorted keys, whose cuts may fall between keys that begin alike."""
+    monkeypatch.setattr("geotrend.llm.phrases.RANGE_BYTES", 400)
+    monkeypatch.setattr("geotrend.llm.phrases.SAMPLE_STEP", 1)
     counts, totals = expected_counts(rows, 4)
+    got = count_phrases(spark.createDataFrame(rows, SCHEMA), 4, 10).collect()
+    assert len(got) == len({(r.lang, r.phrase) for r in got})
     assert {(r.lang, r.phrase): r.n for r in got} == {k: n for k, n in counts.items() if n >= 10} | {(g, None): n for g, n in totals.items()}
 
 
