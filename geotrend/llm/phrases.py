@@ -65,9 +65,10 @@ def _ranges_of(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int, bounds: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """(part, key, lang, n): the longest phrase at each word, how often it occurs in these texts, and its range.
+    """The longest phrase at each word as keys, packed by range and language, and the places of the keys.
 
-    The second result holds the places of the keys.
+    A packed row holds the words of its keys, each with a separator behind it, and as arrays of
+    bytes and 32-bit integers how many words each key has and how often it occurs in these texts.
     """
     raw, offsets = text_buffer(texts)
     words = split_words(raw, offsets, _WORD_BYTES, _KEY_BYTES)
@@ -92,8 +93,9 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int, bounds: np.ndar
         following[k, have] = words.hashes[first[have] + k]
     places = _places(following)
     # Keys that begin alike go side by side, where the shuffle's compression sees it.
-    order = np.argsort(places[0])
-    first, counts, places = first[order], counts[order], places[:, order]
+    group = _ranges_of(places, bounds) * len(langs.dictionary) + lang[first].astype(np.int64)
+    order = np.lexsort((places[0], group))
+    first, counts, places, group = first[order], counts[order], places[:, order], group[order]
 
     size = length[first]
     ends = np.cumsum(size)
@@ -104,45 +106,43 @@ def _phrase_keys(langs: pa.Array, texts: pa.Array, longest: int, bounds: np.ndar
     place += np.arange(len(place))
     keys = np.append(_KEY_BYTES[raw], np.uint8(0))[place]
     keys[stops - 1] = 0
-    # Each key ends with a separator, so that keys in byte order are in the order of their words.
-    key_offsets = np.concatenate([[0], stops[ends - 1]]).astype(np.int64)
-    packed = pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(key_offsets), pa.py_buffer(keys)])
-    batch = pa.RecordBatch.from_arrays(
-        [
-            pa.array(_ranges_of(places, bounds).astype(np.int32)),
-            packed.cast(pa.binary()),
-            langs.dictionary.take(pa.array(lang[first].astype(np.int64))).cast(pa.string()),
-            pa.array(counts.astype(np.int64)),
-        ],
-        ["part", "key", "lang", "n"],
-    )
-    return batch, places
-
-
-def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordBatch | None:
-    """(lang, phrase, n) of one range of keys (key, lang, n).
+    opens = np.flatnonzero(np.diff(group, prepend=-1))
+    cuts = np.append(opens, len(group))
+    part, lang_of = np.divmod(group[opens], max(1, len(langs.dictionary)))
+    word_cuts = np.append(0, stops)[np.append(0, ends)[cuts]]
+    packed = [(word_cuts, keys), (cuts, size.astype(np.uint8)), (cuts * 4, counts.astype(np.uint32))]
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(values)])
+        for at, values in packed
+    ]
+    names = ["part", "lang", "words", "sizes", "counts"]
+    lang_names = langs.dictionary.take(pa.array(lang_of)).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), lang_names, *columns], names), places
+
+
+def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordBatch:
+    """(lang, phrase, n) of one range of packed keys.
 
     The keys are put in prefix order: by the hashes of their first words, then of their second
     ones and so on, so that equal beginnings stand together. Phrases that the first or the last key of
     the range begins with may go on in the ranges beside it and are always given.
     """
-    if not len(table):
-        return None
-    keys, counts = table["key"].combine_chunks(), table["n"].to_numpy()
-    raw, offsets = text_buffer(keys)
-    words = split_words(raw, offsets, IDENTITY != 0)
-    size = words.counts
-    hashes = np.zeros((longest, len(keys)), np.uint64)
+    raw, sizes, counts = (text_buffer(table[name]) for name in ("words", "sizes", "counts"))
+    codes = table["lang"].combine_chunks().dictionary_encode()
+    code = np.repeat(codes.indices.to_numpy(zero_copy_only=False), np.diff(sizes[1]))
+    names, raw, size, counts = codes.dictionary.to_pylist(), raw[0], sizes[0].astype(np.int64), counts[0].view(np.uint32).astype(np.int64)
+    words = split_words(raw, np.array([0, len(raw)]), IDENTITY != 0)
+    first = np.cumsum(size) - size
+    hashes = np.zeros((longest, len(size)), np.uint64)
     for k in range(longest):
         have = np.flatnonzero(size > k)
-        hashes[k, have] = words.hashes[words.first[have] + k]
+        hashes[k, have] = words.hashes[first[have] + k]
     places = _places(hashes)
     order = np.lexsort(places[::-1])
     edges = hashes[:, order[[0, -1]]] & _HIGH
     order = np.lexsort(hashes[::-1])
     size, hashes, counts = size[order], hashes[:, order], counts[order]
-    codes = table["lang"].combine_chunks().dictionary_encode()
-    code, names = codes.indices.to_numpy(zero_copy_only=False)[order], codes.dictionary.to_pylist()
+    code, first = code[order], first[order]
 
     langs, phrases, found = [], [], []
     alike, at_edge = np.ones(len(order), bool), np.ones((2, len(order)), bool)
@@ -158,7 +158,7 @@ def _count_prefixes(table: pa.Table, longest: int, min_count: int) -> pa.RecordB
         partial = at_edge[:, have[starts]].any(axis=0)
         for i in np.flatnonzero((np.add.reduceat(counts[have], starts) >= min_count) | partial).tolist():
             rows = have[starts[i] : stops[i]]
-            word = words.first[order[rows[0]]]
+            word = first[rows[0]]
             phrase = raw[words.start[word] : words.end[word + k]].tobytes().translate(_TEXT_BYTES).decode("utf-8", "replace")
             by_lang = np.bincount(code[rows], counts[rows]).astype(np.int64)
             for c in np.flatnonzero(by_lang >= (1 if partial[i] else min_count)).tolist():
@@ -201,8 +201,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if len(batch)]
-        if held and (found := _count_prefixes(pa.Table.from_batches(held), longest, min_count)):
-            yield found
+        if held:
+            yield _count_prefixes(pa.Table.from_batches(held), longest, min_count)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     rows, total = texts.agg(F.count("lang"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
@@ -212,7 +212,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     seen = np.array([(r.a, r.b) for r in some.mapInArrow(sample, "a bigint, b bigint").collect()], np.int64).reshape(-1, 2).T.view(np.uint64)
     seen = seen[:, np.lexsort(seen[::-1])]
     bounds = seen[:, [k * seen.shape[1] // count for k in range(1, count)]] if seen.shape[1] else seen
-    ranges = texts.mapInArrow(keys, "part int, key binary, lang string, n bigint").repartitionById(count, "part").drop("part")
+    packed = texts.mapInArrow(keys, "part int, lang string, words binary, sizes binary, counts binary")
+    ranges = packed.repartitionById(count, "part").drop("part")
     parts = ranges.mapInArrow(scan, COUNT_SCHEMA)
     counts = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where(F.col("phrase").isNull() | (F.col("n") >= min_count))
