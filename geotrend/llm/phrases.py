@@ -29,9 +29,9 @@ MIN_COUNT = 30
 #: A phrase is dropped when a longer one accounts for this share of its occurrences, in percent.
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: Text whose keys make up one range, which a task counts in memory.
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 #: The ranges are cut by every so many keys of so many texts a range.
 SAMPLE_STEP, SAMPLED_TEXTS = 16, 4
 
