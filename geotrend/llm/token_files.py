@@ -29,6 +29,8 @@ LANES = 4096
 BLOCK_TOKENS = 1 << 20
 SEGMENT_TOKENS = 1 << 22
 PARTITION_BYTES = 16 << 20
+#: The starts of up to so many segments are sent to every executor: 24 bytes each.
+BROADCAST_SEGMENTS = 1 << 20
 _LOW = np.uint64(1 << 31)
 
 SEGMENT_SCHEMA = (
@@ -236,6 +238,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     decoded = files.mapInArrow(
         texts, "shard int, number int, doc_id bigint, place bigint, n_tokens bigint, ids binary"
     )
+    if files.select("shard").count() <= BROADCAST_SEGMENTS:
+        starts = F.broadcast(starts)  # so the ids stay where they were decoded
     return decoded.join(starts, ["shard", "number"]).select(
         "doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids"
     )
