@@ -17,7 +17,7 @@ from geotrend.operators import snapshots as Snap
 from geotrend.operators.dedup import dedup_searches
 from geotrend.operators.searches import normalize_searches, validate_searches
 from geotrend.operators.windows import window_counts
-from geotrend.sinks.versioned import read_current, read_log, write_version
+from geotrend.sinks.versioned import changes_since, read_current, read_log, write_change, write_version
 from geotrend.sources.tables import (
     BASELINE_STATE_SCHEMA,
     TREND_STORE_SCHEMA,
@@ -25,6 +25,7 @@ from geotrend.sources.tables import (
 )
 
 RECORD_KEY = ("key", "window_end")
+STORE_CHANGES = 32
 
 
 # ---------------------------------------------------------------- ingest
@@ -72,7 +73,22 @@ def seed_table(df: DataFrame, root: str) -> None:
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
-    return read_current(spark, root, TREND_STORE_SCHEMA)
+    """The store's newest version with all changes since: per key the later window_end wins."""
+    store, changes = read_current(spark, root, TREND_STORE_SCHEMA), changes_since(spark, root)
+    if not changes:
+        return store
+    return Snap.upsert_latest(store, spark.read.schema(TREND_STORE_SCHEMA).parquet(*changes))
+
+
+def change_store(spark: SparkSession, root: str, records: DataFrame) -> None:
+    """Merge ``records`` into the store by writing them alone.
+
+    After ``STORE_CHANGES`` changes the store gets a new version that takes them in. Only one
+    job may write to a store at a time.
+    """
+    write_change(Snap.latest_per_key(records), root)
+    if len(changes_since(spark, root)) >= STORE_CHANGES:
+        write_version(read_store(spark, root), root)
 
 
 def upsert_store(spark: SparkSession, root: str, records: DataFrame) -> None:

@@ -8,6 +8,8 @@ job leaves no partial state behind. Nothing is ever deleted.
 
 * Snapshot tables (a store, a saved baseline, an ingested table) read the
   newest committed version.
+* Keyed tables that change often (a store fed by a live job) add small change folders,
+  ``change=<millis>-<id>``, to the newest version; a later version takes them in.
 * Record logs (published lists) read every committed version and keep, per
   record key, the row from the newest version, so rerunning a job on the same
   input replaces its records instead of duplicating them.
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
+CHANGE_PREFIX = "change="
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -41,13 +44,13 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
         fs.mkdirs(jpath)
 
 
-def new_version_name() -> str:
-    return f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
+def new_version_name(prefix: str = VERSION_PREFIX) -> str:
+    return f"{prefix}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:10]}"
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), prefix: str = VERSION_PREFIX) -> str:
     """Write ``df`` as a new version of the table at ``root``; returns the version path."""
-    path = f"{root.rstrip('/')}/{new_version_name()}"
+    path = f"{root.rstrip('/')}/{new_version_name(prefix)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,15 +58,28 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Paths of the committed versions at ``root``, oldest first."""
+def write_change(df: DataFrame, root: str) -> str:
+    """Add ``df`` to the changes made since the newest version of the table at ``root``."""
+    return write_version(df, root, prefix=CHANGE_PREFIX)
+
+
+def changes_since(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the committed changes that the newest version doesn't hold yet, oldest first."""
+    stamp = lambda path: path.rsplit("=", 1)[-1]
+    versions = committed_versions(spark, root)
+    changes = committed_versions(spark, root, CHANGE_PREFIX)
+    return [path for path in changes if not versions or stamp(path) > stamp(versions[-1])]
+
+
+def committed_versions(spark: SparkSession, root: str, prefix: str = VERSION_PREFIX) -> list[str]:
+    """Paths of the committed versions (or changes) at ``root``, oldest first."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
         return []
     found = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
             if fs.exists(marker):
                 found.append(status.getPath().toString())
