@@ -5,19 +5,20 @@ At each step every keyword the cell has counted so far moves to
 ``alpha * cnt + (1 - alpha) * previous`` with cnt 0 when the keyword is
 absent, so absent keywords decay but a silent cell never decays.
 
-Rather than expanding every keyword over every step, we number each cell's
-steps, fold each (geo, keyword)'s own occurrences in step order (an array
-bounded by the number of long windows, not by rows), and decay a value to any
-later step on read: ``(1 - alpha)^gap``. Only ``keyword_ema``, whose output is
-vocabulary times steps, expands.
-
-The as-of join runs on time axes, not rows: first per cell over distinct
-window ends (which step is latest at each list window), then per
-(geo, keyword) over that keyword's list windows and its occurrences.
+At step s a keyword's EMA is therefore the sum of ``alpha * cnt * (1 - alpha)^(s - j)`` over
+its own counts at steps j <= s. A running sum over sorted rows gives it at any step in one
+pass, linear in the number of rows: counts and the places where the EMA is read go into one
+stream per (geo, keyword), and no keyword is expanded over the steps in which it is absent.
+Only ``keyword_ema``, whose output is vocabulary times steps, expands.
+
+Steps are numbered per cell over its distinct window ends, a short time axis. There the as-of
+join finds which step is the latest at each list window.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,73 +45,67 @@ def cell_steps(long_counts: DataFrame, seeds: DataFrame | None = None) -> DataFr
     return steps
 
 
-def decay(ema: Column, gap: Column, alpha: float) -> Column:
-    """Value ``gap`` steps after ``ema`` with no counts in between."""
-    q = F.lit(1.0 - alpha)
-    return F.when(gap <= F.lit(0), ema).otherwise(q * (F.pow(q, gap - F.lit(1)) * ema))
+def counted(long_counts: DataFrame, steps: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
+    """(geo, keyword, step, term): what each count, or a seed, adds to the EMA at its own step."""
+    terms = long_counts.join(steps.where(F.col("step") > F.lit(SEED_STEP)), ["geo", "window_end"]).select(
+        "geo", "keyword", "step", (F.lit(float(alpha)) * F.col("cnt")).alias("term")
+    )
+    if seeds is None:
+        return terms
+    return terms.unionByName(
+        seeds.select("geo", "keyword", F.lit(SEED_STEP).cast("long").alias("step"), F.col("ema").alias("term"))
+    )
 
 
-def occurrence_ema(long_counts: DataFrame, steps: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
-    """(geo, keyword, step, ema) at every step where the keyword has a count (or its seed)."""
-    occ = long_counts.join(steps.where(F.col("step") > F.lit(SEED_STEP)), ["geo", "window_end"]).select(
-        "geo", "keyword", "step", F.col("cnt").cast("double").alias("cnt"), F.lit(None).cast("double").alias("seed")
-    )
-    if seeds is not None:
-        occ = occ.unionByName(
-            seeds.select(
-                "geo",
-                "keyword",
-                F.lit(SEED_STEP).cast("long").alias("step"),
-                F.lit(None).cast("double").alias("cnt"),
-                F.col("ema").alias("seed"),
-            )
-        )
-    a = repr(float(alpha))
-    q = repr(float(1.0 - alpha))
-    fold = f"""
-      aggregate(
-        array_sort(collect_list(struct(step, cnt, seed))),
-        named_struct('prev', CAST(NULL AS BIGINT), 'ema', CAST(0.0 AS DOUBLE),
-                     'out', CAST(array() AS ARRAY<STRUCT<step: BIGINT, ema: DOUBLE>>)),
-        (acc, x) -> named_struct(
-          'prev', x.step,
-          'ema', COALESCE(x.seed, CAST({a} AS DOUBLE) * x.cnt + CAST({q} AS DOUBLE) *
-                 (CASE WHEN acc.prev IS NULL THEN CAST(0.0 AS DOUBLE)
-                       ELSE pow(CAST({q} AS DOUBLE), x.step - acc.prev - 1) * acc.ema END)),
-          'out', concat(acc.out, array(named_struct('step', x.step, 'ema',
-                 COALESCE(x.seed, CAST({a} AS DOUBLE) * x.cnt + CAST({q} AS DOUBLE) *
-                 (CASE WHEN acc.prev IS NULL THEN CAST(0.0 AS DOUBLE)
-                       ELSE pow(CAST({q} AS DOUBLE), x.step - acc.prev - 1) * acc.ema END)))))),
-        acc -> acc.out)
+def span_of(alpha: float) -> int:
+    """Steps over which (1 - alpha) falls by 150 decimal places; what is older adds nothing to a double."""
+    kept = 1.0 - alpha
+    return max(1, math.floor(-150 / math.log10(kept))) if kept > 0 else 1
+
+
+def ema_at(readers: DataFrame, terms: DataFrame, alpha: float) -> DataFrame:
+    """``readers`` (geo, keyword, step, ...) with the keyword's ``ema`` at that step, 0 before its first count.
+
+    Sums of growing powers would overflow on long histories, so steps are cut into spans. Each
+    span is summed on its own and takes over the value at the end of the one before.
     """
-    folded = occ.groupBy("geo", "keyword").agg(F.expr(fold).alias("emas"))
-    return folded.select("geo", "keyword", F.inline("emas"))
+    span, q = F.lit(span_of(alpha)), F.lit(1.0 - alpha)
+    rows = (
+        readers.withColumn("_reads", F.lit(1))
+        .unionByName(terms.withColumn("_reads", F.lit(0)), allowMissingColumns=True)
+        .withColumn("_span", F.floor(F.col("step") / span))
+        .repartition("geo", "keyword")  # one exchange serves both windows
+    )
+    place = F.col("step") - F.col("_span") * span
+    in_span = Window.partitionBy("geo", "keyword", "_span").orderBy("step", "_reads").rowsBetween(Window.unboundedPreceding, 0)
+    of_keyword = Window.partitionBy("geo", "keyword").orderBy("_span", "step", "_reads")
+    before = F.struct(F.lag("_own").over(of_keyword).alias("ema"), F.lag("step").over(of_keyword).alias("step"))
+    return (
+        rows.withColumn("_own", F.pow(q, place) * F.coalesce(F.sum(F.col("term") / F.pow(q, place)).over(in_span), F.lit(0.0)))
+        .withColumn("_before", before)
+        .withColumn("_before", F.first("_before").over(in_span))
+        .where(F.col("_reads") == 1)
+        .withColumn("ema", F.col("_own") + _carried(F.col("_before"), q))
+        .drop("_reads", "_span", "_own", "_before", "term")
+    )
+
+
+def _carried(before: Column, q: Column) -> Column:
+    return F.coalesce(before["ema"] * F.pow(q, F.col("step") - before["step"]), F.lit(0.0))
 
 
 def keyword_ema(long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
     """(geo, window_end, keyword, ema) at every step of every keyword the cell has seen."""
     steps = cell_steps(long_counts, seeds)
-    occ = occurrence_ema(long_counts, steps, alpha, seeds)
+    terms = counted(long_counts, steps, alpha, seeds)
     last_step = steps.groupBy("geo").agg(F.max("step").alias("last_step"))
-    first = occ.groupBy("geo", "keyword").agg(F.min("step").alias("first_step"))
+    first = terms.groupBy("geo", "keyword").agg(F.min("step").alias("first_step"))
     grid = first.join(last_step, "geo").select(
         "geo",
         "keyword",
         F.explode(F.sequence(F.greatest(F.col("first_step"), F.lit(SEED_STEP + 1)), F.col("last_step"))).alias("step"),
     )
-    w = Window.partitionBy("geo", "keyword").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        grid.join(occ.withColumnRenamed("ema", "occ_ema").withColumn("occ_step", F.col("step")), ["geo", "keyword", "step"], "full")
-        .withColumn("from_step", F.last("occ_step", ignorenulls=True).over(w))
-        .withColumn("from_ema", F.last("occ_ema", ignorenulls=True).over(w))
-        .where(F.col("step") > F.lit(SEED_STEP))
-    )
-    return carried.join(steps, ["geo", "step"]).select(
-        "geo",
-        "window_end",
-        "keyword",
-        decay(F.col("from_ema"), F.col("step") - F.col("from_step"), alpha).alias("ema"),
-    )
+    return ema_at(grid, terms, alpha).join(steps, ["geo", "step"]).select("geo", "window_end", "keyword", "ema")
 
 
 def latest_baseline_join(
@@ -118,7 +113,6 @@ def latest_baseline_join(
 ) -> DataFrame:
     """Each list-window count with the keyword's EMA at the cell's latest step ending no later."""
     steps = cell_steps(long_counts, seeds)
-    occ = occurrence_ema(long_counts, steps, alpha, seeds)
 
     # Per cell: which step is the latest at each list window end (EMA first on ties).
     list_ends = short_counts.select("geo", "window_end").distinct().withColumn("kind", F.lit(1))
@@ -129,33 +123,11 @@ def latest_baseline_join(
         .withColumn("as_of_step", F.last("step", ignorenulls=True).over(w_cell))
         .withColumn("ema_window_end", F.last(F.when(F.col("kind") == 0, F.col("window_end")), ignorenulls=True).over(w_cell))
         .where(F.col("kind") == 1)
-        .select("geo", "window_end", "as_of_step", "ema_window_end")
+        .select("geo", "window_end", F.coalesce("as_of_step", F.lit(SEED_STEP - 1)).alias("step"), "ema_window_end")
     )
     rows = short_counts.join(latest_step, ["geo", "window_end"])
-
-    # Per (geo, keyword): the keyword's last occurrence at or before that step.
-    left = rows.withColumn("order_step", F.coalesce(F.col("as_of_step"), F.lit(-1).cast("long"))).withColumn("kind", F.lit(1))
-    right = occ.select(
-        "geo", "keyword", F.col("step").alias("order_step"), F.col("step").alias("occ_step"), F.col("ema").alias("occ_ema"), F.lit(0).alias("kind")
-    )
-    w_kw = Window.partitionBy("geo", "keyword").orderBy("order_step", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    joined = (
-        left.unionByName(right, allowMissingColumns=True)
-        .withColumn("from_step", F.last("occ_step", ignorenulls=True).over(w_kw))
-        .withColumn("from_ema", F.last("occ_ema", ignorenulls=True).over(w_kw))
-        .where(F.col("kind") == 1)
-    )
-    ema = F.when(
-        F.col("as_of_step").isNull() | F.col("from_step").isNull(), F.lit(0.0)
-    ).otherwise(decay(F.col("from_ema"), F.col("as_of_step") - F.col("from_step"), alpha))
-    return joined.select(
-        "geo",
-        "window_start",
-        "window_end",
-        "keyword",
-        "cnt",
-        "ema_window_end",
-        ema.alias("ema"),
+    return ema_at(rows, counted(long_counts, steps, alpha, seeds), alpha).select(
+        "geo", "window_start", "window_end", "keyword", "cnt", "ema_window_end", "ema"
     )
 
 
@@ -169,16 +141,14 @@ def trend_scores(joined: DataFrame) -> DataFrame:
 def final_baseline(long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
     """(geo, keyword, ema, window_end): every keyword's EMA at its cell's last step."""
     steps = cell_steps(long_counts, seeds)
-    occ = occurrence_ema(long_counts, steps, alpha, seeds)
     last = steps.groupBy("geo").agg(F.max_by("window_end", "step").alias("window_end"), F.max("step").alias("last_step"))
-    latest_occ = occ.groupBy("geo", "keyword").agg(
-        F.max("step").alias("occ_step"), F.max_by("ema", "step").alias("occ_ema")
-    )
-    return latest_occ.join(last, "geo").select(
-        "geo",
-        "keyword",
-        decay(F.col("occ_ema"), F.col("last_step") - F.col("occ_step"), alpha).alias("ema"),
-        "window_end",
+    decayed = F.col("term") * F.pow(F.lit(1.0 - alpha), F.col("last_step") - F.col("step"))
+    return (
+        counted(long_counts, steps, alpha, seeds)
+        .join(last, "geo")
+        .groupBy("geo", "keyword", "window_end")
+        .agg(F.sum(decayed).alias("ema"))
+        .select("geo", "keyword", "ema", "window_end")
     )
 
 

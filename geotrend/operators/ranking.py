@@ -7,8 +7,8 @@ group limit before the shuffle, so a cell window with a huge vocabulary never
 ships more than ``n`` rows per task.
 
 Movement compares each list with the cell's previous list, however old: the
-list with the greatest earlier window_end. Lists are matched on a small
-(geo, window_end) timeline, then items join on (geo, previous end, keyword).
+list with the greatest earlier window_end. Each list is packed into one row, so that ``lag``
+over the cell's windows brings the previous list alongside, and the old ranking is looked up there.
 """
 
 from __future__ import annotations
@@ -44,31 +44,6 @@ def top_keywords(scores: DataFrame, n: int = 20, rank_by: str = RANK_BY_KEYWORD)
     )
 
 
-def previous_lists(lists: DataFrame, seed_lists: DataFrame | None = None) -> DataFrame:
-    """(geo, window_end, prev_end, prev_is_seed) for every list.
-
-    ``seed_lists`` (geo, window_end, keyword, ranking) holds a cell's last
-    list from an earlier run; it serves only as the previous list of the
-    cell's first list, and only when it ends strictly earlier.
-    """
-    ends = lists.select("geo", "window_end").distinct()
-    w = Window.partitionBy("geo").orderBy("window_end")
-    timeline = ends.withColumn("prev_end", F.lag("window_end").over(w)).withColumn(
-        "prev_is_seed", F.lit(False)
-    )
-    if seed_lists is None:
-        return timeline
-    seed_ends = seed_lists.select("geo", F.col("window_end").alias("seed_end")).distinct()
-    with_seed = timeline.join(seed_ends, "geo", "left")
-    use_seed = F.col("prev_end").isNull() & (F.col("seed_end") < F.col("window_end"))
-    return with_seed.select(
-        "geo",
-        "window_end",
-        F.when(use_seed, F.col("seed_end")).otherwise(F.col("prev_end")).alias("prev_end"),
-        F.coalesce(use_seed, F.lit(False)).alias("prev_is_seed"),
-    )
-
-
 def change_symbol(ranking: Column, prev_ranking: Column) -> Column:
     return (
         F.when(prev_ranking.isNull(), F.lit("new"))
@@ -79,39 +54,26 @@ def change_symbol(ranking: Column, prev_ranking: Column) -> Column:
 
 
 def rank_changes(lists: DataFrame, seed_lists: DataFrame | None = None) -> DataFrame:
-    """Each listed keyword with its ranking in the cell's previous list and its movement."""
-    timeline = previous_lists(lists, seed_lists)
-    prev_items = lists.select(
-        "geo",
-        F.col("window_end").alias("prev_end"),
-        F.lit(False).alias("prev_is_seed"),
-        "keyword",
-        F.col("ranking").alias("prev_ranking"),
-    )
+    """Each listed keyword with its ranking in the cell's previous list and its movement.
+
+    ``seed_lists`` (geo, window_end, keyword, ranking) holds a cell's last list from an earlier
+    run; it serves only as the previous list of the cell's first list, and only when it ends
+    strictly earlier.
+    """
+    values = [name for name in ("ranking", "keyword", "score") if name in lists.columns]
+    packed = lists.groupBy("geo", "window_end").agg(F.collect_list(F.struct(*values)).alias("items"))
+    ranks = F.transform("items", lambda x: F.struct(x["keyword"].alias("keyword"), x["ranking"].cast("int").alias("ranking")))
+    previous = packed.withColumn("old", F.lag(ranks).over(Window.partitionBy("geo").orderBy("window_end")))
     if seed_lists is not None:
-        prev_items = prev_items.unionByName(
-            seed_lists.groupBy("geo", "window_end", "keyword")
-            .agg(F.min("ranking").alias("prev_ranking"))
-            .select(
-                "geo",
-                F.col("window_end").alias("prev_end"),
-                F.lit(True).alias("prev_is_seed"),
-                "keyword",
-                F.col("prev_ranking").cast("int").alias("prev_ranking"),
-            )
-        )
-    return (
-        lists.join(timeline, ["geo", "window_end"])
-        .join(prev_items, ["geo", "prev_end", "prev_is_seed", "keyword"], "left")
-        .select(
-            "geo",
-            "window_end",
-            "ranking",
-            "keyword",
-            *[c for c in ("score",) if c in lists.columns],
-            "prev_ranking",
-            change_symbol(F.col("ranking"), F.col("prev_ranking")).alias("change_symbol"),
+        seeds = seed_lists.groupBy("geo", F.col("window_end").alias("seed_end")).agg(
+            F.collect_list(F.struct("keyword", F.col("ranking").cast("int").alias("ranking"))).alias("seed")
         )
+        earlier = F.when(F.col("seed_end") < F.col("window_end"), F.col("seed"))
+        previous = previous.join(seeds, "geo", "left").withColumn("old", F.coalesce("old", earlier))
+    items = previous.select("geo", "window_end", "old", F.explode("items").alias("x")).select("geo", "window_end", "old", "x.*")
+    same = F.filter("old", lambda o: o["keyword"] == F.col("keyword"))
+    return items.withColumn("prev_ranking", F.array_min(F.transform(same, lambda o: o["ranking"]))).select(
+        "geo", "window_end", *values, "prev_ranking", change_symbol(F.col("ranking"), F.col("prev_ranking")).alias("change_symbol")
     )
 
 
