@@ -77,16 +77,19 @@ def dedup_searches_arrival_order(normalized: DataFrame, ttl_s: int = 5, chunk_s:
     )
 
 
-def late_searches(normalized: DataFrame, delay_s: int = 20, chunk_s: int = 60) -> DataFrame:
-    """Rows a live job with a global watermark ``delay_s`` behind would drop as late.
+def with_watermark(normalized: DataFrame, delay_s: int = 20, chunk_s: int = 60) -> DataFrame:
+    """Rows with the watermark that a live job has when they arrive.
 
-    The watermark of a row is the greatest event time among rows received
-    strictly earlier, minus ``delay_s``; a row at or behind it is late.
+    It is the greatest event time among all rows received strictly earlier, minus ``delay_s``; null for the first.
     """
     rows = normalized.withColumn("__all", F.lit(0))
     with_max = running_max_ts(rows, ("__all",), ARRIVAL_ORDER, "__seen", inclusive=False, chunk_s=chunk_s)
-    watermark = F.col("__seen") - F.make_dt_interval(secs=F.lit(delay_s))
-    late = with_max.withColumn("watermark", watermark).where(F.col("ts") <= F.col("watermark"))
+    return with_max.withColumn("watermark", F.col("__seen") - F.make_dt_interval(secs=F.lit(delay_s))).drop("__all", "__seen")
+
+
+def late_searches(normalized: DataFrame, delay_s: int = 20, chunk_s: int = 60) -> DataFrame:
+    """Rows at or behind the watermark, which a live job would drop as late."""
+    late = with_watermark(normalized, delay_s, chunk_s).where(F.col("ts") <= F.col("watermark"))
     return late.select(
         "ts",
         "geo",

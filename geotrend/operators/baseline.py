@@ -64,47 +64,50 @@ def span_of(alpha: float) -> int:
 
 
 def ema_at(readers: DataFrame, terms: DataFrame, alpha: float) -> DataFrame:
-    """``readers`` (geo, keyword, step, ...) with the keyword's ``ema`` at that step, 0 before its first count.
+    """``readers`` (geo, keyword, step, ...) with the keyword's ``ema`` at that step, 0 before its first count."""
+    return _decayed_sums(_one_stream(readers, terms), ("geo", "keyword"), F.lit(1.0 - alpha), F.lit(span_of(alpha)))
+
+
+def _one_stream(readers: DataFrame, terms: DataFrame) -> DataFrame:
+    rows = readers.withColumn("_reads", F.lit(1)).unionByName(terms.withColumn("_reads", F.lit(0)), allowMissingColumns=True)
+    return rows.repartition("geo", "keyword")  # one exchange serves all windows that follow
+
+
+def _decayed_sums(rows: DataFrame, keys: tuple[str, ...], kept: Column, span: Column) -> DataFrame:
+    """The readers among ``rows`` with the sum of all terms so far, each times ``kept`` for every step since.
 
     Sums of growing powers would overflow on long histories, so steps are cut into spans. Each
     span is summed on its own and takes over the value at the end of the one before.
     """
-    span, q = F.lit(span_of(alpha)), F.lit(1.0 - alpha)
-    rows = (
-        readers.withColumn("_reads", F.lit(1))
-        .unionByName(terms.withColumn("_reads", F.lit(0)), allowMissingColumns=True)
-        .withColumn("_span", F.floor(F.col("step") / span))
-        .repartition("geo", "keyword")  # one exchange serves both windows
-    )
+    rows = rows.withColumn("_span", F.floor(F.col("step") / span))
     place = F.col("step") - F.col("_span") * span
-    in_span = Window.partitionBy("geo", "keyword", "_span").orderBy("step", "_reads").rowsBetween(Window.unboundedPreceding, 0)
-    of_keyword = Window.partitionBy("geo", "keyword").orderBy("_span", "step", "_reads")
-    before = F.struct(F.lag("_own").over(of_keyword).alias("ema"), F.lag("step").over(of_keyword).alias("step"))
+    in_span = Window.partitionBy(*keys, "_span").orderBy("step", "_reads").rowsBetween(Window.unboundedPreceding, 0)
+    in_all = Window.partitionBy(*keys).orderBy("_span", "step", "_reads")
+    before = F.struct(F.lag("_own").over(in_all).alias("ema"), F.lag("step").over(in_all).alias("step"))
+    carried = F.col("_before.ema") * F.pow(kept, F.col("step") - F.col("_before.step"))
     return (
-        rows.withColumn("_own", F.pow(q, place) * F.coalesce(F.sum(F.col("term") / F.pow(q, place)).over(in_span), F.lit(0.0)))
+        rows.withColumn("_own", F.pow(kept, place) * F.coalesce(F.sum(F.col("term") / F.pow(kept, place)).over(in_span), F.lit(0.0)))
         .withColumn("_before", before)
         .withColumn("_before", F.first("_before").over(in_span))
         .where(F.col("_reads") == 1)
-        .withColumn("ema", F.col("_own") + _carried(F.col("_before"), q))
+        .withColumn("ema", F.col("_own") + F.coalesce(carried, F.lit(0.0)))
         .drop("_reads", "_span", "_own", "_before", "term")
     )
 
 
-def _carried(before: Column, q: Column) -> Column:
-    return F.coalesce(before["ema"] * F.pow(q, F.col("step") - before["step"]), F.lit(0.0))
+def _steps_in_use(terms: DataFrame, steps: DataFrame) -> DataFrame:
+    """(geo, keyword, first_step, step): every step of a cell from the keyword's first count on."""
+    last_step = steps.groupBy("geo").agg(F.max("step").alias("last_step"))
+    first = terms.groupBy("geo", "keyword").agg(F.min("step").alias("first_step"))
+    every = F.sequence(F.greatest(F.col("first_step"), F.lit(SEED_STEP + 1)), F.col("last_step"))
+    return first.join(last_step, "geo").select("geo", "keyword", "first_step", F.explode(every).alias("step"))
 
 
 def keyword_ema(long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
     """(geo, window_end, keyword, ema) at every step of every keyword the cell has seen."""
     steps = cell_steps(long_counts, seeds)
     terms = counted(long_counts, steps, alpha, seeds)
-    last_step = steps.groupBy("geo").agg(F.max("step").alias("last_step"))
-    first = terms.groupBy("geo", "keyword").agg(F.min("step").alias("first_step"))
-    grid = first.join(last_step, "geo").select(
-        "geo",
-        "keyword",
-        F.explode(F.sequence(F.greatest(F.col("first_step"), F.lit(SEED_STEP + 1)), F.col("last_step"))).alias("step"),
-    )
+    grid = _steps_in_use(terms, steps).drop("first_step")
     return ema_at(grid, terms, alpha).join(steps, ["geo", "step"]).select("geo", "window_end", "keyword", "ema")
 
 
@@ -152,6 +155,40 @@ def final_baseline(long_counts: DataFrame, alpha: float, seeds: DataFrame | None
     )
 
 
+def backtest_alphas(long_counts: DataFrame, size_s: int, alphas: tuple[float, ...]) -> DataFrame:
+    """(alpha, forecasts, mae, rmse): how well the EMA foretells later counts, for several alphas in one pass.
+
+    A row of ``keyword_ema`` is forecast by the keyword's EMA at the cell's latest step that ends
+    by the start of the row's window, so that no search counts on both sides. Where the keyword
+    has no EMA yet at that step, there is no forecast.
+    """
+    steps = cell_steps(long_counts)
+    # On each cell's time axis: the latest step that had ended when a step's window began.
+    begun = (F.col("window_end") - F.make_dt_interval(secs=F.lit(size_s))).alias("at")
+    axis = steps.select("geo", begun, F.col("step").alias("target"), F.lit(1).alias("kind")).unionByName(
+        steps.select("geo", F.col("window_end").alias("at"), "step", F.lit(0).alias("kind")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("geo").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    known = axis.withColumn("known", F.last("step", ignorenulls=True).over(so_far)).where("kind = 1").select("geo", F.col("target").alias("step"), "known")
+
+    terms = counted(long_counts, steps, 1.0)
+    actual = terms.withColumnRenamed("term", "actual")
+    forecasts = (
+        _steps_in_use(terms, steps)
+        .join(known.where(F.col("known").isNotNull()), ["geo", "step"])
+        .where(F.col("known") >= F.col("first_step"))
+        .join(actual, ["geo", "keyword", "step"], "left")
+        .select("geo", "keyword", F.col("known").alias("step"), F.coalesce("actual", F.lit(0.0)).alias("actual"))
+    )
+    settings = F.array(*(F.struct(F.lit(float(a)).alias("alpha"), F.lit(span_of(a)).alias("span")) for a in alphas))
+    rows = _one_stream(forecasts, terms).select("*", F.inline(settings))
+    found = _decayed_sums(rows, ("geo", "keyword", "alpha"), 1 - F.col("alpha"), F.col("span"))
+    error = F.col("actual") - F.col("alpha") * F.col("ema")
+    return found.groupBy("alpha").agg(
+        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 def latest_seeds(baseline_state: DataFrame) -> DataFrame:
     """One saved value per (geo, keyword): the greatest window_end, then the greatest ema."""
     return baseline_state.groupBy("geo", "keyword").agg(
@@ -201,3 +238,22 @@ LATEST_BASELINE_JOIN_SQL = (
     f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, cnt, ema_window_end, ema FROM joined"
 )
 TREND_SCORES_SQL = f"WITH RECURSIVE {SCORES_CTE_SQL} SELECT geo, window_end, keyword, score FROM scores"
+
+EMA_ALPHA_BACKTEST_SQL = f"""WITH RECURSIVE {SCORES_CTE_SQL},
+alphas AS (SELECT unnest([0.05, 0.1, 0.2, 0.3, 0.5])::DOUBLE AS alpha),
+targets AS (
+    SELECT f.geo, f.keyword, s.window_end, coalesce(l.cnt, 0) AS actual, f.first_step,
+           (SELECT max(p.step) FROM steps p WHERE p.geo = s.geo AND p.window_end <= s.window_end - INTERVAL 2 HOUR) AS known
+    FROM steps s
+    JOIN first_steps f ON f.geo = s.geo AND s.step >= f.first_step
+    LEFT JOIN long_counts l ON l.geo = s.geo AND l.window_end = s.window_end AND l.keyword = f.keyword
+),
+errors AS (
+    SELECT a.alpha, t.actual - a.alpha * sum(o.cnt * pow(1 - a.alpha, t.known - o.step)) AS error
+    FROM targets t
+    JOIN occurrences o ON o.geo = t.geo AND o.keyword = t.keyword AND o.step <= t.known
+    CROSS JOIN alphas a
+    WHERE t.known >= t.first_step
+    GROUP BY a.alpha, t.geo, t.keyword, t.window_end, t.actual
+)
+SELECT alpha, count(*) AS forecasts, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse FROM errors GROUP BY alpha"""

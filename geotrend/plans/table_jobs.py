@@ -21,13 +21,18 @@ from geotrend.operators import reports as Rep
 from geotrend.operators import searches as S
 from geotrend.operators import snapshots as Snap
 from geotrend.operators import windows as W
+from geotrend.operators.aliases import keyword_aliases as aliases
+from geotrend.operators.episodes import trend_episodes as episodes
+from geotrend.operators.user_support import trend_user_support as support
 from geotrend.plans import jobs as Jobs
 from geotrend.plans import trending as P
-from geotrend.session import scratch_path
+from geotrend.plans.late_impact import compare_without_late
+from geotrend.session import scratch_path, stored
 from geotrend.sources import messages as M
 from geotrend.sources import tables as T
 
 DEFAULTS = TrendParams()
+BACKTEST_ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.5)
 
 
 def _normalized(spark: SparkSession, tables_dir: str, params: TrendParams = DEFAULTS) -> DataFrame:
@@ -202,6 +207,28 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Rep.quarantine_summary(raw, S.validate_searches(raw, DEFAULTS))
 
 
+def trend_user_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    kept = stored(_kept(spark, tables_dir), spark, "kept")
+    return support(P.trending_from_kept(kept, DEFAULTS), kept, DEFAULTS)
+
+
+def keyword_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aliases(_kept(spark, tables_dir))
+
+
+def trend_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return episodes(_scores(spark, tables_dir), DEFAULTS.short_slide_s)
+
+
+def ema_alpha_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = stored(baseline_window_counts(spark, tables_dir), spark, "baseline-counts")
+    return B.backtest_alphas(counts, DEFAULTS.long_size_s, BACKTEST_ALPHAS)
+
+
+def late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare_without_late(_normalized_with_arrival(spark, tables_dir), DEFAULTS)
+
+
 # ---------------------------------------------------------------- store and baseline
 
 def trend_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,6 +297,11 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.message_quarantine(T.search_messages(spark, tables_dir), DEFAULTS)
 
 
+def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the search log as a topic table that live jobs can read, and returns that."""
+    return stored(M.encode_search_messages(T.search_log(spark, tables_dir)), spark, "replayed-messages")
+
+
 def window_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     normalized = _normalized_with_arrival(spark, tables_dir)
     cutoff = F.timestamp_seconds(F.lit(1_741_564_800))  # 2025-03-10 00:00:00 UTC

@@ -70,3 +70,9 @@ def checkpoint(df, spark: SparkSession):
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
+
+def stored(df, spark: SparkSession, name: str):
+    """``df`` written to the shared folder and read again, for results that several branches use."""
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,6 +15,8 @@ from geotrend.operators import ranking as R
 from geotrend.operators import reports as Rep
 from geotrend.operators import searches as S
 from geotrend.operators import windows as W
+from geotrend.operators.episodes import TREND_EPISODES_SQL
+from geotrend.operators.user_support import TREND_USER_SUPPORT_SQL
 from geotrend.plans import table_jobs as J
 
 CASES = {
@@ -48,6 +50,9 @@ CASES = {
     "baseline_gaps": Rep.BASELINE_GAPS_SQL,
     "keyword_movement_summary": Rep.KEYWORD_MOVEMENT_SUMMARY_SQL,
     "keyword_spread": Rep.KEYWORD_SPREAD_SQL,
+    "trend_user_support": TREND_USER_SUPPORT_SQL,
+    "trend_episodes": TREND_EPISODES_SQL,
+    "ema_alpha_backtest": B.EMA_ALPHA_BACKTEST_SQL,
     "late_searches_by_arrival": A.LATE_SEARCHES_BY_ARRIVAL_SQL,
     "dedup_searches_arrival_order": A.DEDUP_SEARCHES_ARRIVAL_ORDER_SQL,
 }
