@@ -17,6 +17,8 @@ from geotrend.operators import snapshots as Snap
 from geotrend.operators.dedup import dedup_searches
 from geotrend.operators.searches import normalize_searches, validate_searches
 from geotrend.operators.windows import window_counts
+from geotrend.plans.trending import trending_from_kept
+from geotrend.session import stored
 from geotrend.sinks.versioned import changes_since, read_current, read_log, write_change, write_version
 from geotrend.sources.tables import (
     BASELINE_STATE_SCHEMA,
@@ -146,7 +148,18 @@ def merge_window_counts(
 
 # ---------------------------------------------------------------- resumed runs
 
-def resume_seeds(baseline_state: DataFrame, store: DataFrame, params: TrendParams = TrendParams()):
-    """EMA seeds and previous lists for a run that continues an earlier one."""
-    return B.latest_seeds(baseline_state), Snap.seed_lists(store, params.key_prefix, params.precision)
+def resume(
+    spark: SparkSession, searches: DataFrame, baseline_root: str, store_root: str, params: TrendParams = TrendParams()
+) -> DataFrame:
+    """Lists of normalized ``searches`` that go on from a saved baseline and the store's last lists.
 
+    Afterwards both tables hold the state at the end of this run, so that the next one can go on from there.
+    """
+    seeds = B.latest_seeds(read_baseline(spark, baseline_root))
+    seed_lists = Snap.seed_lists(read_store(spark, store_root), params.key_prefix, params.precision)
+    kept = stored(dedup_searches(searches, params.dedup_ttl_s), spark, "kept")
+    lists = stored(trending_from_kept(kept, params, seeds, seed_lists), spark, "lists")
+    upsert_store(spark, store_root, Snap.publish_snapshots(lists, params.key_prefix))
+    counts = window_counts(kept, params.long_size_s, params.long_slide_s)
+    upsert_baseline(spark, baseline_root, B.final_baseline(counts, params.alpha, seeds))
+    return lists

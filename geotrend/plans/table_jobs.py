@@ -272,12 +272,11 @@ def baseline_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_searches_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.trending_searches(
-        T.search_log(spark, tables_dir),
-        DEFAULTS,
-        seeds=B.latest_seeds(T.baseline_state(spark, tables_dir)),
-        seed_lists=Snap.seed_lists(T.trend_store(spark, tables_dir), DEFAULTS.key_prefix, DEFAULTS.precision),
-    )
+    """Continues from the saved baseline and the store, and brings copies of both up to date."""
+    baseline_root, store_root = scratch_path(spark, "baseline"), scratch_path(spark, "store")
+    Jobs.seed_table(T.baseline_state(spark, tables_dir), baseline_root)
+    Jobs.seed_table(T.trend_store(spark, tables_dir), store_root)
+    return Jobs.resume(spark, _normalized(spark, tables_dir), baseline_root, store_root, DEFAULTS)
 
 
 # ---------------------------------------------------------------- ingest and messages
