@@ -8,6 +8,9 @@ hold one of the set's first words (prefix filter). A line must also have enough
 filter), and enough of the set still to come where the first shared word stands (positional
 filter). The filters rule out nothing that meets the threshold.
 
+Short notices of different licences may differ in a single word. The words that name a licence
+must therefore all be there, whatever the share of the others.
+
 The notices are a fixed short list, so they travel with the tasks.
 """
 
@@ -34,14 +37,21 @@ NOTICES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2.0",
+    "released under the apache license": "apache",
+    "released under the bsd license": "bsd",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
+    "subject to the terms of the eclipse public license": "epl",
     "licensed under the gnu general public license": "gpl",
+    "licensed under the gnu lesser general public license": "lgpl",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "this work is licensed under a creative commons attribution license": "cc-by",
     "this is free and unencumbered software released into the public domain": "public-domain",
 }
 
+#: Words that tell one licence from another.
+NAMES = ("apache", "bsd", "commons", "eclipse", "gnu", "lesser", "mit", "mozilla", "nc", "unencumbered")
+
 FOUND_SCHEMA = (
     "doc_id bigint, n_words bigint, phrases array<struct<label: string, start: bigint>>, "
     "notices array<struct<label: string, containment: double>>"
@@ -67,6 +77,8 @@ class _Template:
     needed: int
     #: Words of the notice, repeated ones included.
     length: int
+    #: Places of the words that name the licence.
+    names: np.ndarray
 
 
 def find_licenses(
@@ -74,12 +86,13 @@ def find_licenses(
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
     containment: float = CONTAINMENT,
+    names: tuple[str, ...] = NAMES,
 ) -> DataFrame:
     """One row per row of docs (doc_id, text): its words, places of phrases and labels of notices.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, without regard to ASCII
     case. phrases lists every place, in order of start; notices has each label once, with the
-    best containment of any line or run of words. A null text is empty. Other columns are ignored.
+    best containment of any line or run of words that holds all names of the notice. A null text is empty. Other columns are ignored.
     """
     wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_words_of, notices)]))
 
@@ -98,7 +111,8 @@ def find_licenses(
     templates = []
     for text, label in notices.items():
         ranks = np.sort(rank[np.searchsorted(wanted, np.unique(_words_of(text)))])
-        templates.append(_Template(label, ranks, int(np.ceil(containment * len(ranks) - 1e-9)), len(_words_of(text))))
+        named = np.array([rank[np.searchsorted(wanted, _words_of(word)[0])] for word in text.split() if word in names], np.int64)
+        templates.append(_Template(label, ranks, int(np.ceil(containment * len(ranks) - 1e-9)), len(_words_of(text)), named))
     sequences = [(label, _words_of(phrase)) for phrase, label in phrases.items()]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +178,7 @@ def _notices(raw: np.ndarray, words: Words, wanted: np.ndarray, rank: np.ndarray
             if to_come < template.needed:
                 continue
             shared = int(np.isin(template.ranks, held).sum())
-            if shared >= template.needed:
+            if shared >= template.needed and np.isin(template.names, held).all():
                 found = best[text_of_line[int(lines[begins[k]])]]
                 found[template.label] = max(found.get(template.label, 0.0), shared / size)
         for k, shared in zip(*_in_runs(at, rank[place[at]], words.first[text], template)):
@@ -191,4 +205,7 @@ def _in_runs(at: np.ndarray, ranks: np.ndarray, first: np.ndarray, template: _Te
     begin = np.maximum(np.maximum(last + 1, at - template.length + 1), first)
     shared = np.searchsorted(np.sort(begin), begin, side="right") - np.searchsorted(at, begin)
     enough = shared >= template.needed
+    for name in template.names:
+        named = np.append(-1, at[ranks == name])
+        enough &= named[np.searchsorted(named, at, side="right") - 1] >= np.maximum(at - template.length + 1, first)
     return mine[enough], shared[enough]

@@ -41,6 +41,8 @@ FEATURES = {
     "repeated_line_share": 0.15,
     "repeated_word_share": 0.15,
 }
+#: Estimates of up to so many groups, of 200 bytes each, are sent to every executor.
+BROADCAST_GROUPS = 100_000
 _PAIRS = list(combinations_with_replacement(range(len(FEATURES)), 2))
 _GROUP = ("group", "wider", "level")
 _SOURCE = lambda: F.to_json(F.array("lang", "source"))
@@ -139,7 +141,7 @@ def _with_features(stats: DataFrame) -> DataFrame:
     middle = _stored(_drawn(middle, [f"_mid_{f}" for f in FEATURES]))
     # The mean over a few words says little: fifty words count half.
     weight = {f: F.lit(1.0) if f == "log_words" else F.col("n_words") / (F.col("n_words") + 50) for f in FEATURES}
-    return stats.join(middle, "peers").withColumns({f: (F.col(f) - F.col(f"_mid_{f}")) * weight[f] for f in FEATURES})
+    return _beside(stats, middle, "peers").withColumns({f: (F.col(f) - F.col(f"_mid_{f}")) * weight[f] for f in FEATURES})
 
 
 def _in_groups(texts: DataFrame) -> DataFrame:
@@ -169,16 +171,16 @@ def _with_distance(texts: DataFrame) -> DataFrame:
     rated = members.withColumn("_far", sum((F.col(f) / s) ** 2 for f, s in FEATURES.items()))
     for _ in range(STEPS):
         reach = _stored(rated.groupBy("group").agg(F.percentile_approx("_far", CORE_SHARE, 1000).alias("_reach")))
-        core = rated.join(reach, "group").where(F.col("_far") <= F.col("_reach"))
-        rated = members.join(_whitened(_spread(core), "group"), "group").withColumn("_far", _distance())
+        core = _beside(rated, reach, "group").where(F.col("_far") <= F.col("_reach"))
+        rated = _beside(members, _whitened(_spread(core), "group"), "group").withColumn("_far", _distance())
     typical = _stored(rated.groupBy(*_GROUP).agg(F.count("*").alias("n_group"), F.percentile_approx("_far", 0.5, 1000).alias("_typical")))
     # The core varies less than its group, so the last estimates are taken from all texts that aren't outliers to it.
     reach = CUTOFF * F.greatest(F.col("_typical") / _MEDIAN_SQUARED, F.lit(1.0))
-    inner = rated.join(typical.select("group", reach.alias("_reach")), "group").where(F.col("_far") <= F.col("_reach"))
+    inner = _beside(rated, typical.select("group", reach.alias("_reach")), "group").where(F.col("_far") <= F.col("_reach"))
     estimates = _spread(inner).join(typical, "group")
     means, spreads = [f"_mean{i}" for i in range(len(FEATURES))], ["_cov%d%d" % pair for pair in _PAIRS]
     drawn = _stored(_drawn(estimates, means + spreads))
-    return texts.join(_whitened(drawn, "peers"), "peers").withColumn("distance", _distance())
+    return _beside(texts, _whitened(drawn, "peers"), "peers").withColumn("distance", _distance())
 
 
 def _spread(texts: DataFrame) -> DataFrame:
@@ -191,6 +193,15 @@ def _spread(texts: DataFrame) -> DataFrame:
     return _stored(spread.withColumns({f"_cov{i}{i}": F.col(f"_cov{i}{i}") + F.lit(s * s) for i, s in enumerate(FEATURES.values())}))
 
 
+def _beside(texts: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Joins the estimates of each text's group.
+
+    One group may hold all texts, so these stay where they are. Only beyond BROADCAST_GROUPS are both
+    sides dealt by group, and then Spark splits the large ones.
+    """
+    return texts.join(F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups, key)
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared folder so that later steps don't compute them again."""
     path = scratch_path(rows.sparkSession, "text-quality")

@@ -33,26 +33,30 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 _NAMES = "password|passwd|secret|token|key"
+#: What the keys of some services begin with, and words before numbers that name a thing.
+_PREFIXES = "gh[opsu]_|github_pat_|glpat-|sk_(?:live_|test_)?|pk_(?:live_|test_)?|xox[abp]-"
+_THINGS = "order|invoice|score|ticket|case|item|part|model|version|count|result|room|lot"
 _BANK = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?+"
 #: Groups of phone numbers without a country code, of ID numbers and of bank accounts.
 _GROUPED = (
     r"\([0-9]{2,5}\) ?[0-9]{3,4}[ .-]?[0-9]{3,5}",
-    r"(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}",
+    r"(?:1[ .-])?[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}",
     r"0[0-9]{2,4}[ /-][0-9]{5,8}",
     r"0[0-9](?:[ .-][0-9]{2}){4}",
     r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}",
     _BANK,
 )
 GENERATORS = (
-    r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+",
+    rf"(?<![A-Za-z0-9_])(?:{_PREFIXES})?+(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{{12,}}+",
     rf"""(?i)(?<=(?:{_NAMES})["' ]{{0,2}}[=:]["' ]{{0,3}})[^\s"'=:]{{8,}}+""",
     r"(?<![A-Za-z0-9+])\(?[0-9]{1,5}+\)?(?:[ ./-]?[0-9]{2,8}+){1,5}+(?![A-Za-z0-9])",
     rf"(?<![A-Za-z0-9]){_BANK}(?![A-Za-z0-9])",
 )
 _CONTEXT = 24
 
-EXAMPLES = 8000
-TREES = 12
+EXAMPLES = 15_500
+EXAMPLE_KINDS = 31
+TREES = 20
 PRECISION = 0.995
 
 
@@ -119,12 +123,13 @@ def _features(hit: Column, before: Column) -> dict[str, Column]:
         "changes": F.size(F.regexp_extract_all(hit, F.lit("[A-Za-z][0-9]|[0-9][A-Za-z]"), 0)) / length,
         "named": before.rlike(rf"(?i)(?:{_NAMES})[^A-Za-z0-9]*$").cast("double"),
         "grouped": hit.rlike(f"^(?:{'|'.join(_GROUPED)})$").cast("double"),
-        "prefixed": hit.rlike("^(?:AKIA|ASIA|ghp_|sk_)").cast("double"),
+        "prefixed": hit.rlike(f"^(?:AKIA|ASIA|{_PREFIXES})").cast("double"),
+        "thing": before.rlike(rf"(?i)\b(?:{_THINGS})s?[^A-Za-z0-9]*$").cast("double"),
     }
 
 
 def _examples(spark: SparkSession) -> DataFrame:
-    """Candidates made by rule, with the characters before them; every other one is a secret."""
+    """Candidates made by rule, with the characters before them and whether they are secrets."""
     noise, i = F.sha2(F.col("id").cast("string"), 256), F.col("id")
     mixed = F.translate(noise, "0123456789abcdef", "AJKQ2ZXWNVBMRT5Y")
     word = F.translate(noise, "0123456789", "etaoinshrl")
@@ -148,8 +153,23 @@ def _examples(spark: SparkSession) -> DataFrame:
         ("a total of ", groups(((2, 3, 3), "$1 $2 $3")), 0),
         ("secret_access_key = ", F.substring(F.base64(F.unhex(noise)), 1, 40), 1),
         ("the key: ", F.concat(F.substring(word, 1, 7), F.lit("/"), F.substring(word, F.lit(8), size + 6)), 0),
+        ("pushed with ", F.concat(F.lit("ghp_"), F.substring(F.translate(noise, "0123abcdef", "KmQzXwvTGh"), 1, 36)), 1),
+        ("saved as ", F.concat(F.lit("IMG20250310"), F.substring(digits, 1, 6)), 0),
+        ("paid with ", F.concat(F.lit("sk_live_"), F.substring(F.translate(noise, "0123abcdef", "KmQzXwvTGh"), 1, 24)), 1),
+        ("the file ", F.concat(F.lit("sha256"), F.substring(word, F.lit(1), size + 6), F.substring(digits, 1, 1)), 0),
+        ("signed with ", F.concat(F.lit("ASIA"), F.substring(mixed, 1, 16)), 1),
+        ("trained on ", F.concat(F.substring(word, 1, 4), F.substring(digits, 1, 1), F.substring(word, 5, 4), F.substring(digits, 2, 2), F.substring(word, 9, 7), F.substring(digits, 4, 2)), 0),
+        ("reach me on ", groups(((3, 3, 4), "$1-$2-$3")), 1),
+        ("fixed by commit ", F.substring(noise, F.lit(1), size * 3 + 10), 0),
+        ("a secret: ", F.substring(mixed, F.lit(1), size + 14), 1),
+        ("your order ", groups(((3, 2, 4), "$1-$2-$3")), 0),
+        ("passwd: ", F.substring(mixed, F.lit(1), size + 9), 1),
+        ("invoice ", groups(((3, 3, 4), "$1-$2-$3")), 0),
+        ("about ", groups(((2, 3), "$1 $2")), 0),
+        ("ticket ", groups(((3, 2, 4), "$1-$2-$3")), 0),
+        ("the change ", F.substring(noise, F.lit(1), size % 4 + 12), 0),
     ]
-    pick = lambda k: reduce(lambda w, n: w.when(i % len(kinds) == n, kinds[n][k] if isinstance(kinds[n][k], Column) else F.lit(kinds[n][k])), range(1, len(kinds)), F.when(i % len(kinds) == 0, kinds[0][k] if isinstance(kinds[0][k], Column) else F.lit(kinds[0][k])))
+    pick = lambda k: reduce(lambda w, n: w.when(i % len(kinds) == n, kinds[n][k] if isinstance(kinds[n][k], Column) else F.lit(kinds[n][k])), range(1, len(kinds)), F.when(i % len(kinds) == 0, kinds[0][k] if isinstance(kinds[0][k], Column) else F.lit(kinds[0][k])))
     return spark.range(EXAMPLES).select(pick(0).alias("before"), pick(1).alias("hit"), pick(2).alias("secret"))
 
 
@@ -157,7 +177,7 @@ class SecretScore:
     """Boosted trees of two levels, and the score from which a candidate counts as a secret."""
 
     def __init__(self, names: list[str], x: np.ndarray, y: np.ndarray):
-        learn = np.arange(len(y)) // 16 % 4 < 3  # the rest, of all kinds, sets the threshold
+        learn = np.arange(len(y)) // EXAMPLE_KINDS % 4 < 3  # the rest, of all kinds, sets the threshold
         self.names, self.trees = names, []
         margin = np.zeros(len(y))
         for _ in range(TREES):
@@ -209,13 +229,13 @@ def _secret_spans(text: Column, score: SecretScore) -> Column:
     rated = F.transform(
         F.transform(candidates, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.struct(*(v.alias(k) for k, v in _features(x["hit"], x["before"]).items())).alias("features"))),
         lambda x: F.struct(score.of(x["features"]).alias("score"), x["start"].alias("start"), x["end"].alias("end")),
-    )
+    )
     chosen = F.array_distinct(F.transform(F.filter(rated, lambda x: x["score"] >= score.threshold), lambda x: _span(SECRET, x)))
     return F.when(text.rlike(rf"[0-9][A-Za-z]|[A-Za-z][0-9]|[0-9][) ./-]{{1,2}}[0-9]{{2}}|(?i)(?:{_NAMES})"), chosen.cast(_SPANS)).otherwise(_NO_SPANS())
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """docs with column spans: start, end (exclusive, in characters) and kind of each find in text, in order.
+def find_personal_data(docs: DataFrame, column: str = "spans") -> DataFrame:
+    """docs with the named column: start, end (exclusive, in characters) and kind of each find in text, in order.
 
     Spans of one kind may overlap those of another; a secret that overlaps a find by rule, or
     lies within another secret, is left out. A null text has none.
@@ -232,7 +252,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rank = lambda x: F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), x["kind"])
     found = F.concat("_rules", F.filter("_secrets", alone))
     order = F.sort_array(F.transform(found, lambda x: F.struct(x["start"].alias("start"), rank(x).alias("rank"), x.alias("span"))))
-    return out.withColumn("spans", F.transform(order, lambda x: x["span"])).drop("_rules", "_secrets")
+    return out.withColumn(column, F.transform(order, lambda x: x["span"])).drop("_rules", "_secrets")
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -248,5 +268,5 @@ def redact(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = lambda x: F.concat(F.array_join(x["parts"], ""), F.substring("text", x["at"] + 1, F.length("text")))
-    clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate("spans", start, add, rest))
-    return find_personal_data(docs.select(docs.columns)).withColumn("text", clean).select(docs.columns)
+    clean = F.when(F.size("_found") == 0, F.col("text")).otherwise(F.aggregate("_found", start, add, rest))
+    return find_personal_data(docs, "_found").withColumn("text", clean).select(docs.columns)

@@ -1,6 +1,6 @@
 import re
 
-from geotrend.llm.licenses import NOTICES, PHRASES, find_licenses
+from geotrend.llm.licenses import NAMES, NOTICES, PHRASES, find_licenses
 
 from tests.llm.conftest import ODD_TEXTS
 
@@ -41,7 +41,7 @@ def test_equals_brute_force(spark):
             length = len(notice.split())
             for block in lines + [all_words[k : k + length] for k in range(len(all_words))]:
                 share = len(set(notice.split()) & set(block)) / len(set(notice.split()))
-                if share >= 0.8:
+                if share >= 0.8 and set(notice.split()) & set(NAMES) <= set(block):
                     want[label] = max(share, want.get(label, 0))
         assert {n.label: n.containment for n in got[i].notices} == want, text
     assert find_licenses(docs.limit(0)).collect() == []
@@ -55,3 +55,18 @@ def test_wrapped_notices_are_found(spark):
     docs = spark.createDataFrame([("", i, t) for i, t in enumerate(texts.values())], SCHEMA)
     found = {r.doc_id: [n.label for n in r.notices] for r in find_licenses(docs).collect()}
     assert found == {i: [label] for i, label in enumerate(texts)}
+
+
+def test_similar_notices_keep_their_own_labels(spark):
+    labels = {
+        "Released under the Apache license": ["apache"],
+        "Released under the BSD license": ["bsd"],
+        "Released under the Zlib license": [],
+        "licensed under CC BY 4.0": [],
+        "subject to the terms of the Eclipse Public License": ["epl"],
+        "licensed under the Lesser General Public License": [],
+        "released under the license of MIT,\nthe school": ["mit"],
+    }
+    docs = spark.createDataFrame([("", i, t) for i, t in enumerate(labels)], SCHEMA)
+    found = {r.doc_id: [n.label for n in r.notices] for r in find_licenses(docs).collect()}
+    assert found == dict(enumerate(labels.values()))
