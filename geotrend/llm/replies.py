@@ -1,8 +1,9 @@
 """Conversations from reply trees, as training text with a loss mask.
 
-Messages answer other messages. From every message without an answer, self-joins climb to the
-first one, a few levels per job, so that only the paths' ids are carried. A tree's paths are
-ranked by the mean score of their messages, and each chosen one becomes one conversation.
+Messages answer other messages. Iterative self-joins find each message's 1st, 2nd, 4th, ...
+ancestor, twice as far each time, and with these jumps every message without an answer lists the
+whole path above it. So the number of joins grows with the logarithm of the depth. A tree's paths
+are ranked by the mean score of their messages, and each chosen one becomes one conversation.
 
 A conversation is a run of turns ``### role: text</turn>`` and a line end. A text that holds
 ``###`` or ``</turn>`` can't forge a turn: both are escaped, and read_turns restores them.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrend.session import scratch_path
+from geotrend.session import stored
 
 TURN_START, TURN_END = "### ", "</turn>\n"
 LEVELS_PER_JOB = 4
@@ -43,12 +44,49 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     first id that it has already passed. (tree_id, message_id) must be unique and not null.
     """
     spark = messages.sparkSession
-    steps = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))
+    steps = stored(messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).alias("score")), spark, "replies")
     answered = steps.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
-    above = steps.select("tree_id", *(F.col(c).alias(f"_{c}") for c in ("message_id", "parent_id", "score")))
-    rising = steps.join(answered, ["tree_id", "message_id"], "left_anti").select(
-        "tree_id", F.col("message_id").alias("leaf_id"), F.col("parent_id").alias("next"), F.array("message_id").alias("path"), "score"
+    leaves = steps.join(answered, ["tree_id", "message_id"], "left_anti")
+    largest = steps.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+
+    known = steps.select("tree_id", F.col("message_id").alias("up"))
+    jump = steps.select("tree_id", "message_id", F.col("parent_id").alias("up")).join(known, ["tree_id", "up"])
+    jumps: list[DataFrame] = []
+    while True:
+        jump = stored(jump, spark, "reply-jumps")
+        if 1 << len(jumps) >= largest or jump.isEmpty():
+            break
+        jumps.append(jump)
+        further = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_further"))
+        jump = jump.join(further, ["tree_id", "up"]).select("tree_id", "message_id", F.col("_further").alias("up"))
+
+    # Who has as many messages above as the tree holds runs into a circle.
+    in_circle = jump.select("tree_id", "message_id")
+    places = leaves.join(in_circle, ["tree_id", "message_id"], "left_anti").select(
+        "tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("height")
+    )
+    for k, jump in reversed(list(enumerate(jumps))):
+        here = F.struct("message_id", "height")
+        above = F.struct(F.col("up").alias("message_id"), (F.col("height") + (1 << k)).alias("height"))
+        both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, above))
+        places = places.join(jump, ["tree_id", "message_id"], "left").select("tree_id", "leaf_id", F.inline(both))
+    passed = F.sort_array(F.collect_list(F.struct((-F.col("height")).alias("place"), "message_id", "score")))
+    total = F.aggregate("_path", F.lit(0.0), lambda so_far, x: so_far + x["score"])
+    paths = (
+        places.join(steps.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
+        .groupBy("tree_id", "leaf_id")
+        .agg(passed.alias("_path"))
+        .select("tree_id", "leaf_id", F.transform("_path", lambda x: x["message_id"]).alias("path"), (total / F.size("_path")).alias("score"))
     )
+    circling = leaves.join(in_circle, ["tree_id", "message_id"], "left_semi")
+    return paths if circling.isEmpty() else paths.unionByName(_climbed(circling, steps))
+
+
+def _climbed(leaves: DataFrame, steps: DataFrame) -> DataFrame:
+    """Paths that run into a circle, found level by level until an id comes again."""
+    spark = steps.sparkSession
+    above = steps.select("tree_id", *(F.col(c).alias(f"_{c}") for c in ("message_id", "parent_id", "score")))
+    rising = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), F.col("parent_id").alias("next"), F.array("message_id").alias("path"), "score")
     done = None
     while True:
         for _ in range(LEVELS_PER_JOB):
@@ -64,9 +102,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
                     F.when(F.col("_new"), F.col("score") + F.col("_score")).otherwise(F.col("score")).alias("score"),
                 )
             )
-        path = scratch_path(spark, "reply-paths")
-        rising.write.parquet(path)
-        rising = spark.read.parquet(path)
+        rising = stored(rising, spark, "reply-paths")
         ended = rising.where(F.col("next").isNull())
         done = ended if done is None else done.unionByName(ended)
         rising = rising.where(F.col("next").isNotNull())
@@ -128,7 +164,8 @@ def learned_texts(formatted: Column, loss_spans: Column) -> Column:
 def messages_of_turns(conversations: DataFrame) -> DataFrame:
     """Plain conversations (conv_id, turn, role, text) as reply trees in which each turn answers the one before.
 
-    Rows of one turn number follow each other in order of role and text.
+    Rows of one turn number follow each other in order of role and text. Conversations without an
+    id can't be told apart and are left out by format_conversations.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order).cast("bigint")
