@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrend.llm.tokens import text_slices
-from geotrend.llm.words import LOWER_ASCII, SPACED, Words, mix, run_hashes, runs_within, split_words, text_buffer
+from geotrend.llm.words import LOWER_ASCII, SPACED, Words, give_back_memory, mix, run_hashes, runs_within, split_words, text_buffer
 from geotrend.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -243,6 +243,8 @@ def _exact_links(docs: DataFrame, families: DataFrame, length: int, percent: int
             shingles, offsets = shingle_sets(_split(batch.column(1)), length)
             packed = pa.array([shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), packed], ["doc_id", "family", "blocks", "shingles"])
+            del shingles, packed
+            give_back_memory()
 
     sets = _rows_of(docs.select("doc_id", "text"), members).join(members, "doc_id").mapInArrow(
         to_sets, "doc_id bigint, family bigint, blocks int, shingles binary"

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotrend.llm.tokens import text_slices
 from geotrend.llm.words import IDENTITY, LOWER_ASCII, mix, split_words, text_buffer
 from geotrend.session import scratch_path
 
@@ -183,13 +184,8 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     """
 
     def slices(batches: Iterator[pa.RecordBatch], bounds: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        for batch in batches:
-            _, offsets = text_buffer(batch.column(1))
-            a = 0
-            while a < len(batch):
-                b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + SLICE_BYTES, side="right")) - 1)
-                yield _phrase_keys(batch.column(0)[a:b], batch.column(1)[a:b], longest, bounds)
-                a = b
+        for langs, part in text_slices(batches, SLICE_BYTES):
+            yield _phrase_keys(langs, part, longest, bounds)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, places in slices(batches, np.zeros((2, 0), np.uint64)):

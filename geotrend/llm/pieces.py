@@ -21,7 +21,7 @@ from geotrend.llm.tokens import UnitEncoder, text_slices
 from geotrend.llm.words import hash_spans, text_buffer
 
 _UNKNOWN_PENALTY = 10.0
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _CELLS = 1 << 20  # scores held at once, over words, positions and piece lengths
 
 

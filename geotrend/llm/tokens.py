@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from geotrend.llm.words import SPACED, hash_spans, text_buffer
+from geotrend.llm.words import SPACED, give_back_memory, hash_spans, text_buffer
 
 SLICE_BYTES = 16 << 20
 #: Encoded units that a worker keeps between tasks; when there are more, it starts anew.
@@ -41,6 +41,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
             b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + size, side="right")) - 1)
             yield batch.column(0)[a:b], batch.column(1)[a:b]
             a = b
+        give_back_memory()
 
 
 class UnitEncoder(ABC):

@@ -7,6 +7,7 @@ a few vector operations for any run length.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,14 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw, offsets - start
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system; Python workers live on beside the executor between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 @dataclass
 class Words:
     """Words of the texts in one buffer, in order."""
