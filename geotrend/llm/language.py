@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.llm.tokens import text_slices
@@ -25,9 +25,11 @@ UNITS = 8
 STRETCH = 128
 TOGETHER = 1024
 
-#: Bound of the training sample: so many texts per language, and so many characters of each.
+#: Bound of the training sample: so many texts per language, and so many characters of each. Those
+#: of a longer text come from so many places that are spread over all of it.
 TEXTS_PER_LANGUAGE = 300
 TRAINING_CHARS = 1500
+TRAINING_PLACES = 6
 TRAINING_STRETCH = 48
 TRAINING_STEPS = 250
 TRAINING_BATCH = 128
@@ -148,6 +150,13 @@ class ByteTagger:
         return sums / np.maximum(sizes, 1)[:, None]
 
 
+def _spread_sample(text: Column) -> Column:
+    size = TRAINING_CHARS // TRAINING_PLACES
+    begin = lambda i: (F.floor(i * (F.length(text) - size) / (TRAINING_PLACES - 1)) + 1).cast("int")
+    places = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_PLACES - 1)), lambda i: F.substring(text, begin(i), F.lit(size)))
+    return F.when(F.length(text) <= TRAINING_CHARS, text).otherwise(F.array_join(places, "\n"))
+
+
 def train_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> ByteTagger:
     """A network for the values of column lang, learned from a bounded sample of labelled (doc_id, text, lang).
 
@@ -156,7 +165,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PE
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sample = (
-        rows.select("lang", F.row_number().over(order).alias("_place"), F.substring("text", 1, TRAINING_CHARS).alias("text"))
+        rows.select("lang", F.row_number().over(order).alias("_place"), _spread_sample(F.col("text")).alias("text"))
         .where(F.col("_place") <= texts_per_language)
         .orderBy("lang", "_place")
         .collect()

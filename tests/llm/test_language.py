@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from geotrend.llm import language
 from geotrend.llm.language import ByteTagger, identify_language, train_language_model
@@ -49,3 +50,11 @@ def test_held_out_accuracy_and_odd_texts(spark, monkeypatch):
     nothing = train_language_model(docs.limit(0))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
     assert identify_language(docs.limit(0), model).collect() == []
+
+
+def test_long_texts_are_sampled_from_all_places(spark):
+    text = "".join(f"{i:05d}" for i in range(2000))
+    rows = spark.createDataFrame([(text,), ("short",)], "text string").select(language._spread_sample(F.col("text")).alias("s")).collect()
+    parts = rows[0].s.split("\n")
+    assert rows[1].s == "short" and len(parts) == 6 and {len(p) for p in parts} == {250}
+    assert text.startswith(parts[0]) and text.endswith(parts[-1]) and all(p in text for p in parts)
