@@ -11,8 +11,8 @@ pass, linear in the number of rows: counts and the places where the EMA is read
 stream per (geo, keyword), and no keyword is expanded over the steps in which it is absent.
 Only ``keyword_ema``, whose output is vocabulary times steps, expands.
 
-Steps are numbered per cell over its distinct window ends, a short time axis. There the as-of
-join finds which step is the latest at each list window.
+Steps are numbered per cell over its distinct window ends, a short time axis. There each bucket
+of time learns which steps its windows can read, before the counts of a keyword come together.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrend.config import TrendParams
 from geotrend.operators.dedup import DEDUP_CTE_SQL
-from geotrend.operators.windows import window_counts_select_sql
+from geotrend.operators.windows import closing_windows, together, window_counts_select_sql
 
 SEED_STEP = 0
 
@@ -111,33 +112,85 @@ def keyword_ema(long_counts: DataFrame, alpha: float, seeds: DataFrame | None =
     return ema_at(grid, terms, alpha).join(steps, ["geo", "step"]).select("geo", "window_end", "keyword", "ema")
 
 
-def latest_baseline_join(
-    short_counts: DataFrame, long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None
-) -> DataFrame:
-    """Each list-window count with the keyword's EMA at the cell's latest step ending no later."""
-    steps = cell_steps(long_counts, seeds)
+def _marked_buckets(buckets: DataFrame, params: TrendParams, seeds: DataFrame | None) -> DataFrame:
+    """Bucket counts with ``marks`` (us, step): the cell's steps that the bucket's windows can touch, in order.
+
+    The first mark is the latest step that had ended at the bucket; step -1 stands for none.
+    """
+    size_s, slide_s = params.long_size_s, params.long_slide_s
+    cell_buckets = buckets.select("geo", "bucket").distinct()
+    b = F.col("bucket")
+    ks = F.sequence(F.floor((b - F.lit(size_s)) / F.lit(slide_s)) + F.lit(1), F.floor(b / F.lit(slide_s)))
+    ends = cell_buckets.select("geo", F.explode(ks).alias("k")).select(
+        "geo", F.timestamp_seconds(F.col("k") * F.lit(slide_s) + F.lit(size_s)).alias("window_end")
+    )
+    steps = cell_steps(ends, seeds).select("geo", F.unix_micros("window_end").alias("us"), "step")
+    axis = cell_buckets.select("geo", "bucket", (b * F.lit(1_000_000)).alias("us")).unionByName(steps, allowMissingColumns=True)
+    mark = F.when(F.col("step").isNotNull(), F.struct("us", "step"))
+    on_axis = Window.partitionBy("geo").orderBy("us")
+    reach = max(size_s, params.short_size_s) * 1_000_000
+    ended = F.last(mark, ignorenulls=True).over(on_axis.rangeBetween(Window.unboundedPreceding, 0))
+    none = F.struct(F.lit(None).cast("long").alias("us"), F.lit(SEED_STEP - 1).cast("long").alias("step"))
+    marks = F.concat(F.array(F.coalesce(ended, none)), F.collect_list(mark).over(on_axis.rangeBetween(1, reach)))
+    marked = axis.select("geo", "bucket", marks.alias("marks")).where(F.col("bucket").isNotNull())
+    return buckets.join(marked, ["geo", "bucket"])
+
+
+def windows_with_baseline(buckets: DataFrame, params: TrendParams, seeds: DataFrame | None = None) -> DataFrame:
+    """(geo, keyword, ema_us, ema, windows): list windows (end_s, cnt) that read the same EMA, in one row.
+
+    A window reads the keyword's EMA at the cell's latest step that ends no later than the window.
+    """
+    rows = _marked_buckets(buckets, params, seeds).withColumn("seed", F.lit(None).cast("double"))
+    if seeds is not None:
+        rows = rows.unionByName(seeds.select("geo", "keyword", F.col("ema").alias("seed")), allowMissingColumns=True)
+    closing = closing_windows(params.short_size_s, params.short_slide_s, params.bucket_s)
+    rows = together(rows, "geo", "keyword").select("geo", "keyword", "bucket", "cnt", "marks", "seed", closing.alias("windows"))
 
-    # Per cell: which step is the latest at each list window end (EMA first on ties).
-    list_ends = short_counts.select("geo", "window_end").distinct().withColumn("kind", F.lit(1))
-    step_ends = steps.select("geo", "window_end", "step", F.lit(0).alias("kind"))
-    w_cell = Window.partitionBy("geo").orderBy("window_end", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    latest_step = (
-        list_ends.unionByName(step_ends, allowMissingColumns=True)
-        .withColumn("as_of_step", F.last("step", ignorenulls=True).over(w_cell))
-        .withColumn("ema_window_end", F.last(F.when(F.col("kind") == 0, F.col("window_end")), ignorenulls=True).over(w_cell))
-        .where(F.col("kind") == 1)
-        .select("geo", "window_end", F.coalesce("as_of_step", F.lit(SEED_STEP - 1)).alias("step"), "ema_window_end")
+    none = F.lit(None).cast("array<struct<end_s:bigint,cnt:bigint>>")
+    entry = lambda step, reads, term, us, windows: F.struct(
+        step.alias("step"), F.lit(reads).alias("_reads"), term.cast("double").alias("term"), us.cast("long").alias("ema_us"), windows.alias("windows")
     )
-    rows = short_counts.join(latest_step, ["geo", "window_end"])
-    return ema_at(rows, counted(long_counts, steps, alpha, seeds), alpha).select(
-        "geo", "window_start", "window_end", "keyword", "cnt", "ema_window_end", "ema"
+    begun, ended = F.col("bucket") * F.lit(1_000_000), (F.col("bucket") + F.lit(params.long_size_s)) * F.lit(1_000_000)
+    holds = lambda m: (m["step"] > F.lit(SEED_STEP)) & (m["us"] > begun) & (m["us"] <= ended)
+    term = F.lit(float(params.alpha)) * F.col("cnt")
+    terms = F.transform(F.filter("marks", holds), lambda m: entry(m["step"], 0, term, F.lit(None), none))
+
+    def reader(m: Column, i: Column) -> Column:
+        after = F.get(F.col("marks"), i + F.lit(1))["us"]
+        at = lambda x: x["end_s"] * F.lit(1_000_000)
+        reads = lambda x: F.coalesce(at(x) >= m["us"], F.lit(True)) & F.coalesce(at(x) < after, F.lit(True))
+        return entry(m["step"], 1, F.lit(None), m["us"], F.filter("windows", reads))
+
+    readers = F.when(F.col("windows").isNotNull(), F.filter(F.transform("marks", reader), lambda r: F.size(r["windows"]) > 0))
+    seed = F.array(entry(F.lit(SEED_STEP).cast("long"), 0, F.col("seed"), F.lit(None), none))
+    stream = F.when(F.col("seed").isNotNull(), seed).otherwise(F.concat(terms, F.coalesce(readers, F.array().cast(ENTRIES))))
+    found = _decayed_sums(
+        rows.select("geo", "keyword", F.inline(stream)), ("geo", "keyword"), F.lit(1.0 - params.alpha), F.lit(span_of(params.alpha))
+    )
+    return found.select("geo", "keyword", "ema_us", "ema", "windows")
+
+
+ENTRIES = "array<struct<step:bigint,_reads:int,term:double,ema_us:bigint,windows:array<struct<end_s:bigint,cnt:bigint>>>>"
+
+
+def latest_baseline_join(windows: DataFrame) -> DataFrame:
+    """Each list-window count with the keyword's EMA at the cell's latest step ending no later."""
+    return windows.select(*(c for c in windows.columns if c != "windows"), F.inline("windows")).select(
+        "geo",
+        F.timestamp_seconds("end_s").alias("window_end"),
+        "keyword",
+        "cnt",
+        F.timestamp_micros("ema_us").alias("ema_window_end"),
+        "ema",
+        *(c for c in windows.columns if c == "part"),
     )
 
 
 def trend_scores(joined: DataFrame) -> DataFrame:
     """score = cnt - ema for every keyword of every list window; negative scores stay."""
     return joined.select(
-        "geo", "window_end", "keyword", (F.col("cnt").cast("double") - F.col("ema")).alias("score")
+        "geo", "window_end", "keyword", (F.col("cnt").cast("double") - F.col("ema")).alias("score"), *(c for c in joined.columns if c == "part")
     )
 
 

@@ -108,9 +108,9 @@ def dedup_epochs(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
 
 def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
     """Kept searches: the first of each (keyword, user_id) per cell epoch, with its time."""
-    # Repeats with the same second collapse map-side, before any shuffle.
-    searches = normalized.select("geo", "ts", "keyword", "user_id").distinct()
-    epochs = epoch_starts(searches.select("geo", "ts").distinct(), ttl_s)
+    # One exchange serves both the distinct searches and the join with their epochs.
+    searches = normalized.select("geo", "ts", "keyword", "user_id").repartition("geo", "ts").distinct()
+    epochs = epoch_starts(normalized.select("geo", "ts").distinct(), ttl_s)
     return (
         searches.join(epochs, ["geo", "ts"])
         .groupBy("geo", "epoch_start", "keyword", "user_id")

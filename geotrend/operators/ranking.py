@@ -9,6 +9,9 @@ ships more than ``n`` rows per task.
 Movement compares each list with the cell's previous list, however old: the
 list with the greatest earlier window_end. Each list is packed into one row, so that ``lag``
 over the cell's windows brings the previous list alongside, and the old ranking is looked up there.
+
+A cell's time is cut into parts, which spread over tasks. Counts move to their part before they
+are written out per window, and of the finished lists only the last of each part moves on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geotrend.config import RANK_BY_KEYWORD, RANK_BY_SCORE
 from geotrend.operators.baseline import SCORES_CTE_SQL, scores_cte_sql
+from geotrend.operators.windows import list_keys, part_of, together
 
 SCORE_DECIMALS = 9
 
@@ -36,11 +40,11 @@ def list_order(rank_by: str) -> list[Column]:
 
 def top_keywords(scores: DataFrame, n: int = 20, rank_by: str = RANK_BY_KEYWORD) -> DataFrame:
     """(geo, window_end, ranking, keyword, score): the first ``n`` per list, ranked from 0."""
-    w = Window.partitionBy("geo", "window_end").orderBy(*list_order(rank_by))
+    w = Window.partitionBy(*list_keys(scores)).orderBy(*list_order(rank_by))
     return (
         scores.withColumn("rn", F.row_number().over(w))
         .where(F.col("rn") <= F.lit(n))
-        .select("geo", "window_end", (F.col("rn") - 1).cast("int").alias("ranking"), "keyword", "score")
+        .select(*list_keys(scores), (F.col("rn") - 1).cast("int").alias("ranking"), "keyword", "score")
     )
 
 
@@ -61,15 +65,23 @@ def rank_changes(lists: DataFrame, seed_lists: DataFrame | None = None) -> DataF
     strictly earlier.
     """
     values = [name for name in ("ranking", "keyword", "score") if name in lists.columns]
-    packed = lists.groupBy("geo", "window_end").agg(F.collect_list(F.struct(*values)).alias("items"))
-    ranks = F.transform("items", lambda x: F.struct(x["keyword"].alias("keyword"), x["ranking"].cast("int").alias("ranking")))
-    previous = packed.withColumn("old", F.lag(ranks).over(Window.partitionBy("geo").orderBy("window_end")))
+    if "part" not in lists.columns:
+        lists = together(lists.withColumn("part", part_of(F.unix_seconds("window_end"))), "geo", "part")
+    # Said here, the same holds for both uses of the lists below, so that they share one exchange.
+    lists = lists.where(F.col("geo").isNotNull() & F.col("part").isNotNull())
+    packed = lists.groupBy("geo", "part", "window_end").agg(F.collect_list(F.struct(*values)).alias("items"))
+    last = packed.groupBy("geo", "part").agg(F.max_by("items", "window_end").alias("items"))
+    carried = last.select("geo", "part", F.lag("items").over(Window.partitionBy("geo").orderBy("part")).alias("carried"))
+    within = F.lag("items").over(Window.partitionBy("geo", "part").orderBy("window_end"))
+    ranks = lambda items: F.transform(items, lambda x: F.struct(x["keyword"].alias("keyword"), x["ranking"].cast("int").alias("ranking")))
+    old = ranks(F.coalesce("within", "carried"))
     if seed_lists is not None:
         seeds = seed_lists.groupBy("geo", F.col("window_end").alias("seed_end")).agg(
             F.collect_list(F.struct("keyword", F.col("ranking").cast("int").alias("ranking"))).alias("seed")
         )
-        earlier = F.when(F.col("seed_end") < F.col("window_end"), F.col("seed"))
-        previous = previous.join(seeds, "geo", "left").withColumn("old", F.coalesce("old", earlier))
+        carried = carried.join(seeds, "geo", "left")
+        old = F.coalesce(old, F.when(F.col("seed_end") < F.col("window_end"), F.col("seed")))
+    previous = packed.withColumn("within", within).join(carried, ["geo", "part"]).withColumn("old", old)
     items = previous.select("geo", "window_end", "old", F.explode("items").alias("x")).select("geo", "window_end", "old", "x.*")
     same = F.filter("old", lambda o: o["keyword"] == F.col("keyword"))
     return items.withColumn("prev_ranking", F.array_min(F.transform(same, lambda o: o["ranking"]))).select(

@@ -109,9 +109,12 @@ def keyword_first_seen(kept: DataFrame) -> DataFrame:
 
 
 def keyword_spread(trend: DataFrame) -> DataFrame:
-    """Per list window and keyword: how many cells list it and its best ranking there."""
+    """Per list window and keyword: how many cells list it and its best ranking there.
+
+    A cell lists a keyword once per window, so counting rows counts cells.
+    """
     return trend.groupBy("window_end", "keyword").agg(
-        F.count_distinct("geo").alias("cells"), F.min("ranking").cast("int").alias("best_ranking")
+        F.count("geo").alias("cells"), F.min("ranking").cast("int").alias("best_ranking")
     )
 
 

@@ -8,19 +8,24 @@ that contain them. The expensive pass over all searches is then one
 map-side-combined aggregation, and both the list windows and the baseline
 windows are cut from the same bucket counts.
 
+A keyword's windows are made only where its bucket counts already lie together,
+each by the last bucket in it, so no exchange ever carries a row per window.
+
 A window is [window_start, window_end) with window_start a multiple of the
 slide counted from the Unix epoch, so a search belongs to size/slide windows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrend.config import TrendParams
 from geotrend.operators.dedup import DEDUP_CTE_SQL
 
 WINDOW_COLUMNS = ("geo", "window_start", "window_end", "keyword", "cnt")
+PART_S = 6 * 3600
 
 
 def check_window(size_s: int, slide_s: int) -> None:
@@ -38,58 +43,92 @@ def bucket_counts(kept: DataFrame, bucket_s: int) -> DataFrame:
     )
 
 
-def windows_from_buckets(buckets: DataFrame, size_s: int, slide_s: int, bucket_s: int) -> DataFrame:
-    """Window counts from bucket counts; every bucket lies wholly inside or outside a window."""
+def together(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to ``spark.sql.shuffle.partitions`` tasks.
+
+    Rows multiply after this exchange. Left to itself, Spark would merge partitions by their
+    size before that, and the tasks would spill.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def closing_windows(size_s: int, slide_s: int, bucket_s: int) -> Column:
+    """Array of (end_s, cnt): a bucket row's windows that hold no later bucket of the keyword.
+
+    To be selected from bucket counts; every non-empty window appears in exactly one row.
+    """
     check_window(size_s, slide_s)
     if size_s % bucket_s or slide_s % bucket_s:
         raise ValueError("bucket grain must divide the window size and slide")
-    b = F.col("bucket")
-    first_k = F.floor((b - F.lit(size_s)) / F.lit(slide_s)) + F.lit(1)
-    last_k = F.floor(b / F.lit(slide_s))
-    expanded = buckets.select(
-        "geo", "keyword", "cnt", F.explode(F.sequence(first_k, last_k)).alias("k")
-    )
-    start = F.col("k") * F.lit(slide_s)
-    return (
-        expanded.groupBy("geo", "keyword", start.alias("start_s"))
-        .agg(F.sum("cnt").alias("cnt"))
-        .select(
-            "geo",
-            F.timestamp_seconds("start_s").alias("window_start"),
-            F.timestamp_seconds(F.col("start_s") + F.lit(size_s)).alias("window_end"),
-            "keyword",
-            F.col("cnt").cast("long").alias("cnt"),
+    by_time = Window.partitionBy("geo", "keyword").orderBy("bucket")
+    first_k = lambda b: F.floor((b - F.lit(size_s)) / F.lit(slide_s)) + F.lit(1)
+    first = first_k(F.col("bucket"))
+    last = F.least(F.floor(F.col("bucket") / F.lit(slide_s)), first_k(F.lead("bucket").over(by_time)) - F.lit(1))
+    near = F.collect_list(F.struct("bucket", "cnt")).over(by_time.rangeBetween(bucket_s - size_s, 0))
+
+    def window(k: Column) -> Column:
+        inside = lambda total, x: total + F.when(x["bucket"] >= k * F.lit(slide_s), x["cnt"]).otherwise(F.lit(0))
+        return F.struct(
+            (k * F.lit(slide_s) + F.lit(size_s)).alias("end_s"), F.aggregate(near, F.lit(0).cast("long"), inside).alias("cnt")
         )
+
+    return F.when(first <= last, F.transform(F.sequence(first, last), window))
+
+
+def part_of(end_s: Column) -> Column:
+    return F.floor((end_s - F.lit(1)) / F.lit(PART_S))
+
+
+def by_part(windows: DataFrame) -> DataFrame:
+    """Rows with an array ``windows`` (end_s, ...), brought together by cell and part of its time (``part``)."""
+    parts = F.array_distinct(F.transform("windows", lambda x: part_of(x["end_s"])))
+    inside = F.filter("windows", lambda x: part_of(x["end_s"]) == F.col("part")).alias("windows")
+    others = [c for c in windows.columns if c != "windows"]
+    return together(windows.select("*", F.explode(parts).alias("part")).select(*others, "part", inside), "geo", "part")
+
+
+def list_keys(rows: DataFrame) -> list[str]:
+    """What tells lists apart: with its ``part``, rows that already lie together needn't move."""
+    return ["geo", "part", "window_end"] if "part" in rows.columns else ["geo", "window_end"]
+
+
+def windows_from_buckets(buckets: DataFrame, size_s: int, slide_s: int, bucket_s: int) -> DataFrame:
+    """Window counts from bucket counts; every bucket lies wholly inside or outside a window."""
+    windows = closing_windows(size_s, slide_s, bucket_s).alias("windows")
+    return together(buckets, "geo", "keyword").select("geo", "keyword", windows).select("geo", "keyword", F.inline("windows")).select(
+        "geo",
+        F.timestamp_seconds(F.col("end_s") - F.lit(size_s)).alias("window_start"),
+        F.timestamp_seconds("end_s").alias("window_end"),
+        "keyword",
+        "cnt",
     )
 
 
 def window_counts(kept: DataFrame, size_s: int, slide_s: int) -> DataFrame:
     """(geo, window_start, window_end, keyword, cnt) for every window with cnt > 0."""
     check_window(size_s, slide_s)
-    import math
-
     grain = math.gcd(size_s, slide_s)
     return windows_from_buckets(bucket_counts(kept, grain), size_s, slide_s, grain)
 
 
-def list_and_baseline_counts(kept: DataFrame, params: TrendParams) -> tuple[DataFrame, DataFrame]:
-    """Short (list) and long (baseline) window counts cut from one bucket aggregation."""
-    buckets = bucket_counts(kept, params.bucket_s)
-    short = windows_from_buckets(buckets, params.short_size_s, params.short_slide_s, params.bucket_s)
-    long = windows_from_buckets(buckets, params.long_size_s, params.long_slide_s, params.bucket_s)
-    return short, long
-
-
 def keyword_counts(kept: DataFrame) -> DataFrame:
     """Kept searches per (geo, keyword) over the whole input."""
     return kept.groupBy("geo", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def window_count_maps(counts: DataFrame) -> DataFrame:
+def window_count_maps(kept: DataFrame, size_s: int, slide_s: int) -> DataFrame:
     """One (geo, window) row whose ``counts`` maps each keyword to its count."""
-    return counts.groupBy("geo", "window_start", "window_end").agg(
+    grain = math.gcd(size_s, slide_s)
+    buckets = together(bucket_counts(kept, grain), "geo", "keyword")
+    windows = buckets.select("geo", "keyword", closing_windows(size_s, slide_s, grain).alias("windows"))
+    return by_part(windows).select("geo", "part", "keyword", F.inline("windows")).groupBy("geo", "part", "end_s").agg(
         F.map_from_entries(F.collect_list(F.struct("keyword", "cnt"))).alias("counts")
-    ).select("geo", "window_start", "window_end", "counts")
+    ).select(
+        "geo",
+        F.timestamp_seconds(F.col("end_s") - F.lit(size_s)).alias("window_start"),
+        F.timestamp_seconds("end_s").alias("window_end"),
+        "counts",
+    )
 
 
 # Reference statements of the window counts in DuckDB SQL over the search_log

@@ -23,7 +23,7 @@ from geotrend.config import TrendParams
 from geotrend.operators import baseline as B
 from geotrend.operators import snapshots as Snap
 from geotrend.operators.searches import normalize_searches, validate_searches
-from geotrend.operators.windows import list_and_baseline_counts
+from geotrend.operators.windows import window_counts
 from geotrend.plans import jobs
 from geotrend.plans.trending import kept_searches, trending_from_kept
 from geotrend.session import build_session, checkpoint
@@ -95,7 +95,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         jobs.seed_table(Snap.latest_per_key(records), args.store)
 
     if args.baseline:
-        _, long = list_and_baseline_counts(kept, params)
+        long = window_counts(kept, params.long_size_s, params.long_slide_s)
         final = B.final_baseline(long, params.alpha, seeds)
         if has_baseline:
             jobs.upsert_baseline(spark, args.baseline, final)

@@ -92,7 +92,7 @@ def tumbling_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_count_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.window_count_maps(sliding_query_counts(spark, tables_dir))
+    return W.window_count_maps(_kept(spark, tables_dir), DEFAULTS.short_size_s, DEFAULTS.short_slide_s)
 
 
 def keyword_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,8 +100,7 @@ def keyword_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_baseline_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    short, long = W.list_and_baseline_counts(_kept(spark, tables_dir), DEFAULTS)
-    return B.latest_baseline_join(short, long, DEFAULTS.alpha).select(
+    return B.latest_baseline_join(P.windows_from_kept(_kept(spark, tables_dir), DEFAULTS)).select(
         "geo", "window_end", "keyword", "cnt", "ema_window_end", "ema"
     )
 
@@ -111,15 +110,15 @@ def trend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_keywords(_scores(spark, tables_dir), DEFAULTS.list_length)
+    return P.lists_from_kept(_kept(spark, tables_dir), DEFAULTS).drop("part")
 
 
 def top_keywords_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_keywords(_scores(spark, tables_dir), DEFAULTS.list_length, RANK_BY_SCORE)
+    return P.lists_from_kept(_kept(spark, tables_dir), DEFAULTS.with_(rank_by=RANK_BY_SCORE)).drop("part")
 
 
 def rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.rank_changes(top_keywords(spark, tables_dir)).select(
+    return R.rank_changes(P.lists_from_kept(_kept(spark, tables_dir), DEFAULTS)).select(
         "geo", "window_end", "ranking", "keyword", "prev_ranking", "change_symbol"
     )
 

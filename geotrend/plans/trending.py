@@ -2,13 +2,13 @@
 
     raw searches -> validate -> normalize (ts, geo, keyword, user_id)
       -> cell-epoch dedup -> bucket counts per (geo, keyword, grain)
-           |-> list windows (1 h / 5 min) --------------------------|
            |-> baseline windows (2 h / 1 h) -> EMA per step --------|
+           |-> list windows (1 h / 5 min) --------------------------|
       -> as-of join (latest step ending no later) -> score = cnt - ema
       -> first N per (geo, window_end) -> movement against previous list
 
 Catalyst sees the whole chain, prunes the scan to the five columns it needs,
-and reuses the shared bucket aggregation in both window branches.
+and cuts both kinds of window from one bucket aggregation.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrend.config import TrendParams
-from geotrend.operators.baseline import latest_baseline_join, trend_scores
+from geotrend.operators.baseline import latest_baseline_join, trend_scores, windows_with_baseline
 from geotrend.operators.dedup import dedup_searches
 from geotrend.operators.ranking import rank_changes, top_keywords
 from geotrend.operators.searches import normalize_searches
-from geotrend.operators.windows import list_and_baseline_counts
+from geotrend.operators.windows import bucket_counts, by_part
 
 TREND_COLUMNS = ("geo", "window_end", "ranking", "keyword", "score", "change_symbol")
 
@@ -30,12 +30,26 @@ def kept_searches(normalized: DataFrame, params: TrendParams = TrendParams()) ->
     return dedup_searches(normalized, params.dedup_ttl_s)
 
 
+def windows_from_kept(
+    kept: DataFrame, params: TrendParams = TrendParams(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """List-window counts with the baseline they are measured against, packed by keyword."""
+    return windows_with_baseline(bucket_counts(kept, params.bucket_s), params, seeds)
+
+
 def scores_from_kept(
     kept: DataFrame, params: TrendParams = TrendParams(), seeds: DataFrame | None = None
 ) -> DataFrame:
     """(geo, window_end, keyword, score) for every keyword of every list window."""
-    short, long = list_and_baseline_counts(kept, params)
-    return trend_scores(latest_baseline_join(short, long, params.alpha, seeds))
+    return trend_scores(latest_baseline_join(windows_from_kept(kept, params, seeds)))
+
+
+def lists_from_kept(
+    kept: DataFrame, params: TrendParams = TrendParams(), seeds: DataFrame | None = None
+) -> DataFrame:
+    """(geo, part, window_end, ranking, keyword, score): the ranked lists, together by cell and part of its time."""
+    scores = trend_scores(latest_baseline_join(by_part(windows_from_kept(kept, params, seeds))))
+    return top_keywords(scores, params.list_length, params.rank_by)
 
 
 def trending_from_kept(
@@ -45,9 +59,7 @@ def trending_from_kept(
     seed_lists: DataFrame | None = None,
 ) -> DataFrame:
     """Ranked lists with movement from kept (deduplicated) searches."""
-    scores = scores_from_kept(kept, params, seeds)
-    lists = top_keywords(scores, params.list_length, params.rank_by)
-    return rank_changes(lists, seed_lists).select(*TREND_COLUMNS)
+    return rank_changes(lists_from_kept(kept, params, seeds), seed_lists).select(*TREND_COLUMNS)
 
 
 def trending_from_normalized(
