@@ -9,7 +9,7 @@ At step s a keyword's EMA is therefore the sum of ``alpha * cnt * (1 - alpha)^(s
 its own counts at steps j <= s. A running sum over sorted rows gives it at any step in one
 pass, linear in the number of rows: counts and the places where the EMA is read go into one
 stream per (geo, keyword), and no keyword is expanded over the steps in which it is absent.
-Only ``keyword_ema``, whose output is vocabulary times steps, expands.
+Only ``keyword_ema``, whose output is vocabulary times steps, expands, after its last exchange.
 
 Steps are numbered per cell over its distinct window ends, a short time axis. There each bucket
 of time learns which steps its windows can read, before the counts of a keyword come together.
@@ -105,11 +105,30 @@ def _steps_in_use(terms: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def keyword_ema(long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
-    """(geo, window_end, keyword, ema) at every step of every keyword the cell has seen."""
+    """(geo, window_end, keyword, ema) at every step of every keyword the cell has seen.
+
+    The EMA is worked out where a keyword is counted. From there to its next count it only decays,
+    which is written out last, from the cell's list of steps, so that no such row moves.
+    """
     steps = cell_steps(long_counts, seeds)
     terms = counted(long_counts, steps, alpha, seeds)
-    grid = _steps_in_use(terms, steps).drop("first_step")
-    return ema_at(grid, terms, alpha).join(steps, ["geo", "step"]).select("geo", "window_end", "keyword", "ema")
+    found = ema_at(terms.select("geo", "keyword", "step"), terms, alpha)
+    until = F.lead("step").over(Window.partitionBy("geo", "keyword").orderBy("step"))
+    runs = found.withColumn("until", until).groupBy("geo", "keyword").agg(F.collect_list(F.struct("step", "until", "ema")).alias("runs"))
+    ends = steps.where(F.col("step") > F.lit(SEED_STEP)).groupBy("geo").agg(
+        F.sort_array(F.collect_list(F.struct("step", "window_end"))).alias("ends")
+    )
+
+    def written_out(run: Column) -> Column:
+        first = F.greatest(run["step"], F.lit(SEED_STEP + 1))
+        number = F.coalesce(run["until"], F.size("ends") + F.lit(1)) - first
+        decayed = lambda end: run["ema"] * F.pow(F.lit(1.0 - alpha), end["step"] - run["step"])
+        return F.transform(
+            F.slice("ends", first.cast("int"), number.cast("int")), lambda end: F.struct(end["window_end"].alias("window_end"), decayed(end).alias("ema"))
+        )
+
+    every = F.flatten(F.transform("runs", written_out))
+    return runs.join(ends, "geo").select("geo", "keyword", F.inline(every)).select("geo", "window_end", "keyword", "ema")
 
 
 def _marked_buckets(buckets: DataFrame, params: TrendParams, seeds: DataFrame | None) -> DataFrame:

@@ -29,3 +29,16 @@ def test_no_exchange_carries_a_row_per_window(spark, tmp_path, name):
     raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
     rows = exchanged_rows(getattr(jobs, name)(spark, str(tmp_path)))
     assert rows and max(rows) <= 3 * len(searches)
+
+
+def test_moving_averages_are_written_out_after_the_last_exchange(spark, tmp_path):
+    """Each of the keywords keeps decaying for days, whether or not the tables are small enough to broadcast."""
+    searches = [(3600 * i, f"user {i}", f"keyword {i}") for i in range(100)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        averages = jobs.keyword_ema(spark, str(tmp_path))
+        assert max(exchanged_rows(averages)) <= 5 * len(searches) < averages.count() / 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
