@@ -116,8 +116,14 @@ def keyword_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy("geo", "keyword").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def window_count_maps(kept: DataFrame, size_s: int, slide_s: int) -> DataFrame:
-    """One (geo, window) row whose ``counts`` maps each keyword to its count."""
+def window_count_maps(kept: DataFrame, size_s: int | None = None, slide_s: int | None = None) -> DataFrame:
+    """One (geo, window) row whose ``counts`` maps each keyword to its count.
+
+    Without a size and slide, the rows given are window counts already.
+    """
+    if size_s is None or slide_s is None:
+        entries = F.collect_list(F.struct("keyword", "cnt"))
+        return kept.groupBy("geo", "window_start", "window_end").agg(F.map_from_entries(entries).alias("counts"))
     grain = math.gcd(size_s, slide_s)
     buckets = together(bucket_counts(kept, grain), "geo", "keyword")
     windows = buckets.select("geo", "keyword", closing_windows(size_s, slide_s, grain).alias("windows"))
