@@ -27,6 +27,8 @@ from geotrend.operators.dedup import DEDUP_CTE_SQL
 from geotrend.operators.windows import closing_windows, together, window_counts_select_sql
 
 SEED_STEP = 0
+# Rows of a running sum, in their order within a step: what is added, what is added and read, what only reads.
+TERM, TERM_AND_READER, READER = 0, 1, 2
 
 
 def cell_steps(long_counts: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def ema_at(readers: DataFrame, terms: DataFrame, alpha: float) -> DataFrame:
 
 
 def _one_stream(readers: DataFrame, terms: DataFrame) -> DataFrame:
-    rows = readers.withColumn("_reads", F.lit(1)).unionByName(terms.withColumn("_reads", F.lit(0)), allowMissingColumns=True)
+    rows = readers.withColumn("_reads", F.lit(READER)).unionByName(terms.withColumn("_reads", F.lit(TERM)), allowMissingColumns=True)
     return rows.repartition("geo", "keyword")  # one exchange serves all windows that follow
 
 
@@ -90,20 +92,12 @@ def _decayed_sums(rows: DataFrame, keys: tuple[str, ...], kept: Column, span: Co
         rows.withColumn("_own", F.pow(kept, place) * F.coalesce(F.sum(F.col("term") / F.pow(kept, place)).over(in_span), F.lit(0.0)))
         .withColumn("_before", before)
         .withColumn("_before", F.first("_before").over(in_span))
-        .where(F.col("_reads") == 1)
+        .where(F.col("_reads") > TERM)
         .withColumn("ema", F.col("_own") + F.coalesce(carried, F.lit(0.0)))
         .drop("_reads", "_span", "_own", "_before", "term")
     )
 
 
-def _steps_in_use(terms: DataFrame, steps: DataFrame) -> DataFrame:
-    """(geo, keyword, first_step, step): every step of a cell from the keyword's first count on."""
-    last_step = steps.groupBy("geo").agg(F.max("step").alias("last_step"))
-    first = terms.groupBy("geo", "keyword").agg(F.min("step").alias("first_step"))
-    every = F.sequence(F.greatest(F.col("first_step"), F.lit(SEED_STEP + 1)), F.col("last_step"))
-    return first.join(last_step, "geo").select("geo", "keyword", "first_step", F.explode(every).alias("step"))
-
-
 def keyword_ema(long_counts: DataFrame, alpha: float, seeds: DataFrame | None = None) -> DataFrame:
     """(geo, window_end, keyword, ema) at every step of every keyword the cell has seen.
 
@@ -173,16 +167,16 @@ def windows_with_baseline(buckets: DataFrame, params: TrendParams, seeds: DataFr
     begun, ended = F.col("bucket") * F.lit(1_000_000), (F.col("bucket") + F.lit(params.long_size_s)) * F.lit(1_000_000)
     holds = lambda m: (m["step"] > F.lit(SEED_STEP)) & (m["us"] > begun) & (m["us"] <= ended)
     term = F.lit(float(params.alpha)) * F.col("cnt")
-    terms = F.transform(F.filter("marks", holds), lambda m: entry(m["step"], 0, term, F.lit(None), none))
+    terms = F.transform(F.filter("marks", holds), lambda m: entry(m["step"], TERM, term, F.lit(None), none))
 
     def reader(m: Column, i: Column) -> Column:
         after = F.get(F.col("marks"), i + F.lit(1))["us"]
         at = lambda x: x["end_s"] * F.lit(1_000_000)
         reads = lambda x: F.coalesce(at(x) >= m["us"], F.lit(True)) & F.coalesce(at(x) < after, F.lit(True))
-        return entry(m["step"], 1, F.lit(None), m["us"], F.filter("windows", reads))
+        return entry(m["step"], READER, F.lit(None), m["us"], F.filter("windows", reads))
 
     readers = F.when(F.col("windows").isNotNull(), F.filter(F.transform("marks", reader), lambda r: F.size(r["windows"]) > 0))
-    seed = F.array(entry(F.lit(SEED_STEP).cast("long"), 0, F.col("seed"), F.lit(None), none))
+    seed = F.array(entry(F.lit(SEED_STEP).cast("long"), TERM, F.col("seed"), F.lit(None), none))
     stream = F.when(F.col("seed").isNotNull(), seed).otherwise(F.concat(terms, F.coalesce(readers, F.array().cast(ENTRIES))))
     found = _decayed_sums(
         rows.select("geo", "keyword", F.inline(stream)), ("geo", "keyword"), F.lit(1.0 - params.alpha), F.lit(span_of(params.alpha))
@@ -233,31 +227,77 @@ def backtest_alphas(long_counts: DataFrame, size_s: int, alphas: tuple[float, ..
     A row of ``keyword_ema`` is forecast by the keyword's EMA at the cell's latest step that ends
     by the start of the row's window, so that no search counts on both sides. Where the keyword
     has no EMA yet at that step, there is no forecast.
+
+    Most forecasts are for steps without the keyword, where the error is the EMA itself. The sum of
+    a cell's EMAs decays as each of them does, and so does the sum of their squares, so those errors
+    are summed by cell and step. Only steps with a count are compared one by one.
     """
     steps = cell_steps(long_counts)
     # On each cell's time axis: the latest step that had ended when a step's window began.
     begun = (F.col("window_end") - F.make_dt_interval(secs=F.lit(size_s))).alias("at")
-    axis = steps.select("geo", begun, F.col("step").alias("target"), F.lit(1).alias("kind")).unionByName(
+    axis = steps.select("geo", begun, "window_end", F.col("step").alias("target"), F.lit(1).alias("kind")).unionByName(
         steps.select("geo", F.col("window_end").alias("at"), "step", F.lit(0).alias("kind")), allowMissingColumns=True
     )
     so_far = Window.partitionBy("geo").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    known = axis.withColumn("known", F.last("step", ignorenulls=True).over(so_far)).where("kind = 1").select("geo", F.col("target").alias("step"), "known")
-
-    terms = counted(long_counts, steps, 1.0)
-    actual = terms.withColumnRenamed("term", "actual")
-    forecasts = (
-        _steps_in_use(terms, steps)
-        .join(known.where(F.col("known").isNotNull()), ["geo", "step"])
-        .where(F.col("known") >= F.col("first_step"))
-        .join(actual, ["geo", "keyword", "step"], "left")
-        .select("geo", "keyword", F.col("known").alias("step"), F.coalesce("actual", F.lit(0.0)).alias("actual"))
-    )
+    known = axis.withColumn("known", F.last("step", ignorenulls=True).over(so_far)).where("kind = 1")
+
+    def row(step: str, term: Column, reads: int) -> Column:
+        counts = reads == TERM_AND_READER
+        return F.struct(F.col(step).alias("step"), term.cast("double").alias("term"), F.lit(counts).alias("counts"), F.lit(reads).alias("_reads"))
+
+    counts = long_counts.join(known.select("geo", "window_end", "target", "known"), ["geo", "window_end"])
     settings = F.array(*(F.struct(F.lit(float(a)).alias("alpha"), F.lit(span_of(a)).alias("span")) for a in alphas))
-    rows = _one_stream(forecasts, terms).select("*", F.inline(settings))
+    rows = (
+        together(counts.select("geo", "keyword", "target", "known", F.col("cnt").cast("double").alias("actual")), "geo", "keyword")
+        .withColumn("first", F.min("target").over(Window.partitionBy("geo", "keyword")))
+        .select("geo", "keyword", "actual", "first", F.inline(F.array(row("target", F.col("actual"), TERM_AND_READER), row("known", F.lit(None), READER))))
+        .where(F.col("step") >= F.col("first"))
+        .select("*", F.inline(settings))
+    )
     found = _decayed_sums(rows, ("geo", "keyword", "alpha"), 1 - F.col("alpha"), F.col("span"))
-    error = F.col("actual") - F.col("alpha") * F.col("ema")
-    return found.groupBy("alpha").agg(
-        F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse")
+
+    actual, ema, added = F.col("actual"), F.col("alpha") * F.col("ema"), F.col("alpha") * F.col("actual")
+    once = F.col("counts") & (F.col("alpha") == F.lit(float(alphas[0])))
+    sums = {"cnt": F.when(once, actual), "new": F.when(once & (F.col("step") == F.col("first")), F.lit(1))}
+    for i, alpha in enumerate(alphas):
+        counted_here = F.col("counts") & (F.col("alpha") == F.lit(float(alpha)))
+        forecast_here = ~F.col("counts") & (F.col("alpha") == F.lit(float(alpha)))
+        sums[f"square_{i}"] = F.when(counted_here, added * (2 * ema - added))
+        # What a count changes in the error that its step would have without it.
+        sums[f"error1_{i}"] = F.when(forecast_here, F.abs(actual - ema) - ema)
+        sums[f"error2_{i}"] = F.when(forecast_here, actual * (actual - 2 * ema))
+    # The latter belong to no step, so each task has one row of them.
+    by_step = found.groupBy(F.when(F.col("counts"), F.col("geo")).alias("geo"), F.when(F.col("counts"), F.col("step")).alias("step")).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items())
+    )
+    targets = known.where(F.col("known").isNotNull()).select("geo", F.col("known").alias("step"), F.lit(READER).alias("_reads"))
+    reads = F.when(F.col("step").isNull(), F.lit(READER)).otherwise(F.lit(TERM))
+    cells = together(by_step.withColumn("_reads", reads).unionByName(targets, allowMissingColumns=True), "geo")
+    seen = F.sum("new").over(Window.partitionBy("geo").orderBy("step", "_reads").rowsBetween(Window.unboundedPreceding, 0))
+
+    def moment(i: int, power: int) -> Column:
+        alpha = float(alphas[i])
+        term = F.lit(alpha) * F.col("cnt") if power == 1 else F.col(f"square_{i}")
+        kept = F.lit((1.0 - alpha) ** power)
+        return F.struct(
+            F.lit(alpha).alias("alpha"), F.lit(power).alias("power"), kept.alias("kept"), F.lit(span_of(alpha)).alias("span"),
+            term.alias("term"), F.col(f"error{power}_{i}").alias("error"),
+        )
+
+    moments = F.array(*(moment(i, power) for i in range(len(alphas)) for power in (1, 2)))
+    rows = cells.withColumn("seen", seen).select("geo", F.coalesce("step", F.lit(0)).alias("step"), "_reads", "seen", F.inline(moments))
+    errors = _decayed_sums(rows, ("geo", "alpha", "power"), F.col("kept"), F.col("span"))
+    total = lambda power: F.sum(F.when(F.col("power") == power, F.col("ema") + F.coalesce("error", F.lit(0.0))))
+    return (
+        errors.groupBy("alpha")
+        .agg(F.sum(F.when(F.col("power") == 1, F.col("seen"))).alias("forecasts"), total(1).alias("absolute"), total(2).alias("squared"))
+        .where(F.col("forecasts") > 0)
+        .select(
+            "alpha",
+            "forecasts",
+            (F.greatest("absolute", F.lit(0.0)) / F.col("forecasts")).alias("mae"),
+            F.sqrt(F.greatest("squared", F.lit(0.0)) / F.col("forecasts")).alias("rmse"),
+        )
     )
 
 

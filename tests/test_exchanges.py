@@ -6,8 +6,8 @@ from geotrend.plans import table_jobs as jobs
 from tests.helpers import raw_rows
 
 
-def exchanged_rows(df):
-    """Rows written by each exchange of the plan that ran."""
+def exchanged(df, *metrics):
+    """The given metrics of each exchange of the plan that ran."""
     df.collect()
     found, todo = [], [df._jdf.queryExecution().executedPlan()]
     while todo:
@@ -18,11 +18,15 @@ def exchanged_rows(df):
         elif kind.endswith("QueryStageExec"):
             todo.append(node.plan())
         elif kind == "ShuffleExchangeExec":
-            found.append(node.metrics().apply("shuffleRecordsWritten").value())
+            found.append(tuple(node.metrics().apply(name).value() for name in metrics))
         todo += [node.children().apply(i) for i in range(node.children().size())]
     return found
 
 
+def exchanged_rows(df):
+    return [rows for (rows,) in exchanged(df, "shuffleRecordsWritten")]
+
+
 @pytest.mark.parametrize("name", ["trending_searches", "trend_scores", "sliding_query_counts", "window_count_maps"])
 def test_no_exchange_carries_a_row_per_window(spark, tmp_path, name):
     searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
@@ -42,3 +46,11 @@ def test_moving_averages_are_written_out_after_the_last_exchange(spark, tmp_path
         assert max(exchanged_rows(averages)) <= 5 * len(searches) < averages.count() / 5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_forecasts_are_not_written_out_per_step(spark, tmp_path):
+    """Each of the keywords is forecast for days, by five settings."""
+    searches = [(3600 * i, f"user {i}", f"keyword {i}") for i in range(100)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    errors = jobs.ema_alpha_backtest(spark, str(tmp_path))
+    assert max(exchanged_rows(errors)) <= 5 * len(searches) < errors.first().forecasts / 5
