@@ -79,12 +79,18 @@ def part_of(end_s: Column) -> Column:
     return F.floor((end_s - F.lit(1)) / F.lit(PART_S))
 
 
-def by_part(windows: DataFrame) -> DataFrame:
-    """Rows with an array ``windows`` (end_s, ...), brought together by cell and part of its time (``part``)."""
+def by_part(windows: DataFrame, slide_s: int) -> DataFrame:
+    """Rows with an array ``windows`` (end_s, cnt), brought together by cell and part of its time (``part``).
+
+    The windows of a row follow each other by one slide, so only the first end moves with the counts.
+    """
     parts = F.array_distinct(F.transform("windows", lambda x: part_of(x["end_s"])))
-    inside = F.filter("windows", lambda x: part_of(x["end_s"]) == F.col("part")).alias("windows")
+    inside = F.filter("windows", lambda x: part_of(x["end_s"]) == F.col("part"))
     others = [c for c in windows.columns if c != "windows"]
-    return together(windows.select("*", F.explode(parts).alias("part")).select(*others, "part", inside), "geo", "part")
+    dealt = windows.select("*", F.explode(parts).alias("part")).withColumn("windows", inside)
+    packed = dealt.select(*others, "part", F.col("windows")[0]["end_s"].alias("first_end"), F.col("windows.cnt").alias("cnts"))
+    ends = lambda cnt, i: F.struct((F.col("first_end") + i * F.lit(slide_s)).alias("end_s"), cnt.alias("cnt"))
+    return together(packed, "geo", "part").select(*others, "part", F.transform("cnts", ends).alias("windows"))
 
 
 def list_keys(rows: DataFrame) -> list[str]:
@@ -127,7 +133,7 @@ def window_count_maps(kept: DataFrame, size_s: int | None = None, slide_s: int |
     grain = math.gcd(size_s, slide_s)
     buckets = together(bucket_counts(kept, grain), "geo", "keyword")
     windows = buckets.select("geo", "keyword", closing_windows(size_s, slide_s, grain).alias("windows"))
-    return by_part(windows).select("geo", "part", "keyword", F.inline("windows")).groupBy("geo", "part", "end_s").agg(
+    return by_part(windows, slide_s).select("geo", "part", "keyword", F.inline("windows")).groupBy("geo", "part", "end_s").agg(
         F.map_from_entries(F.collect_list(F.struct("keyword", "cnt"))).alias("counts")
     ).select(
         "geo",

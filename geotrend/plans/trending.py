@@ -48,7 +48,7 @@ def lists_from_kept(
     kept: DataFrame, params: TrendParams = TrendParams(), seeds: DataFrame | None = None
 ) -> DataFrame:
     """(geo, part, window_end, ranking, keyword, score): the ranked lists, together by cell and part of its time."""
-    scores = trend_scores(latest_baseline_join(by_part(windows_from_kept(kept, params, seeds))))
+    scores = trend_scores(latest_baseline_join(by_part(windows_from_kept(kept, params, seeds), params.short_slide_s)))
     return top_keywords(scores, params.list_length, params.rank_by)
 
 

@@ -48,6 +48,15 @@ def test_moving_averages_are_written_out_after_the_last_exchange(spark, tmp_path
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_windows_of_a_keyword_move_as_counts_alone(spark, tmp_path):
+    """Twelve windows with their ends would take 32 bytes each."""
+    searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    lists = jobs.top_keywords(spark, str(tmp_path))
+    sizes = [size / rows for size, rows in exchanged(lists, "dataSize", "shuffleRecordsWritten") if rows]
+    assert sizes and max(sizes) < 12 * 32
+
+
 def test_forecasts_are_not_written_out_per_step(spark, tmp_path):
     """Each of the keywords is forecast for days, by five settings."""
     searches = [(3600 * i, f"user {i}", f"keyword {i}") for i in range(100)]  # made up for this test
