@@ -1,33 +1,37 @@
 """What published lists would look like if late searches were lost.
 
-Late rows go before dedup, so a cell that has some gets new epochs, counts and lists. A cell
-without any has the same lists either way and is worked out once.
+Late rows go before dedup, so a cell that has some gets new epochs, counts and lists. Both runs are
+worked out in one pass, as if each cell were two: one with all of its searches, one with those in
+time. Their lists are compared where the counts of both lie together, so no list moves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.config import RANK_BY_KEYWORD, TrendParams
 from geotrend.operators.arrival import with_watermark
 from geotrend.operators.dedup import dedup_searches
-from geotrend.operators.ranking import top_keywords
-from geotrend.operators.windows import window_counts
-from geotrend.plans.trending import scores_from_kept
+from geotrend.operators.ranking import list_order
+from geotrend.operators.windows import bucket_counts, by_part, closing_windows, together
+from geotrend.plans.trending import windows_from_kept
 from geotrend.session import stored
 
+FULL, LIVE = "f", "l"
 
-def _lists(searches: DataFrame, params: TrendParams, side: str) -> DataFrame:
-    """(geo, window_end, <side>, <side>_cnt): each list as a map of keyword to ranking, and its window's searches."""
-    kept = dedup_searches(searches, params.dedup_ttl_s)
-    counts = window_counts(kept, params.short_size_s, params.short_slide_s)
-    # In keyword order, lists don't depend on scores.
-    scores = counts.withColumn("score", F.col("cnt")) if params.rank_by == RANK_BY_KEYWORD else scores_from_kept(kept, params)
-    items = top_keywords(scores, params.list_length, params.rank_by).groupBy("geo", "window_end").agg(
-        F.map_from_entries(F.collect_list(F.struct("keyword", "ranking"))).alias(side)
-    )
-    return counts.groupBy("geo", "window_end").agg(F.sum("cnt").alias(f"{side}_cnt")).join(items, ["geo", "window_end"])
+
+def _windows(kept: DataFrame, params: TrendParams) -> DataFrame:
+    """(geo, keyword, ema, windows): list-window counts, with their baseline where the lists depend on it."""
+    if params.rank_by != RANK_BY_KEYWORD:
+        return windows_from_kept(kept, params).select("geo", "keyword", "ema", "windows")
+    size, slide = params.short_size_s, params.short_slide_s
+    grain = math.gcd(size, slide)
+    windows = closing_windows(size, slide, grain).alias("windows")
+    buckets = together(bucket_counts(kept, grain), "geo", "keyword")
+    return buckets.select("geo", "keyword", F.lit(0.0).alias("ema"), windows).where(F.col("windows").isNotNull())
 
 
 def compare_without_late(searches: DataFrame, params: TrendParams = TrendParams()) -> DataFrame:
@@ -35,27 +39,31 @@ def compare_without_late(searches: DataFrame, params: TrendParams = TrendParams(
 
     ``searches`` (ts, geo, keyword, user_id, received_at) are all valid ones, late or not.
     """
-    spark = searches.sparkSession
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
-    marked = stored(with_watermark(searches, params.watermark_s).select("ts", "geo", "keyword", "user_id", late.alias("late")), spark, "arrivals")
-    touched = marked.where("late").select("geo").distinct()
-    in_time = marked.join(touched, "geo", "left_semi").where("not late")
-    full = _lists(marked, params, "full").join(touched.withColumn("touched", F.lit(True)), "geo", "left")
-    both = full.join(_lists(in_time, params, "live"), ["geo", "window_end"], "full")
+    marked = with_watermark(searches, params.watermark_s).select("ts", "geo", "keyword", "user_id", late.alias("late"))
+    marked = stored(marked, searches.sparkSession, "arrivals")
+    runs = F.when(F.col("late"), F.array(F.lit(FULL))).otherwise(F.array(F.lit(FULL), F.lit(LIVE)))
+    twice = marked.select("ts", "geo", "keyword", "user_id", F.explode(runs).alias("run"))
+    kept = dedup_searches(twice.withColumn("geo", F.concat("run", "geo")), params.dedup_ttl_s)
+    run, geo = F.substring("geo", 1, 1).alias("run"), F.expr("substring(geo, 2)").alias("geo")
+    windows = by_part(_windows(kept, params).select(run, geo, "keyword", "ema", "windows"), params.short_slide_s)
 
-    same, none = F.col("touched").isNull() & F.col("full").isNotNull(), F.create_map().cast("map<string,int>")
-    both = both.withColumns(
-        {
-            "live": F.when(same, F.col("full")).otherwise(F.coalesce("live", none)),
-            "live_cnt": F.when(same, F.col("full_cnt")).otherwise(F.coalesce("live_cnt", F.lit(0))),
-            "full": F.coalesce("full", none),
-            "full_cnt": F.coalesce("full_cnt", F.lit(0)),
-        }
+    a_list = Window.partitionBy("geo", "part", "end_s", "run")
+    counts = windows.select("geo", "part", "run", "keyword", "ema", F.inline("windows")).withColumn("score", F.col("cnt") - F.col("ema"))
+    listed = (
+        counts.withColumn("total", F.sum("cnt").over(a_list))
+        .withColumn("rn", F.row_number().over(a_list.orderBy(*list_order(params.rank_by))))
+        .where(F.col("rn") <= F.lit(params.list_length))
+    )
+    items = lambda run: F.map_from_entries(F.collect_list(F.when(F.col("run") == run, F.struct("keyword", "rn"))))
+    total = lambda run: F.coalesce(F.max(F.when(F.col("run") == run, F.col("total"))), F.lit(0))
+    both = listed.groupBy("geo", "part", "end_s").agg(
+        items(FULL).alias("full"), items(LIVE).alias("live"), total(FULL).alias("full_cnt"), total(LIVE).alias("live_cnt")
     )
     number = lambda column, name: F.size(column).cast("bigint").alias(name)
     return both.select(
         "geo",
-        "window_end",
+        F.timestamp_seconds("end_s").alias("window_end"),
         number("full", "full_items"),
         number("live", "live_items"),
         number(F.array_except(F.map_keys("full"), F.map_keys("live")), "missing"),

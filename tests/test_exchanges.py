@@ -27,7 +27,7 @@ def exchanged_rows(df):
     return [rows for (rows,) in exchanged(df, "shuffleRecordsWritten")]
 
 
-@pytest.mark.parametrize("name", ["trending_searches", "trend_scores", "sliding_query_counts", "window_count_maps"])
+@pytest.mark.parametrize("name", ["trending_searches", "trend_scores", "sliding_query_counts", "window_count_maps", "late_data_impact"])
 def test_no_exchange_carries_a_row_per_window(spark, tmp_path, name):
     searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
     raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
