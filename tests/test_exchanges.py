@@ -1,5 +1,7 @@
 """A search lies in twelve list windows; none of the jobs may send a row for each of them between tasks."""
 
+import re
+
 import pytest
 
 from geotrend.plans import table_jobs as jobs
@@ -63,3 +65,13 @@ def test_forecasts_are_not_written_out_per_step(spark, tmp_path):
     raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
     errors = jobs.ema_alpha_backtest(spark, str(tmp_path))
     assert max(exchanged_rows(errors)) <= 5 * len(searches) < errors.first().forecasts / 5
+
+
+def test_lists_move_once_where_movement_is_not_asked_for(spark, tmp_path):
+    raw_rows(spark, [(7, "user", "keyword")]).write.parquet(f"{tmp_path}/search_log.parquet")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = jobs.keyword_spread(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(set(re.findall(r"hashpartitioning\(geo#\d+, part#\d+L, \d+\), REPARTITION_BY_NUM, \[plan_id=(\d+)", plan))) == 1
