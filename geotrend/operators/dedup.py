late_data_impact: move each search once for both feeds

Symptom: late_data_impact shuffled about 17 times its input, as every search, search time and keyword count moved once for the full lists and once more for the lists without late searches.
Evidence: over 0.06 GB of searches it wrote and read 998 MB in shuffles; 557 MB of that in dedup, 337 MB in counts and windows. Over 0.01 GB it was 105 MB.
Fix: searches meet the epoch starts by cell and block of time, where both feeds are deduplicated and counted without another shuffle. The counts of both then move side by side, once, to the part of the cell's time in which their windows end. The two sorts for the lists became one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4445 -> 2655 s, shuffle 10.22 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 20783 -> 12794 s, shuffle 57.82 -> 20.30 GB, spill 67.27 -> 47.65 GB, read 11.00 -> 11.00 GB, longest task 46 -> 60 s, peak JVM execution memory of a task 1678 -> 1476 MB; with hot keys, at 1 GB of input CPU 4162 -> 2643 s, shuffle 9.92 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -18,18 +18,26 @@ the rule. The work is split so the sequential part is small and bounded:
    constant memory: no group is ever collected whole.
 4. Join the epoch of every time back on (geo, ts) and keep ``min(ts)`` per
    (geo, epoch_start, keyword, user_id), a map-side-combined aggregation.
+
+Where kept searches are counted next, searches and epoch starts meet by cell and block of time
+instead of step 4. All searches of an epoch lie together there, and only their counts move on.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrend.operators.searches import NORMALIZED_CTE_SQL
 
 EPOCH_MAP_SCHEMA = "geo string, t long, epoch_start_us long"
+# A block of time is so many times as long as an epoch, so few searches lie near its start.
+BLOCK_EPOCHS = 60
+ALL_FEEDS = "*"
 
 
 def _epoch_scanner(ttl_us: int):
@@ -69,19 +77,33 @@ def _epoch_scanner(ttl_us: int):
     return scan
 
 
-def epoch_starts(times: DataFrame, ttl_s: int) -> DataFrame:
-    """(geo, ts, epoch_start) for the distinct (geo, ts) rows of ``times``."""
+def epoch_starts(times: DataFrame, ttl_s: int, feeds: tuple[str, ...] = ()) -> DataFrame:
+    """(geo, ts, epoch_start) for the distinct (geo, ts) rows of ``times``.
+
+    With ``feeds``, boolean columns named by one letter that tell which feeds have a time, each feed has
+    epochs of its own, named in ``feed``. A gap in all times is one in each feed as well, and between
+    gaps that hold the same times in every feed, one row stands for all of them (``ALL_FEEDS``).
+    """
     ttl_us = int(ttl_s) * 1_000_000
-    t = times.select("geo", F.unix_micros("ts").alias("t"))
+    t = times.select("geo", F.unix_micros("ts").alias("t"), *feeds)
     w = Window.partitionBy("geo").orderBy("t")
     gap_opens = (F.col("t") - F.lag("t").over(w) > F.lit(ttl_us)).cast("int")
     runs = t.withColumn("run", F.sum(F.coalesce(gap_opens, F.lit(1))).over(w).cast("long"))
-    ordered = runs.repartition("geo", "run").sortWithinPartitions("geo", "run", "t")
+    spread = runs.repartition("geo", "run")
+    if feeds:
+        alike = F.min(reduce(Column.__and__, map(F.col, feeds))).over(Window.partitionBy("geo", "run"))
+        own = F.array_compact(F.array(*(F.when(F.col(feed), F.lit(feed)) for feed in feeds)))
+        spread = spread.withColumn("feed", F.when(alike, F.array(F.lit(ALL_FEEDS))).otherwise(own))
+        spread = spread.withColumn("feed", F.explode("feed")).select(F.concat("feed", "geo").alias("geo"), "run", "t")
+    ordered = spread.sortWithinPartitions("geo", "run", "t")
     scanned = ordered.mapInPandas(_epoch_scanner(ttl_us), EPOCH_MAP_SCHEMA)
+    if feeds:
+        scanned = scanned.withColumn("feed", F.substring("geo", 1, 1)).withColumn("geo", F.expr("substring(geo, 2)"))
     return scanned.select(
         "geo",
         F.timestamp_micros("t").alias("ts"),
         F.timestamp_micros("epoch_start_us").alias("epoch_start"),
+        *(["feed"] if feeds else []),
     )
 
 
@@ -106,8 +128,15 @@ def dedup_epochs(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
     )
 
 
-def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
-    """Kept searches: the first of each (keyword, user_id) per cell epoch, with its time."""
+def dedup_searches(normalized: DataFrame, ttl_s: int = 5, in_blocks: bool = False, feeds: tuple[str, ...] = ()) -> DataFrame:
+    """Kept searches: the first of each (keyword, user_id) per cell epoch, with its time.
+
+    With ``in_blocks`` they lie together by ``geo`` and ``block``, the block of time in which their
+    epoch began. ``feeds`` may then name boolean columns, by one letter each, that tell which feeds have
+    a search: each feed is deduplicated on its own and named in ``feed``, but a search moves only once.
+    """
+    if in_blocks:
+        return _dedup_in_blocks(normalized, ttl_s, feeds)
     # One exchange serves both the distinct searches and the join with their epochs.
     searches = normalized.select("geo", "ts", "keyword", "user_id").repartition("geo", "ts").distinct()
     epochs = epoch_starts(normalized.select("geo", "ts").distinct(), ttl_s)
@@ -118,6 +147,31 @@ def dedup_searches(normalized: DataFrame, ttl_s: int = 5) -> DataFrame:
     )
 
 
+def _dedup_in_blocks(normalized: DataFrame, ttl_s: int, feeds: tuple[str, ...]) -> DataFrame:
+    block = lambda second: F.floor(second / F.lit(BLOCK_EPOCHS * max(ttl_s, 1)))
+    second = F.unix_seconds("ts")
+    # The epoch of a search may have begun in the block before: it goes to both, and is in an epoch of one.
+    blocks = F.explode(F.sequence(block(second - F.lit(ttl_s)), block(second))).alias("block")
+    searches = normalized.select("geo", blocks, "ts", "keyword", "user_id", *feeds)
+    epochs = epoch_starts(normalized.select("geo", "ts", *feeds).distinct(), ttl_s, feeds).where(F.col("ts") == F.col("epoch_start"))
+    opened = epochs.select("geo", block(second).alias("block"), "ts", F.col("ts").alias("opened"), *(["feed"] if feeds else []))
+    lying = searches.unionByName(opened, allowMissingColumns=True).repartition("geo", "block")
+
+    so_far = Window.partitionBy("geo", "block").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    if feeds:
+        latest = {f"{feed}_epoch": F.max(F.when(F.col("feed").isin(feed, ALL_FEEDS), F.col("opened"))).over(so_far) for feed in feeds}
+        own = F.array(*(F.when(F.col(feed), F.struct(F.lit(feed).alias("feed"), F.col(f"{feed}_epoch").alias("epoch_start"))) for feed in feeds))
+        found = lying.withColumns(latest).where(F.col("opened").isNull())
+        found = found.select("geo", "block", "ts", "keyword", "user_id", F.inline(F.array_compact(own)))
+    else:
+        found = lying.withColumn("epoch_start", F.max("opened").over(so_far)).where(F.col("opened").isNull())
+    return (
+        found.where(F.col("ts") <= F.col("epoch_start") + F.make_dt_interval(secs=F.lit(ttl_s)))
+        .groupBy("geo", "block", *(["feed"] if feeds else []), "epoch_start", "keyword", "user_id")
+        .agg(F.min("ts").alias("ts"))
+    )
+
+
 BLOOM_SCHEMA = "geo string, epoch_us long, keyword string, user_id string, t long"
 BLOOM_MIN_BITS = 512
 

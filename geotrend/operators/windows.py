@@ -10,6 +10,8 @@ windows are cut from the same bucket counts.
 
 A keyword's windows are made only where its bucket counts already lie together,
 each by the last bucket in it, so no exchange ever carries a row per window.
+Where a window's keywords are needed together, bucket counts go straight to the parts of
+their cell's time in which their windows end.
 
 A window is [window_start, window_end) with window_start a multiple of the
 slide counted from the Unix epoch, so a search belongs to size/slide windows.
@@ -36,9 +38,14 @@ def check_window(size_s: int, slide_s: int) -> None:
 
 
 def bucket_counts(kept: DataFrame, bucket_s: int) -> DataFrame:
-    """(geo, keyword, bucket, cnt): kept searches per bucket of ``bucket_s`` seconds."""
+    """(geo, keyword, bucket, cnt): kept searches per bucket of ``bucket_s`` seconds.
+
+    Searches that lie together by ``block`` (and ``feed``) are counted there, so a bucket that several
+    blocks share has a row for each. Windows are made of such rows as well.
+    """
     bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_s)) * F.lit(bucket_s)
-    return kept.groupBy("geo", "keyword", bucket.alias("bucket")).agg(
+    lying = [c for c in ("block", "feed") if c in kept.columns]
+    return kept.groupBy("geo", *lying, "keyword", bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
@@ -52,15 +59,15 @@ def together(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def closing_windows(size_s: int, slide_s: int, bucket_s: int) -> Column:
+def closing_windows(size_s: int, slide_s: int, bucket_s: int, keys: tuple[str, ...] = ("geo", "keyword")) -> Column:
     """Array of (end_s, cnt): a bucket row's windows that hold no later bucket of the keyword.
 
-    To be selected from bucket counts; every non-empty window appears in exactly one row.
+    To be selected from bucket counts; every non-empty window appears in exactly one row of its ``keys``.
     """
     check_window(size_s, slide_s)
     if size_s % bucket_s or slide_s % bucket_s:
         raise ValueError("bucket grain must divide the window size and slide")
-    by_time = Window.partitionBy("geo", "keyword").orderBy("bucket")
+    by_time = Window.partitionBy(*keys).orderBy("bucket")
     first_k = lambda b: F.floor((b - F.lit(size_s)) / F.lit(slide_s)) + F.lit(1)
     first = first_k(F.col("bucket"))
     last = F.least(F.floor(F.col("bucket") / F.lit(slide_s)), first_k(F.lead("bucket").over(by_time)) - F.lit(1))
@@ -79,13 +86,24 @@ def part_of(end_s: Column) -> Column:
     return F.floor((end_s - F.lit(1)) / F.lit(PART_S))
 
 
+def buckets_by_part(buckets: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    """Bucket counts brought together by cell and ``part`` of its time, in each part where a window with them ends."""
+    check_window(size_s, slide_s)
+    begun = lambda second: F.floor(second / F.lit(slide_s)) * F.lit(slide_s)
+    first_end, last_end = begun(F.col("bucket") - F.lit(size_s)) + F.lit(slide_s + size_s), begun(F.col("bucket")) + F.lit(size_s)
+    return together(buckets.withColumn("part", F.explode(F.sequence(part_of(first_end), part_of(last_end)))), "geo", "part")
+
+
 def by_part(windows: DataFrame, slide_s: int) -> DataFrame:
     """Rows with an array ``windows`` (end_s, cnt), brought together by cell and part of its time (``part``).
 
     The windows of a row follow each other by one slide, so only the first end moves with the counts.
+    Rows that have a ``part`` lie there already and keep their windows in it.
     """
-    parts = F.array_distinct(F.transform("windows", lambda x: part_of(x["end_s"])))
     inside = F.filter("windows", lambda x: part_of(x["end_s"]) == F.col("part"))
+    if "part" in windows.columns:
+        return windows.withColumn("windows", inside)
+    parts = F.array_distinct(F.transform("windows", lambda x: part_of(x["end_s"])))
     others = [c for c in windows.columns if c != "windows"]
     dealt = windows.select("*", F.explode(parts).alias("part")).withColumn("windows", inside)
     packed = dealt.select(*others, "part", F.col("windows")[0]["end_s"].alias("first_end"), F.col("windows.cnt").alias("cnts"))

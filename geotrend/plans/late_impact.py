@@ -1,8 +1,8 @@
 """What published lists would look like if late searches were lost.
 
 Late rows go before dedup, so a cell that has some gets new epochs, counts and lists. Both runs are
-worked out in one pass, as if each cell were two: one with all of its searches, one with those in
-time. Their lists are compared where the counts of both lie together, so no list moves.
+worked out in one pass: a search moves once for both, and so do the counts of a keyword, one beside
+the other. Their lists are compared where the counts of both lie together, so no list moves.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from geotrend.config import RANK_BY_KEYWORD, TrendParams
 from geotrend.operators.arrival import with_watermark
 from geotrend.operators.dedup import dedup_searches
 from geotrend.operators.ranking import list_order
-from geotrend.operators.windows import bucket_counts, by_part, closing_windows, together
+from geotrend.operators.windows import bucket_counts, buckets_by_part, by_part, closing_windows
 from geotrend.plans.trending import windows_from_kept
 from geotrend.session import stored
 
@@ -24,14 +24,19 @@ FULL, LIVE = "f", "l"
 
 
 def _windows(kept: DataFrame, params: TrendParams) -> DataFrame:
-    """(geo, keyword, ema, windows): list-window counts, with their baseline where the lists depend on it."""
+    """(geo, part, feed, keyword, ema, windows): list-window counts, with their baseline where the lists depend on it."""
     if params.rank_by != RANK_BY_KEYWORD:
-        return windows_from_kept(kept, params).select("geo", "keyword", "ema", "windows")
+        cells = kept.select(F.concat("feed", "geo").alias("geo"), "epoch_start", "keyword", "user_id", "ts")
+        feed, geo = F.substring("geo", 1, 1).alias("feed"), F.expr("substring(geo, 2)").alias("geo")
+        return by_part(windows_from_kept(cells, params).select(feed, geo, "keyword", "ema", "windows"), params.short_slide_s)
     size, slide = params.short_size_s, params.short_slide_s
     grain = math.gcd(size, slide)
-    windows = closing_windows(size, slide, grain).alias("windows")
-    buckets = together(bucket_counts(kept, grain), "geo", "keyword")
-    return buckets.select("geo", "keyword", F.lit(0.0).alias("ema"), windows).where(F.col("windows").isNotNull())
+    of_feed = lambda feed: F.sum(F.when(F.col("feed") == feed, F.col("cnt"))).alias(feed)
+    both = bucket_counts(kept, grain).groupBy("geo", "block", "keyword", "bucket").agg(of_feed(FULL), of_feed(LIVE))
+    each = F.inline(F.array(*(F.struct(F.lit(feed).alias("feed"), F.col(feed).alias("cnt")) for feed in (FULL, LIVE))))
+    counts = buckets_by_part(both, size, slide).select("geo", "part", "keyword", "bucket", each).where(F.col("cnt").isNotNull())
+    windows = closing_windows(size, slide, grain, ("geo", "part", "feed", "keyword")).alias("windows")
+    return by_part(counts.select("geo", "part", "feed", "keyword", F.lit(0.0).alias("ema"), windows), slide)
 
 
 def compare_without_late(searches: DataFrame, params: TrendParams = TrendParams()) -> DataFrame:
@@ -42,21 +47,21 @@ def compare_without_late(searches: DataFrame, params: TrendParams = TrendParams(
     late = F.coalesce(F.col("ts") <= F.col("watermark"), F.lit(False))
     marked = with_watermark(searches, params.watermark_s).select("ts", "geo", "keyword", "user_id", late.alias("late"))
     marked = stored(marked, searches.sparkSession, "arrivals")
-    runs = F.when(F.col("late"), F.array(F.lit(FULL))).otherwise(F.array(F.lit(FULL), F.lit(LIVE)))
-    twice = marked.select("ts", "geo", "keyword", "user_id", F.explode(runs).alias("run"))
-    kept = dedup_searches(twice.withColumn("geo", F.concat("run", "geo")), params.dedup_ttl_s)
-    run, geo = F.substring("geo", 1, 1).alias("run"), F.expr("substring(geo, 2)").alias("geo")
-    windows = by_part(_windows(kept, params).select(run, geo, "keyword", "ema", "windows"), params.short_slide_s)
+    feeds = marked.select("ts", "geo", "keyword", "user_id", F.lit(True).alias(FULL), (~F.col("late")).alias(LIVE))
+    kept = dedup_searches(feeds, params.dedup_ttl_s, in_blocks=True, feeds=(FULL, LIVE))
+    windows = _windows(kept, params)
 
-    a_list = Window.partitionBy("geo", "part", "end_s", "run")
-    counts = windows.select("geo", "part", "run", "keyword", "ema", F.inline("windows")).withColumn("score", F.col("cnt") - F.col("ema"))
+    # One order for both, so that the counts are sorted once.
+    a_list = Window.partitionBy("geo", "part", "end_s", "feed").orderBy(*list_order(params.rank_by))
+    whole_list = a_list.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = windows.select("geo", "part", "feed", "keyword", "ema", F.inline("windows")).withColumn("score", F.col("cnt") - F.col("ema"))
     listed = (
-        counts.withColumn("total", F.sum("cnt").over(a_list))
-        .withColumn("rn", F.row_number().over(a_list.orderBy(*list_order(params.rank_by))))
+        counts.withColumn("total", F.sum("cnt").over(whole_list))
+        .withColumn("rn", F.row_number().over(a_list))
         .where(F.col("rn") <= F.lit(params.list_length))
     )
-    items = lambda run: F.map_from_entries(F.collect_list(F.when(F.col("run") == run, F.struct("keyword", "rn"))))
-    total = lambda run: F.coalesce(F.max(F.when(F.col("run") == run, F.col("total"))), F.lit(0))
+    items = lambda feed: F.map_from_entries(F.collect_list(F.when(F.col("feed") == feed, F.struct("keyword", "rn"))))
+    total = lambda feed: F.coalesce(F.max(F.when(F.col("feed") == feed, F.col("total"))), F.lit(0))
     both = listed.groupBy("geo", "part", "end_s").agg(
         items(FULL).alias("full"), items(LIVE).alias("live"), total(FULL).alias("full_cnt"), total(LIVE).alias("live_cnt")
     )

@@ -75,3 +75,10 @@ def test_lists_move_once_where_movement_is_not_asked_for(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(set(re.findall(r"hashpartitioning\(geo#\d+, part#\d+L, \d+\), REPARTITION_BY_NUM, \[plan_id=(\d+)", plan))) == 1
+
+
+def test_late_searches_do_not_double_what_moves(spark, tmp_path):
+    """The lists with and without late searches are worked out from the same exchanged rows."""
+    searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    assert sum(exchanged_rows(jobs.late_data_impact(spark, str(tmp_path)))) <= 8 * len(searches)

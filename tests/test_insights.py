@@ -100,15 +100,16 @@ def test_replayed_log_decodes_to_the_same_searches(spark, data_dir):
         assert set(json.loads(topic.first().value)) == {"timestamp", "search_keyword", "hash", "lat", "lng"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_late_rows_change_lists(spark, data_dir, scale):
+@pytest.mark.parametrize("scale, rank_by", [("sf0.001", "keyword"), ("odd", "keyword"), ("sf0.001", "score")])
+def test_late_rows_change_lists(spark, data_dir, scale, rank_by):
     """The comparison of two whole runs, made from their published rows."""
     searches = S.normalize_searches(T.search_log(spark, f"{data_dir}/{scale}"), keep=("received_at",)).persist()
+    params = TrendParams(rank_by=rank_by)
     in_time = A.with_watermark(searches).where("watermark is null or ts > watermark")
     runs = []
     for rows in (searches, in_time):
         lists = {}
-        for r in trending_from_normalized(rows).collect():
+        for r in trending_from_normalized(rows, params).collect():
             lists.setdefault((r.geo, r.window_end), {})[r.keyword] = r.ranking
         counts = window_counts(kept_searches(rows), 3600, 300).groupBy("geo", "window_end").agg(F.sum("cnt").alias("n")).collect()
         runs.append((lists, {(r.geo, r.window_end): r.n for r in counts}))
@@ -118,6 +119,6 @@ def test_late_rows_change_lists(spark, data_dir, scale):
         a, b = full.get(key, {}), live.get(key, {})
         moved = sum(a[k] != b[k] for k in a.keys() & b.keys())
         want[key] = (len(a), len(b), len(a.keys() - b.keys()), len(b.keys() - a.keys()), moved, full_cnt.get(key, 0), live_cnt.get(key, 0))
-    rows = compare_without_late(searches).collect()
+    rows = compare_without_late(searches, params).collect()
     assert len(rows) == len(want) and {(r.geo, r.window_end): tuple(r)[2:] for r in rows} == want
     assert any(r.missing for r in rows)
