window_count_maps: move searches once before they are counted

Symptom: window_count_maps shuffled nearly 8 times its input; each search moved twice in dedup, and its counts twice more before windows were made.
Evidence: over 0.06 GB of searches it wrote and read 458 MB in shuffles, of which 183 MB were whole searches and 100 MB bucket counts. Over 0.01 GB it was 47 MB.
Fix: searches meet the epoch starts by cell and block of time and are deduplicated and counted there. Dedup takes one sort in place of two hash tables, in twice as many tasks, which also holds for late_data_impact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2638 -> 2680 s, shuffle 4.68 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 11909 -> 11007 s, shuffle 26.77 -> 17.55 GB, spill 4.76 -> 4.77 GB, read 6.02 -> 6.02 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 503 -> 738 MB; with hot keys, at 1 GB of input CPU 2554 -> 2554 s, shuffle 4.55 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -155,7 +155,9 @@ def _dedup_in_blocks(normalized: DataFrame, ttl_s: int, feeds: tuple[str, ...])
     searches = normalized.select("geo", blocks, "ts", "keyword", "user_id", *feeds)
     epochs = epoch_starts(normalized.select("geo", "ts", *feeds).distinct(), ttl_s, feeds).where(F.col("ts") == F.col("epoch_start"))
     opened = epochs.select("geo", block(second).alias("block"), "ts", F.col("ts").alias("opened"), *(["feed"] if feeds else []))
-    lying = searches.unionByName(opened, allowMissingColumns=True).repartition("geo", "block")
+    # They are sorted, deduplicated and counted in the same tasks, so there are twice as many, which need less memory.
+    tasks = 2 * int(normalized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lying = searches.unionByName(opened, allowMissingColumns=True).repartition(tasks, "geo", "block")
 
     so_far = Window.partitionBy("geo", "block").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     if feeds:
@@ -165,11 +167,10 @@ def _dedup_in_blocks(normalized: DataFrame, ttl_s: int, feeds: tuple[str, ...])
         found = found.select("geo", "block", "ts", "keyword", "user_id", F.inline(F.array_compact(own)))
     else:
         found = lying.withColumn("epoch_start", F.max("opened").over(so_far)).where(F.col("opened").isNull())
-    return (
-        found.where(F.col("ts") <= F.col("epoch_start") + F.make_dt_interval(secs=F.lit(ttl_s)))
-        .groupBy("geo", "block", *(["feed"] if feeds else []), "epoch_start", "keyword", "user_id")
-        .agg(F.min("ts").alias("ts"))
-    )
+    found = found.where(F.col("ts") <= F.col("epoch_start") + F.make_dt_interval(secs=F.lit(ttl_s)))
+    keys = ["geo", "block", *(["feed"] if feeds else []), "keyword", "user_id"]
+    before = F.lag("epoch_start").over(Window.partitionBy(*keys).orderBy("ts"))
+    return found.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("epoch_start"))).select(*keys, "epoch_start", "ts")
 
 
 BLOOM_SCHEMA = "geo string, epoch_us long, keyword string, user_id string, t long"

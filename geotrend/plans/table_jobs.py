@@ -39,8 +39,8 @@ def _normalized(spark: SparkSession, tables_dir: str, params: TrendParams = DEFA
     return S.normalize_searches(T.search_log(spark, tables_dir), params)
 
 
-def _kept(spark: SparkSession, tables_dir: str, params: TrendParams = DEFAULTS) -> DataFrame:
-    return P.kept_searches(_normalized(spark, tables_dir, params), params)
+def _kept(spark: SparkSession, tables_dir: str, params: TrendParams = DEFAULTS, in_blocks: bool = False) -> DataFrame:
+    return P.kept_searches(_normalized(spark, tables_dir, params), params, in_blocks)
 
 
 def _scores(spark: SparkSession, tables_dir: str, params: TrendParams = DEFAULTS) -> DataFrame:
@@ -92,7 +92,7 @@ def tumbling_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def window_count_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.window_count_maps(_kept(spark, tables_dir), DEFAULTS.short_size_s, DEFAULTS.short_slide_s)
+    return W.window_count_maps(_kept(spark, tables_dir, in_blocks=True), DEFAULTS.short_size_s, DEFAULTS.short_slide_s)
 
 
 def keyword_ema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from geotrend.operators.windows import bucket_counts, by_part
 TREND_COLUMNS = ("geo", "window_end", "ranking", "keyword", "score", "change_symbol")
 
 
-def kept_searches(normalized: DataFrame, params: TrendParams = TrendParams()) -> DataFrame:
-    return dedup_searches(normalized, params.dedup_ttl_s)
+def kept_searches(normalized: DataFrame, params: TrendParams = TrendParams(), in_blocks: bool = False) -> DataFrame:
+    return dedup_searches(normalized, params.dedup_ttl_s, in_blocks)
 
 
 def windows_from_kept(

@@ -1,4 +1,4 @@
-"""Searches kept by cell and block of time are those kept without blocks."""
+"""Searches kept by cell and block of time, and their counts, are those made without blocks."""
 
 import datetime
 import random
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrend.operators.dedup import dedup_searches
+from geotrend.operators.windows import window_count_maps, window_counts
 
 KEPT = ["geo", "epoch_start", "keyword", "user_id", "ts"]
 
@@ -38,3 +39,14 @@ def test_each_feed_has_epochs_of_its_own(spark):
     kept = dedup_searches(feeds, 5, in_blocks=True, feeds=("f", "l"))
     full, live = (rows_of(kept.where(F.col("feed") == feed)) for feed in "fl")
     assert full == rows_of(dedup_searches(rows)) and live == rows_of(dedup_searches(rows.where("not late"))) and full != live
+
+
+@pytest.mark.parametrize("size_s, slide_s", [(3600, 300), (5400, 1200), (100_000, 50_000)])
+def test_maps_hold_the_window_counts(spark, size_s, slide_s):
+    """Windows shorter and longer than a part of a cell's time."""
+    rows = searches(spark)
+    maps = window_count_maps(dedup_searches(rows, in_blocks=True), size_s, slide_s).collect()
+    counts = window_counts(dedup_searches(rows), size_s, slide_s).collect()
+    assert len(maps) == len({(r.geo, r.window_end) for r in counts})
+    found = {(r.geo, r.window_start, r.window_end, keyword, cnt) for r in maps for keyword, cnt in r.counts.items()}
+    assert found == {(r.geo, r.window_start, r.window_end, r.keyword, r.cnt) for r in counts}

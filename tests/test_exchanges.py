@@ -82,3 +82,10 @@ def test_late_searches_do_not_double_what_moves(spark, tmp_path):
     searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
     raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
     assert sum(exchanged_rows(jobs.late_data_impact(spark, str(tmp_path)))) <= 8 * len(searches)
+
+
+def test_searches_move_once_before_they_are_counted(spark, tmp_path):
+    """Three exchanges carry times alone, one the searches, and two their counts."""
+    searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    assert len([rows for rows in exchanged_rows(jobs.window_count_maps(spark, str(tmp_path))) if rows]) <= 6
