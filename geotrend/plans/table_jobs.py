@@ -83,8 +83,8 @@ def sliding_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.window_counts(_kept(spark, tables_dir), DEFAULTS.short_size_s, DEFAULTS.short_slide_s)
 
 
-def baseline_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.window_counts(_kept(spark, tables_dir), DEFAULTS.long_size_s, DEFAULTS.long_slide_s)
+def baseline_window_counts(spark: SparkSession, tables_dir: str, in_blocks: bool = False) -> DataFrame:
+    return W.window_counts(_kept(spark, tables_dir, in_blocks=in_blocks), DEFAULTS.long_size_s, DEFAULTS.long_slide_s)
 
 
 def tumbling_query_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,7 +220,7 @@ def trend_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ema_alpha_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = stored(baseline_window_counts(spark, tables_dir), spark, "baseline-counts")
+    counts = stored(baseline_window_counts(spark, tables_dir, in_blocks=True), spark, "baseline-counts")
     return B.backtest_alphas(counts, DEFAULTS.long_size_s, BACKTEST_ALPHAS)
 
 

@@ -89,3 +89,11 @@ def test_searches_move_once_before_they_are_counted(spark, tmp_path):
     searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
     raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
     assert len([rows for rows in exchanged_rows(jobs.window_count_maps(spark, str(tmp_path))) if rows]) <= 6
+
+
+def test_forecast_counts_move_once_as_searches(spark, tmp_path):
+    searches = [(7 * i, f"user {i}", f"keyword {i}") for i in range(400)]  # made up for this test
+    raw_rows(spark, searches).write.parquet(f"{tmp_path}/search_log.parquet")
+    counts = jobs.baseline_window_counts(spark, str(tmp_path), in_blocks=True)
+    assert len([rows for rows in exchanged_rows(counts) if rows]) <= 5
+    assert sorted(counts.collect()) == sorted(jobs.baseline_window_counts(spark, str(tmp_path)).collect())
